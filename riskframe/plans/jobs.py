@@ -8,7 +8,11 @@ tables they need and hand them to the DataFrame-level functions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.functions.expressions import nan_to_null, numeric_columns, string_columns
+from riskframe.operators import coverage as cov
+from riskframe.operators import profile as prof
 from riskframe.plans import features as feat
 from riskframe.sources.tables import read_table, read_tables
 
@@ -59,3 +63,117 @@ def credit_card_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicant_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return feat.feature_matrix(read_tables(spark, folder))
+
+
+# -- profiling ----------------------------------------------------------------
+
+APPLICANT_KEY = "SK_ID_CURR"
+LABEL = "TARGET"
+
+
+def _train(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "application_train")
+
+
+def table_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.table_overview(read_tables(spark, folder))
+
+
+def profile_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.profile_tables(read_tables(spark, folder))
+
+
+def column_info(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.column_info(_train(spark, folder))
+
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.describe_numeric(_train(spark, folder))
+
+
+def approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.approx_quantiles(_t(spark, folder, "installments_payments"))
+
+
+def cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.cardinality(_train(spark, folder))
+
+
+def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.approx_cardinality(_t(spark, folder, "installments_payments"))
+
+
+def missing_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.missing_ratio(_t(spark, folder, "previous_application"))
+
+
+def zero_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.zero_ratio(_t(spark, folder, "credit_card_balance"))
+
+
+def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.class_balance(_train(spark, folder), LABEL)
+
+
+def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.target_correlation(_train(spark, folder), LABEL, exclude=(APPLICANT_KEY,)).select(
+        "feature", "corr", "abs_corr", "rank"
+    )
+
+
+def class_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.class_histogram(_train(spark, folder), "EXT_SOURCE_2", LABEL)
+
+
+def class_density(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.class_density(_train(spark, folder), -F.col("DAYS_BIRTH") / F.lit(365.0), LABEL, grid=200)
+
+
+def class_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.class_box_stats(_train(spark, folder), "AMT_CREDIT", LABEL)
+
+
+def category_target_rate(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder)
+    return prof.category_target_rate(train, string_columns(train), LABEL)
+
+
+def category_separation(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder)
+    return prof.category_separation(train, string_columns(train), LABEL)
+
+
+def correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder)
+    return prof.correlation_pairs(train, numeric_columns(train, exclude=(APPLICANT_KEY, LABEL)))
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.preview(_train(spark, folder), APPLICANT_KEY, 3)
+
+
+def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    app = feat.union_train_test(_train(spark, folder), _t(spark, folder, "application_test")).select(
+        APPLICANT_KEY, nan_to_null("AMT_INCOME_TOTAL").alias("AMT_INCOME_TOTAL"), "IS_TRAIN"
+    )
+    top = prof.top_k(app, "AMT_INCOME_TOTAL", 10, ascending=False, tie=APPLICANT_KEY)
+    return top.select(F.col("rank").cast("int").alias("rank"), APPLICANT_KEY, "AMT_INCOME_TOTAL", "IS_TRAIN")
+
+
+def default_rate_by_socio_group(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder)
+    groups = train.select(LABEL, feat.socio_columns(train)["SOCIO_GROUP"].alias("SOCIO_GROUP"))
+    return groups.groupBy("SOCIO_GROUP").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col(LABEL) == 1, F.lit(1))).alias("n_default"),
+        (F.count(F.when(F.col(LABEL) == 1, F.lit(1))) / F.count(F.lit(1))).alias("default_rate"),
+    )
+
+
+def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    tables = read_tables(spark, folder)
+    return cov.history_coverage(tables)
+
+
+def train_test_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.train_test_comparison(_train(spark, folder), _t(spark, folder, "application_test"))
