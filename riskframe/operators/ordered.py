@@ -24,6 +24,15 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 256
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on ``cols`` where NULL matches NULL; keeps one copy of each key."""
+    if not cols:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in cols]
+    return left.join(r, cond, "inner").drop(*[f"__r_{c}" for c in cols])
+
+
 def running_total(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -46,11 +55,7 @@ def running_total(
     )
     # One row per group with a bounded array: safe to broadcast.
     v = F.col(order_col).cast("double")
-    bucketed = (
-        df.join(F.broadcast(bounds), group_cols, "inner")
-        if group_cols
-        else df.crossJoin(F.broadcast(bounds))
-    )
+    bucketed = _null_safe_join(df, F.broadcast(bounds), group_cols)
     bucketed = bucketed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
 
     totals = bucketed.groupBy(*group_cols, "_bucket").agg(
@@ -63,7 +68,7 @@ def running_total(
         *[F.coalesce(F.sum(f"_tot_{w}").over(w_prev), F.lit(0)).alias(f"_off_{w}") for w in weight_cols],
     )
     # At most n_buckets rows per group.
-    out = bucketed.join(F.broadcast(offsets), [*group_cols, "_bucket"], "inner")
+    out = _null_safe_join(bucketed, F.broadcast(offsets), [*group_cols, "_bucket"])
     frame_end = Window.currentRow if inclusive else -1
     w_in = (
         Window.partitionBy(*group_cols, "_bucket")

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import nan_to_null, numeric_columns, string_columns
 from riskframe.operators import coverage as cov
+from riskframe.operators import encode as enc
+from riskframe.operators import metrics
 from riskframe.operators import profile as prof
+from riskframe.operators import split
 from riskframe.plans import features as feat
 from riskframe.sources.tables import read_table, read_tables
 
@@ -177,3 +180,87 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return prof.train_test_comparison(_train(spark, folder), _t(spark, folder, "application_test"))
+
+
+# -- encoding, splits, metrics ------------------------------------------------
+
+
+def _test(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "application_test")
+
+
+def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
+    train, test = _train(spark, folder), _test(spark, folder)
+    return enc.encode_categories(train, test, string_columns(train), APPLICANT_KEY)
+
+
+def align_categories_union(spark: SparkSession, folder: str) -> DataFrame:
+    train, test = _train(spark, folder), _test(spark, folder)
+    return enc.align_categories_union(train, test, string_columns(train), APPLICANT_KEY)
+
+
+def align_categories_train(spark: SparkSession, folder: str) -> DataFrame:
+    train, test = _train(spark, folder), _test(spark, folder)
+    return enc.align_categories_train(train, test, string_columns(train), APPLICANT_KEY)
+
+
+def one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    return enc.one_hot(_train(spark, folder), _test(spark, folder), "NAME_FAMILY_STATUS", APPLICANT_KEY)
+
+
+def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder).select(APPLICANT_KEY, LABEL)
+    return split.stratified_folds(train, APPLICANT_KEY, LABEL, k=5, seed=42)
+
+
+def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder).select(APPLICANT_KEY, LABEL)
+    return split.holdout_split(train, APPLICANT_KEY, LABEL, fraction=0.2, seed=42).select(
+        APPLICANT_KEY, LABEL, F.col("is_holdout").cast("int")
+    )
+
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return split.class_weights(_train(spark, folder), LABEL)
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC of ``1 - EXT_SOURCE_2`` against default, per contract type and overall."""
+    train = _train(spark, folder)
+    score = F.lit(1.0) - F.col("EXT_SOURCE_2")
+    per_type = metrics.roc_auc(train.withColumn("grp", F.col("NAME_CONTRACT_TYPE")), score, LABEL, ["grp"])
+    overall = metrics.roc_auc(train.withColumn("grp", F.lit("ALL")), score, LABEL, ["grp"])
+    return per_type.unionByName(overall)
+
+
+def fold_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold summary of ``1 - EXT_SOURCE_2`` over folds ``SK_ID_CURR mod 5``."""
+    train = _train(spark, folder).withColumn("fold", (F.col(APPLICANT_KEY) % 5).cast("int"))
+    out = metrics.fold_summary(train, "fold", F.lit(1.0) - F.col("EXT_SOURCE_2"), LABEL)
+    return out.select("fold", "auc", "running_auc", "mean_auc", "std_auc")
+
+
+def r2_score(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.r2_score(_train(spark, folder), "EXT_SOURCE_2", "EXT_SOURCE_3")
+
+
+def fold_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test applicant's three external scores stand in for three fold models' scores."""
+    test = _test(spark, folder)
+    long = test.select(
+        APPLICANT_KEY,
+        F.explode(F.array(*[F.col(f"EXT_SOURCE_{i}") for i in (1, 2, 3)])).alias("score"),
+    )
+    return metrics.fold_average(long, APPLICANT_KEY, "score")
+
+
+def meta_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Three score tables (external scores 1, 2, 3 standing in for three models) side by side."""
+    train = _train(spark, folder)
+
+    def table(col: str) -> DataFrame:
+        v = nan_to_null(col)
+        return train.select(APPLICANT_KEY, v.alias("score")).where(F.col("score").isNotNull())
+
+    tables = {"lgb": table("EXT_SOURCE_1"), "cat": table("EXT_SOURCE_2"), "xgb": table("EXT_SOURCE_3")}
+    return metrics.meta_features(train.select(APPLICANT_KEY, LABEL), tables, APPLICANT_KEY)
