@@ -7,6 +7,8 @@ tables they need and hand them to the DataFrame-level functions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ from riskframe.operators import coverage as cov
 from riskframe.operators import encode as enc
 from riskframe.operators import metrics
 from riskframe.operators import profile as prof
+from riskframe.operators import selection as sel
 from riskframe.operators import split
 from riskframe.plans import features as feat
+from riskframe.session import checkpoint_root, materialize
+from riskframe.sources import sinks
 from riskframe.sources.tables import read_table, read_tables
 
 
@@ -264,3 +269,95 @@ def meta_features(spark: SparkSession, folder: str) -> DataFrame:
 
     tables = {"lgb": table("EXT_SOURCE_1"), "cat": table("EXT_SOURCE_2"), "xgb": table("EXT_SOURCE_3")}
     return metrics.meta_features(train.select(APPLICANT_KEY, LABEL), tables, APPLICANT_KEY)
+
+
+# -- feature selection ----------------------------------------------------------
+
+MATRIX_EXCLUDE = (APPLICANT_KEY, LABEL, "IS_TRAIN")
+
+
+def _train_features(train: DataFrame) -> list[str]:
+    return numeric_columns(train, exclude=(APPLICANT_KEY, LABEL))
+
+
+def _stand_in_importance(train: DataFrame) -> DataFrame:
+    return sel.correlation_importance(train, _train_features(train), LABEL)
+
+
+def filter_missing(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder)
+    return sel.filter_missing(train, _train_features(train), 0.8)
+
+
+def filter_low_variance(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder)
+    return sel.filter_low_variance(train, _train_features(train), 1e-5)
+
+
+def cumulative_share(spark: SparkSession, folder: str) -> DataFrame:
+    return sel.cumulative_share(_stand_in_importance(_train(spark, folder)))
+
+
+def select_by_elbow(spark: SparkSession, folder: str) -> DataFrame:
+    return sel.select_by_elbow(_stand_in_importance(_train(spark, folder)))
+
+
+def filter_correlated(spark: SparkSession, folder: str) -> DataFrame:
+    train = _train(spark, folder)
+    feats = _train_features(train)
+    pairs = sel.correlated_pairs(train, feats)
+    return sel.filter_correlated(_stand_in_importance(train), pairs, feats, 0.9)
+
+
+def drop_weakest(spark: SparkSession, folder: str) -> DataFrame:
+    return sel.drop_weakest(_stand_in_importance(_train(spark, folder)), 12)
+
+
+def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of the feature matrix, materialised once in the shared
+    checkpoint folder so the several scans of a selection run reuse it."""
+    matrix = feat.feature_matrix(read_tables(spark, folder))
+    return materialize(matrix.where(F.col("IS_TRAIN") == 1))
+
+
+def matrix_features(matrix: DataFrame) -> list[str]:
+    return numeric_columns(matrix, exclude=MATRIX_EXCLUDE)
+
+
+def matrix_basic_filters(spark: SparkSession, folder: str) -> DataFrame:
+    m = training_matrix(spark, folder)
+    return sel.basic_filters(m, matrix_features(m), 0.8, 1e-5)
+
+
+def _matrix_kept(m: DataFrame) -> list[str]:
+    feats = matrix_features(m)
+    return sel.kept_features(sel.basic_filters(m, feats, 0.8, 1e-5), feats)
+
+
+def matrix_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    m = training_matrix(spark, folder)
+    return sel.correlated_pairs(m, _matrix_kept(m))
+
+
+def matrix_correlation_filter(spark: SparkSession, folder: str) -> DataFrame:
+    m = training_matrix(spark, folder)
+    kept = _matrix_kept(m)
+    importance = sel.correlation_importance(m, kept, LABEL)
+    return sel.filter_correlated(importance, sel.correlated_pairs(m, kept), kept, 0.9)
+
+
+def feature_matrix_target_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    m = training_matrix(spark, folder)
+    return sel.top_correlated(m, matrix_features(m), LABEL, 15)
+
+
+def selected_feature_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Project the matrix on the fifteen features most correlated with default,
+    write the train and test sets, and return both as one table."""
+    matrix = materialize(feat.feature_matrix(read_tables(spark, folder)))
+    train = matrix.where(F.col("IS_TRAIN") == 1)
+    ranked = sel.top_correlated(train, matrix_features(train), LABEL, 15)
+    features = [r["feature"] for r in ranked.orderBy("rank").select("feature").collect()]
+    out_dir = f"{checkpoint_root(spark)}/selected_features/{uuid.uuid4().hex}"
+    sinks.write_selected(matrix, features, out_dir, key=APPLICANT_KEY, label=LABEL)
+    return sinks.read_selected(spark, out_dir, features, key=APPLICANT_KEY, label=LABEL)
