@@ -85,15 +85,20 @@ def one_hot(fit_df: DataFrame, df: DataFrame, col: str, key: str = "SK_ID_CURR")
 
 
 def one_hot_wide(fit_df: DataFrame, df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Append 0/1 indicator columns for ``cols`` with layouts fitted on ``fit_df``."""
+    """Append 0/1 indicator columns for ``cols`` with layouts fitted on ``fit_df``.
+
+    Columns are named by position (``col__is_0``, ``col__is_1``, ... and
+    ``col__is_missing``), because labels that differ only in case or spaces
+    would clash as column names.
+    """
     new_cols = []
     exprs = []
     for col in cols:
         c = F.col(f"`{col}`")
-        for lvl in one_hot_layout(fit_df, col):
-            name = f"{col}_{lvl}"
+        for i, lvl in enumerate(one_hot_layout(fit_df, col)):
+            name = f"{col}__is_{i}"
             new_cols.append(name)
             exprs.append(F.when(c == lvl, 1).otherwise(0).alias(name))
-        new_cols.append(f"{col}_nan")
-        exprs.append(F.when(c.isNull(), 1).otherwise(0).alias(f"{col}_nan"))
+        new_cols.append(f"{col}__is_missing")
+        exprs.append(F.when(c.isNull(), 1).otherwise(0).alias(f"{col}__is_missing"))
     return df.select("*", *exprs), new_cols

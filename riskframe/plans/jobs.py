@@ -19,10 +19,11 @@ from riskframe.operators import metrics
 from riskframe.operators import profile as prof
 from riskframe.operators import selection as sel
 from riskframe.operators import split
+from riskframe.operators import synthesis as synth
 from riskframe.plans import features as feat
 from riskframe.session import checkpoint_root, materialize
 from riskframe.sources import sinks
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import CREDIT_TABLES, load_tables, read_table, read_tables
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -361,3 +362,28 @@ def selected_feature_export(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = f"{checkpoint_root(spark)}/selected_features/{uuid.uuid4().hex}"
     sinks.write_selected(matrix, features, out_dir, key=APPLICANT_KEY, label=LABEL)
     return sinks.read_selected(spark, out_dir, features, key=APPLICANT_KEY, label=LABEL)
+
+
+# -- synthesis and ingest -----------------------------------------------------
+
+
+def synthesize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth-2 stacked aggregates of every history table, per applicant of train and test."""
+    tables = read_tables(spark, folder)
+    tables["application"] = feat.union_train_test(tables["application_train"], tables["application_test"]).select(
+        APPLICANT_KEY
+    )
+    return synth.synthesize_features(tables, target="application", depth=2)
+
+
+def ingest_credit_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the eight tables (columnar copies first, delimited text otherwise,
+    copies made in the shared folder) and report their shapes."""
+    loaded = load_tables(spark, folder, CREDIT_TABLES, copy_folder=f"{checkpoint_root(spark)}/columnar")
+    out = None
+    for name, df in loaded.items():
+        row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns")
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
