@@ -20,7 +20,7 @@ from riskframe.streaming import rollups
 
 def run_instalment_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int = 1) -> DataFrame:
     """Process every available instalment file; return the current features."""
-    schema = spark.read.parquet(source).schema
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(source).schema
     stream = rollups.file_stream(spark, source, schema, max_files)
     query = rollups.start(rollups.instalment_partials(stream), ["SK_ID_CURR", "SK_ID_PREV"], output, checkpoint)
     query.awaitTermination()
@@ -31,7 +31,7 @@ def run_bureau_balance_stream(
     spark: SparkSession, source: str, bureau: DataFrame, output: str, checkpoint: str, max_files: int = 1
 ) -> DataFrame:
     """Process every available bureau-balance file; return the current features."""
-    schema = spark.read.parquet(source).schema
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(source).schema
     stream = rollups.file_stream(spark, source, schema, max_files)
     query = rollups.start(rollups.bureau_balance_partials(stream, bureau), ["SK_ID_CURR"], output, checkpoint)
     query.awaitTermination()

@@ -137,7 +137,7 @@ def read_bureau_balance_features(spark: SparkSession, output: str) -> DataFrame:
 def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of a table: a folder of files, or one file."""
     fs, p = _fs(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", "true")
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     parent, name = path.rsplit("/", 1)
