@@ -137,25 +137,36 @@ def exact_quantiles(
 
 def exact_median_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One-row DataFrame ``(median_<c> ...)`` of interpolated medians over the whole table."""
-    long_df = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value")
+    return medians_row([(df, c) for c in cols])
+
+
+def medians_row(sources: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """One-row DataFrame ``(median_<c> ...)`` for columns of possibly different tables.
+
+    All columns go through one quantile pipeline: their present values are
+    stacked into one ``(column_name, value)`` table, so the distinct-value
+    counting, bucketing and rank matching run once for all of them.
+    """
+    long_df = None
+    for df, c in sources:
+        part = df.select(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+        long_df = part if long_df is None else long_df.unionByName(part)
     med = exact_quantiles(long_df, ["column_name"], "value", [0.5])
     return med.groupBy().agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"median_{c}") for c in cols]
+        *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"median_{c}") for _, c in sources]
     )
 
 
-def fill_median(df: DataFrame, cols: Sequence[str], over: DataFrame | None = None) -> DataFrame:
+def fill_median(df: DataFrame, cols: Sequence[str], over: DataFrame | None = None, medians: DataFrame | None = None) -> DataFrame:
     """Fill NULLs in ``cols`` with the interpolated median of their present values.
 
-    The medians are taken over ``over`` (default ``df`` itself) and arrive as a
-    single broadcast row, so the fill is a map-side projection.
+    The medians are taken over ``over`` (default ``df`` itself), or come
+    precomputed as a one-row ``medians`` table with ``median_<c>`` columns;
+    they arrive as a single broadcast row, so the fill is a map-side
+    projection.
     """
-    source = over if over is not None else df
-    med = exact_median_row(source, cols)
+    med = medians if medians is not None else exact_median_row(over if over is not None else df, cols)
+    med = med.select(*[f"median_{c}" for c in cols])
     types = dict(df.dtypes)
     joined = df.crossJoin(F.broadcast(med))
     out = []

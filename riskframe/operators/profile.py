@@ -134,44 +134,52 @@ def zero_ratio(df: DataFrame) -> DataFrame:
 
 
 def profile_tables(tables: dict[str, DataFrame], k: int = 5) -> DataFrame:
-    """Shape, type families, and the ``k`` columns with most gaps and most zeros per table."""
-    parts = []
+    """Shape, type families, and the ``k`` columns with most gaps and most zeros per table.
+
+    One wide aggregate per table feeds a single long table of per-column
+    counts; one window over it (partitioned by table and section) ranks the
+    columns.
+    """
+    spark = _spark(next(iter(tables.values())))
+    longs = None
+    family_rows = []
     for name, df in tables.items():
         tname = name.lower()
         fams = [type_family(f.dataType) for f in df.schema.fields]
-        counts = column_counts(df, zeros=True)
-        shape = counts.limit(1).select(
-            F.lit(tname).alias("table_name"),
-            F.lit("shape").alias("section"),
-            F.lit(tname).alias("item"),
-            F.lit(0).alias("rank"),
-            F.col("n_rows").cast("double").alias("value"),
-        )
-        fam_rows = _spark(df).createDataFrame(
-            [(tname, "shape", fam, 0, float(fams.count(fam))) for fam in ("integer", "floating", "string")],
-            "table_name string, section string, item string, rank int, value double",
-        )
-        share = counts.select(
-            "column_name",
-            ((F.col("n_rows") - F.col("n_present")) / F.col("n_rows")).alias("missing"),
-            (F.col("n_zero") / F.col("n_rows")).alias("zero"),
+        family_rows += [(tname, "shape", fam, 0, float(fams.count(fam))) for fam in ("integer", "floating", "string")]
+        counts = column_counts(df, zeros=True).select(
+            F.lit(tname).alias("table_name"), "column_name", "n_rows", "n_present", "n_zero"
         )
-        for section in ("missing", "zero"):
-            top = _ranked(share.where(F.col(section) > 0).select("column_name", section), section)
-            parts.append(
-                top.where(F.col("rank") <= k).select(
-                    F.lit(tname).alias("table_name"),
-                    F.lit(section).alias("section"),
+        longs = counts if longs is None else longs.unionByName(counts)
+    schema = "table_name string, section string, item string, rank int, value double"
+    shapes = longs.groupBy("table_name").agg(F.first("n_rows").alias("n_rows")).select(
+        "table_name",
+        F.lit("shape").alias("section"),
+        F.col("table_name").alias("item"),
+        F.lit(0).alias("rank"),
+        F.col("n_rows").cast("double").alias("value"),
+    )
+    shares = longs.select(
+        "table_name",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit("missing").alias("section"),
                     F.col("column_name").alias("item"),
-                    F.col("rank").cast("int").alias("rank"),
-                    F.col(section).alias("value"),
-                )
+                    ((F.col("n_rows") - F.col("n_present")) / F.col("n_rows")).alias("value"),
+                ),
+                F.struct(
+                    F.lit("zero").alias("section"),
+                    F.col("column_name").alias("item"),
+                    (F.col("n_zero") / F.col("n_rows")).alias("value"),
+                ),
             )
-        parts.extend([shape, fam_rows])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ).alias("s"),
+    ).select("table_name", "s.*").where(F.col("value") > 0)
+    order = Window.partitionBy("table_name", "section").orderBy(F.col("value").desc(), F.col("item"))
+    ranked = shares.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    top = ranked.select("table_name", "section", "item", F.col("rank").cast("int"), "value")
+    return shapes.unionByName(top).unionByName(spark.createDataFrame(family_rows, schema))
 
 
 def describe_numeric(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:

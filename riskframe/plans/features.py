@@ -28,7 +28,7 @@ from riskframe.functions.expressions import (
     row_mean,
     row_sum,
 )
-from riskframe.operators.ordered import fill_median
+from riskframe.operators.ordered import fill_median, medians_row
 
 KEY = "SK_ID_CURR"
 DAYS_SENTINEL = 365243
@@ -107,14 +107,17 @@ def socio_group_recode(app: DataFrame) -> DataFrame:
     return app.select(KEY, *[c.alias(n) for n, c in socio_columns(app).items()])
 
 
-def clean_applicants(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Union both tables, NaN to NULL, null the employment sentinel and fill
-    ``FLOORSMAX_MEDI`` with its median over train and test together."""
+def _applicants_nulled(train: DataFrame, test: DataFrame) -> DataFrame:
     app = clean_nan(union_train_test(train, test))
-    app = app.withColumn(
+    return app.withColumn(
         "DAYS_EMPLOYED", F.when(F.col("DAYS_EMPLOYED") != DAYS_SENTINEL, F.col("DAYS_EMPLOYED"))
     )
-    return fill_median(app, ["FLOORSMAX_MEDI"])
+
+
+def clean_applicants(train: DataFrame, test: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """Union both tables, NaN to NULL, null the employment sentinel and fill
+    ``FLOORSMAX_MEDI`` with its median over train and test together."""
+    return fill_median(_applicants_nulled(train, test), ["FLOORSMAX_MEDI"], medians=medians)
 
 
 def applicant_derived_columns(app: DataFrame) -> list[F.Column]:
@@ -144,9 +147,9 @@ def applicant_derived_columns(app: DataFrame) -> list[F.Column]:
     return [exprs[n].alias(n) for n in DERIVED_APPLICANT_COLUMNS]
 
 
-def applicant_base(train: DataFrame, test: DataFrame) -> DataFrame:
+def applicant_base(train: DataFrame, test: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Every applicant with its original (cleaned) columns, IS_TRAIN and the 18 derived columns."""
-    app = clean_applicants(train, test)
+    app = clean_applicants(train, test, medians)
     return app.select(*app.columns, *applicant_derived_columns(app))
 
 
@@ -231,9 +234,9 @@ BUREAU_ZERO_FILL = [
 ]
 
 
-def bureau_features(bureau: DataFrame) -> DataFrame:
+def bureau_features(bureau: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     b = clean_nan(bureau).fillna(0.0, subset=BUREAU_ZERO_FILL)
-    b = fill_median(b, ["DAYS_CREDIT_ENDDATE"])
+    b = fill_median(b, ["DAYS_CREDIT_ENDDATE"], medians=medians)
     exprs = {
         "CREDIT_COUNT": F.lit(1).cast("long"),
         "IS_ACTIVE": flag(F.col("DAYS_CREDIT_ENDDATE") > 0),
@@ -258,9 +261,9 @@ def bureau_features(bureau: DataFrame) -> DataFrame:
 PREVIOUS_ZERO_FILL = ["AMT_ANNUITY", "AMT_CREDIT", "AMT_GOODS_PRICE"]
 
 
-def previous_application_features(prev: DataFrame) -> DataFrame:
+def previous_application_features(prev: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     p = clean_nan(prev).fillna(0.0, subset=PREVIOUS_ZERO_FILL)
-    p = fill_median(p, ["DAYS_TERMINATION"])
+    p = fill_median(p, ["DAYS_TERMINATION"], medians=medians)
     approved = flag(F.col("NAME_CONTRACT_STATUS") == "Approved")
     exprs = {
         "APP_AGE": F.abs(F.col("DAYS_DECISION")),
@@ -392,11 +395,24 @@ def attach_features(base: DataFrame, blocks: list[DataFrame], key: str = KEY) ->
     return out
 
 
-def history_blocks(tables: dict[str, DataFrame]) -> list[DataFrame]:
+def fill_medians(tables: dict[str, DataFrame]) -> DataFrame:
+    """The three medians the matrix fills with, from one quantile pass:
+    ``FLOORSMAX_MEDI`` over train and test, ``DAYS_CREDIT_ENDDATE`` over the
+    bureau and ``DAYS_TERMINATION`` over earlier applications."""
+    return medians_row(
+        [
+            (_applicants_nulled(tables["application_train"], tables["application_test"]), "FLOORSMAX_MEDI"),
+            (clean_nan(tables["bureau"].select("DAYS_CREDIT_ENDDATE")), "DAYS_CREDIT_ENDDATE"),
+            (clean_nan(tables["previous_application"].select("DAYS_TERMINATION")), "DAYS_TERMINATION"),
+        ]
+    )
+
+
+def history_blocks(tables: dict[str, DataFrame], medians: DataFrame | None = None) -> list[DataFrame]:
     return [
         installment_features(tables["installments_payments"]),
-        bureau_features(tables["bureau"]),
-        previous_application_features(tables["previous_application"]),
+        bureau_features(tables["bureau"], medians),
+        previous_application_features(tables["previous_application"], medians),
         bureau_balance_features(tables["bureau_balance"], tables["bureau"]),
         pos_cash_features(tables["pos_cash_balance"]),
         credit_card_features(tables["credit_card_balance"]),
@@ -406,5 +422,6 @@ def history_blocks(tables: dict[str, DataFrame]) -> list[DataFrame]:
 def feature_matrix(tables: dict[str, DataFrame]) -> DataFrame:
     """Every applicant of train and test: original columns, IS_TRAIN, 18
     applicant features and 58 history features, one row per applicant."""
-    base = applicant_base(tables["application_train"], tables["application_test"])
-    return attach_features(base, history_blocks(tables))
+    medians = fill_medians(tables)
+    base = applicant_base(tables["application_train"], tables["application_test"], medians)
+    return attach_features(base, history_blocks(tables, medians))
