@@ -28,6 +28,7 @@ from riskframe.functions.expressions import (
     row_mean,
     row_sum,
 )
+from riskframe.operators.clean import fill_constant, null_sentinel
 from riskframe.operators.ordered import fill_median, medians_row
 
 KEY = "SK_ID_CURR"
@@ -108,10 +109,7 @@ def socio_group_recode(app: DataFrame) -> DataFrame:
 
 
 def _applicants_nulled(train: DataFrame, test: DataFrame) -> DataFrame:
-    app = clean_nan(union_train_test(train, test))
-    return app.withColumn(
-        "DAYS_EMPLOYED", F.when(F.col("DAYS_EMPLOYED") != DAYS_SENTINEL, F.col("DAYS_EMPLOYED"))
-    )
+    return null_sentinel(clean_nan(union_train_test(train, test)), "DAYS_EMPLOYED", DAYS_SENTINEL)
 
 
 def clean_applicants(train: DataFrame, test: DataFrame, medians: DataFrame | None = None) -> DataFrame:
@@ -120,8 +118,14 @@ def clean_applicants(train: DataFrame, test: DataFrame, medians: DataFrame | Non
     return fill_median(_applicants_nulled(train, test), ["FLOORSMAX_MEDI"], medians=medians)
 
 
-def applicant_derived_columns(app: DataFrame) -> list[F.Column]:
-    """The eighteen derived applicant columns, as named expressions."""
+def applicant_derived_columns(app: DataFrame, publish_log: str = "one_minus_abs") -> list[F.Column]:
+    """The eighteen derived applicant columns, as named expressions.
+
+    ``ID_PUBLISH_SCORE_INTERACTION`` uses ``ln(1 - |DAYS_ID_PUBLISH|)`` by
+    default, which is defined only on the publication day itself, so the
+    column is nearly always NULL; ``publish_log="one_plus_abs"`` uses
+    ``ln(1 + |DAYS_ID_PUBLISH|)`` instead.
+    """
     age = days_to_years("DAYS_BIRTH")
     years_employed = days_to_years("DAYS_EMPLOYED")
     ext_mean = row_mean(["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"])
@@ -137,8 +141,10 @@ def applicant_derived_columns(app: DataFrame) -> list[F.Column]:
         "CREDIT_ANNUITY_RATIO": ratio("AMT_CREDIT", "AMT_ANNUITY", 1.0),
         "AGE_EMPLOYED_PRODUCT": age * years_employed,
         "EXT_SOURCE_MEAN": ext_mean,
-        # ln(1 - |days|) is only defined on the publication day itself.
-        "ID_PUBLISH_SCORE_INTERACTION": log1p_or_null(-F.abs(F.col("DAYS_ID_PUBLISH"))) * ext_mean,
+        "ID_PUBLISH_SCORE_INTERACTION": log1p_or_null(
+            F.abs(F.col("DAYS_ID_PUBLISH")) if publish_log == "one_plus_abs" else -F.abs(F.col("DAYS_ID_PUBLISH"))
+        )
+        * ext_mean,
         "CREDIT_STRESS_SCORE": F.col("AMT_REQ_CREDIT_BUREAU_DAY") * (F.lit(1.0) - ext_mean),
         "BUILDING_AGE_SCORE": F.col("YEARS_BEGINEXPLUATATION_MEDI") * F.col("FLOORSMAX_MEDI"),
         "DOCUMENT_COUNT": row_sum(docs) if docs else F.lit(0).cast("long"),
@@ -235,7 +241,7 @@ BUREAU_ZERO_FILL = [
 
 
 def bureau_features(bureau: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    b = clean_nan(bureau).fillna(0.0, subset=BUREAU_ZERO_FILL)
+    b = fill_constant(clean_nan(bureau), BUREAU_ZERO_FILL, 0.0)
     b = fill_median(b, ["DAYS_CREDIT_ENDDATE"], medians=medians)
     exprs = {
         "CREDIT_COUNT": F.lit(1).cast("long"),
@@ -262,7 +268,7 @@ PREVIOUS_ZERO_FILL = ["AMT_ANNUITY", "AMT_CREDIT", "AMT_GOODS_PRICE"]
 
 
 def previous_application_features(prev: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    p = clean_nan(prev).fillna(0.0, subset=PREVIOUS_ZERO_FILL)
+    p = fill_constant(clean_nan(prev), PREVIOUS_ZERO_FILL, 0.0)
     p = fill_median(p, ["DAYS_TERMINATION"], medians=medians)
     approved = flag(F.col("NAME_CONTRACT_STATUS") == "Approved")
     exprs = {

@@ -75,3 +75,17 @@ def test_clean_nan_turns_nan_into_null(spark):
     row = E.clean_nan(df).first()
     assert row["x"] is None and row["y"] == 1
     assert not math.isnan(1.0)
+
+
+def test_cleaning_helpers(spark):
+    from riskframe.operators import clean
+
+    df = spark.createDataFrame(
+        [(1, 365243, float("inf"), None), (2, -5, 1.0, 2.0), (3, None, float("nan"), None)],
+        "id int, d long, x double, y double",
+    )
+    assert [r["d"] for r in clean.null_sentinel(df, "d", 365243).orderBy("id").collect()] == [None, -5, None]
+    assert [r["x"] for r in clean.null_non_finite(df, ["x"]).orderBy("id").collect()] == [None, 1.0, None]
+    assert [r["y"] for r in clean.fill_constant(df, ["y"]).orderBy("id").collect()] == [0.0, 2.0, 0.0]
+    have, missing = clean.split_by_missing(df, "x")
+    assert [r["id"] for r in have.collect()] == [2] and missing.count() == 2
