@@ -189,117 +189,133 @@ GROUP BY SK_ID_CURR
     inst.inst_PAYMENT_DELAY_MAX, inst.inst_PAYMENT_LATE_MEAN, inst.inst_PAYMENT_EARLY_MEAN, inst.inst_PAYMENT_EARLY_MAX, inst.inst_DELAY_RATIO_MAX, inst.inst_PAYMENT_RATIO_MEAN, inst.inst_PAYMENT_RATIO_MAX, inst.inst_ABS_PAY_DIFF_MEAN, inst.inst_IS_UNDERPAYMENT_MEAN, inst.inst_IS_OVERPAYMENT_MEAN, inst.inst_MISSED_PAYMENT_SUM, inst.inst_PAID_NOTHING_BUT_SHOULD_SUM, inst.inst_NUM_PREV_LOANS_NUNIQUE, bur.bur_CREDIT_COUNT_SUM, bur.bur_IS_ACTIVE_MEAN, bur.bur_DEBT_CREDIT_RATIO_MEAN, bur.bur_DEBT_CREDIT_RATIO_MAX, bur.bur_DEBT_LIMIT_RATIO_MEAN, bur.bur_CREDIT_DURATION_MEAN, bur.bur_CREDIT_DURATION_MAX, bur.bur_MAX_OVERDUE_RATIO_MEAN, bur.bur_PROLONG_RATIO_MEAN, prev.prev_APP_AGE_MEAN, prev.prev_APP_AGE_MAX, prev.prev_APPROVAL_RATIO_MEAN, prev.prev_CREDIT_ANNUITY_RATIO_MEAN, prev.prev_GOODS_CREDIT_DIFF_MEAN, prev.prev_CREDIT_DURATION_MEAN, prev.prev_WAS_APPROVED_MEAN, prev.prev_WAS_APPROVED_SUM, bb.bb_MONTHS_BALANCE_MIN, bb.bb_MONTHS_BALANCE_MAX, bb.bb_MONTHS_BALANCE_COUNT, bb.bb_STATUS_NUM_MEAN, bb.bb_STATUS_NUM_MAX, bb.bb_DELINQ_MEAN, pc.pc_MONTHS_BALANCE_MIN, pc.pc_MONTHS_BALANCE_MAX, pc.pc_MONTHS_BALANCE_COUNT, pc.pc_CNT_INSTALMENT_MEAN, pc.pc_CNT_INSTALMENT_FUTURE_MEAN, pc.pc_DELINQ_MEAN, pc.pc_DELINQ_MAX, pc.pc_DELINQ_DEF_MEAN, pc.pc_DELINQ_DEF_MAX, pc.pc_ACTIVE_MEAN, ccb.ccb_MONTHS_BALANCE_MIN, ccb.ccb_MONTHS_BALANCE_MAX, ccb.ccb_MONTHS_BALANCE_COUNT, ccb.ccb_LIMIT_BAL_RATIO_MEAN, ccb.ccb_LIMIT_BAL_RATIO_MAX, ccb.ccb_DRAWINGS_RATIO_MEAN, ccb.ccb_PAYMENT_BAL_RATIO_MEAN, ccb.ccb_RECV_DIFF_RATIO_MEAN, ccb.ccb_DELINQ_MEAN, ccb.ccb_DELINQ_MAX, ccb.ccb_DELINQ_DEF_MEAN, ccb.ccb_DELINQ_DEF_MAX
   FROM base JOIN appf ON base.SK_ID_CURR = appf.SK_ID_CURR
   LEFT JOIN inst ON base.SK_ID_CURR = inst.SK_ID_CURR LEFT JOIN bur ON base.SK_ID_CURR = bur.SK_ID_CURR LEFT JOIN prev ON base.SK_ID_CURR = prev.SK_ID_CURR LEFT JOIN bb ON base.SK_ID_CURR = bb.SK_ID_CURR LEFT JOIN pc ON base.SK_ID_CURR = pc.SK_ID_CURR LEFT JOIN ccb ON base.SK_ID_CURR = ccb.SK_ID_CURR
-), tm AS (SELECT * FROM m WHERE IS_TRAIN = 1), mcorr AS (
-  SELECT 'CNT_CHILDREN' AS feature, 0 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(CNT_CHILDREN AS DOUBLE)) OR isinf(CAST(CNT_CHILDREN AS DOUBLE)) THEN NULL ELSE CAST(CNT_CHILDREN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(CNT_CHILDREN AS DOUBLE)) OR isinf(CAST(CNT_CHILDREN AS DOUBLE)) THEN NULL ELSE CAST(CNT_CHILDREN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(CNT_CHILDREN AS DOUBLE)) OR isinf(CAST(CNT_CHILDREN AS DOUBLE)) THEN NULL ELSE CAST(CNT_CHILDREN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CNT_CHILDREN AS DOUBLE)) OR isinf(CAST(CNT_CHILDREN AS DOUBLE)) THEN NULL ELSE CAST(CNT_CHILDREN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(CNT_CHILDREN AS DOUBLE)) OR isinf(CAST(CNT_CHILDREN AS DOUBLE)) THEN NULL ELSE CAST(CNT_CHILDREN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(CNT_CHILDREN AS DOUBLE)) OR isinf(CAST(CNT_CHILDREN AS DOUBLE)) THEN NULL ELSE CAST(CNT_CHILDREN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CNT_CHILDREN AS DOUBLE)) OR isinf(CAST(CNT_CHILDREN AS DOUBLE)) THEN NULL ELSE CAST(CNT_CHILDREN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'AMT_INCOME_TOTAL' AS feature, 1 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(AMT_INCOME_TOTAL AS DOUBLE)) OR isinf(CAST(AMT_INCOME_TOTAL AS DOUBLE)) THEN NULL ELSE CAST(AMT_INCOME_TOTAL AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(AMT_INCOME_TOTAL AS DOUBLE)) OR isinf(CAST(AMT_INCOME_TOTAL AS DOUBLE)) THEN NULL ELSE CAST(AMT_INCOME_TOTAL AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_INCOME_TOTAL AS DOUBLE)) OR isinf(CAST(AMT_INCOME_TOTAL AS DOUBLE)) THEN NULL ELSE CAST(AMT_INCOME_TOTAL AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_INCOME_TOTAL AS DOUBLE)) OR isinf(CAST(AMT_INCOME_TOTAL AS DOUBLE)) THEN NULL ELSE CAST(AMT_INCOME_TOTAL AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(AMT_INCOME_TOTAL AS DOUBLE)) OR isinf(CAST(AMT_INCOME_TOTAL AS DOUBLE)) THEN NULL ELSE CAST(AMT_INCOME_TOTAL AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_INCOME_TOTAL AS DOUBLE)) OR isinf(CAST(AMT_INCOME_TOTAL AS DOUBLE)) THEN NULL ELSE CAST(AMT_INCOME_TOTAL AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_INCOME_TOTAL AS DOUBLE)) OR isinf(CAST(AMT_INCOME_TOTAL AS DOUBLE)) THEN NULL ELSE CAST(AMT_INCOME_TOTAL AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'AMT_CREDIT' AS feature, 2 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(AMT_CREDIT AS DOUBLE)) OR isinf(CAST(AMT_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(AMT_CREDIT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(AMT_CREDIT AS DOUBLE)) OR isinf(CAST(AMT_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(AMT_CREDIT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_CREDIT AS DOUBLE)) OR isinf(CAST(AMT_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(AMT_CREDIT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_CREDIT AS DOUBLE)) OR isinf(CAST(AMT_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(AMT_CREDIT AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(AMT_CREDIT AS DOUBLE)) OR isinf(CAST(AMT_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(AMT_CREDIT AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_CREDIT AS DOUBLE)) OR isinf(CAST(AMT_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(AMT_CREDIT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_CREDIT AS DOUBLE)) OR isinf(CAST(AMT_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(AMT_CREDIT AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'AMT_ANNUITY' AS feature, 3 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(AMT_ANNUITY AS DOUBLE)) OR isinf(CAST(AMT_ANNUITY AS DOUBLE)) THEN NULL ELSE CAST(AMT_ANNUITY AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(AMT_ANNUITY AS DOUBLE)) OR isinf(CAST(AMT_ANNUITY AS DOUBLE)) THEN NULL ELSE CAST(AMT_ANNUITY AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_ANNUITY AS DOUBLE)) OR isinf(CAST(AMT_ANNUITY AS DOUBLE)) THEN NULL ELSE CAST(AMT_ANNUITY AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_ANNUITY AS DOUBLE)) OR isinf(CAST(AMT_ANNUITY AS DOUBLE)) THEN NULL ELSE CAST(AMT_ANNUITY AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(AMT_ANNUITY AS DOUBLE)) OR isinf(CAST(AMT_ANNUITY AS DOUBLE)) THEN NULL ELSE CAST(AMT_ANNUITY AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_ANNUITY AS DOUBLE)) OR isinf(CAST(AMT_ANNUITY AS DOUBLE)) THEN NULL ELSE CAST(AMT_ANNUITY AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_ANNUITY AS DOUBLE)) OR isinf(CAST(AMT_ANNUITY AS DOUBLE)) THEN NULL ELSE CAST(AMT_ANNUITY AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'AMT_GOODS_PRICE' AS feature, 4 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(AMT_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(AMT_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(AMT_GOODS_PRICE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(AMT_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(AMT_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(AMT_GOODS_PRICE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(AMT_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(AMT_GOODS_PRICE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(AMT_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(AMT_GOODS_PRICE AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(AMT_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(AMT_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(AMT_GOODS_PRICE AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(AMT_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(AMT_GOODS_PRICE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(AMT_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(AMT_GOODS_PRICE AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'DAYS_BIRTH' AS feature, 5 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(DAYS_BIRTH AS DOUBLE)) OR isinf(CAST(DAYS_BIRTH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_BIRTH AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(DAYS_BIRTH AS DOUBLE)) OR isinf(CAST(DAYS_BIRTH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_BIRTH AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_BIRTH AS DOUBLE)) OR isinf(CAST(DAYS_BIRTH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_BIRTH AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_BIRTH AS DOUBLE)) OR isinf(CAST(DAYS_BIRTH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_BIRTH AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(DAYS_BIRTH AS DOUBLE)) OR isinf(CAST(DAYS_BIRTH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_BIRTH AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_BIRTH AS DOUBLE)) OR isinf(CAST(DAYS_BIRTH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_BIRTH AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_BIRTH AS DOUBLE)) OR isinf(CAST(DAYS_BIRTH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_BIRTH AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'DAYS_EMPLOYED' AS feature, 6 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(DAYS_EMPLOYED AS DOUBLE)) OR isinf(CAST(DAYS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(DAYS_EMPLOYED AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(DAYS_EMPLOYED AS DOUBLE)) OR isinf(CAST(DAYS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(DAYS_EMPLOYED AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_EMPLOYED AS DOUBLE)) OR isinf(CAST(DAYS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(DAYS_EMPLOYED AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_EMPLOYED AS DOUBLE)) OR isinf(CAST(DAYS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(DAYS_EMPLOYED AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(DAYS_EMPLOYED AS DOUBLE)) OR isinf(CAST(DAYS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(DAYS_EMPLOYED AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_EMPLOYED AS DOUBLE)) OR isinf(CAST(DAYS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(DAYS_EMPLOYED AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_EMPLOYED AS DOUBLE)) OR isinf(CAST(DAYS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(DAYS_EMPLOYED AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'DAYS_REGISTRATION' AS feature, 7 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(DAYS_REGISTRATION AS DOUBLE)) OR isinf(CAST(DAYS_REGISTRATION AS DOUBLE)) THEN NULL ELSE CAST(DAYS_REGISTRATION AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(DAYS_REGISTRATION AS DOUBLE)) OR isinf(CAST(DAYS_REGISTRATION AS DOUBLE)) THEN NULL ELSE CAST(DAYS_REGISTRATION AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_REGISTRATION AS DOUBLE)) OR isinf(CAST(DAYS_REGISTRATION AS DOUBLE)) THEN NULL ELSE CAST(DAYS_REGISTRATION AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_REGISTRATION AS DOUBLE)) OR isinf(CAST(DAYS_REGISTRATION AS DOUBLE)) THEN NULL ELSE CAST(DAYS_REGISTRATION AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(DAYS_REGISTRATION AS DOUBLE)) OR isinf(CAST(DAYS_REGISTRATION AS DOUBLE)) THEN NULL ELSE CAST(DAYS_REGISTRATION AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_REGISTRATION AS DOUBLE)) OR isinf(CAST(DAYS_REGISTRATION AS DOUBLE)) THEN NULL ELSE CAST(DAYS_REGISTRATION AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_REGISTRATION AS DOUBLE)) OR isinf(CAST(DAYS_REGISTRATION AS DOUBLE)) THEN NULL ELSE CAST(DAYS_REGISTRATION AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'DAYS_ID_PUBLISH' AS feature, 8 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(DAYS_ID_PUBLISH AS DOUBLE)) OR isinf(CAST(DAYS_ID_PUBLISH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_ID_PUBLISH AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(DAYS_ID_PUBLISH AS DOUBLE)) OR isinf(CAST(DAYS_ID_PUBLISH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_ID_PUBLISH AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_ID_PUBLISH AS DOUBLE)) OR isinf(CAST(DAYS_ID_PUBLISH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_ID_PUBLISH AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_ID_PUBLISH AS DOUBLE)) OR isinf(CAST(DAYS_ID_PUBLISH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_ID_PUBLISH AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(DAYS_ID_PUBLISH AS DOUBLE)) OR isinf(CAST(DAYS_ID_PUBLISH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_ID_PUBLISH AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_ID_PUBLISH AS DOUBLE)) OR isinf(CAST(DAYS_ID_PUBLISH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_ID_PUBLISH AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_ID_PUBLISH AS DOUBLE)) OR isinf(CAST(DAYS_ID_PUBLISH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_ID_PUBLISH AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'CNT_FAM_MEMBERS' AS feature, 9 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(CNT_FAM_MEMBERS AS DOUBLE)) OR isinf(CAST(CNT_FAM_MEMBERS AS DOUBLE)) THEN NULL ELSE CAST(CNT_FAM_MEMBERS AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(CNT_FAM_MEMBERS AS DOUBLE)) OR isinf(CAST(CNT_FAM_MEMBERS AS DOUBLE)) THEN NULL ELSE CAST(CNT_FAM_MEMBERS AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(CNT_FAM_MEMBERS AS DOUBLE)) OR isinf(CAST(CNT_FAM_MEMBERS AS DOUBLE)) THEN NULL ELSE CAST(CNT_FAM_MEMBERS AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CNT_FAM_MEMBERS AS DOUBLE)) OR isinf(CAST(CNT_FAM_MEMBERS AS DOUBLE)) THEN NULL ELSE CAST(CNT_FAM_MEMBERS AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(CNT_FAM_MEMBERS AS DOUBLE)) OR isinf(CAST(CNT_FAM_MEMBERS AS DOUBLE)) THEN NULL ELSE CAST(CNT_FAM_MEMBERS AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(CNT_FAM_MEMBERS AS DOUBLE)) OR isinf(CAST(CNT_FAM_MEMBERS AS DOUBLE)) THEN NULL ELSE CAST(CNT_FAM_MEMBERS AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CNT_FAM_MEMBERS AS DOUBLE)) OR isinf(CAST(CNT_FAM_MEMBERS AS DOUBLE)) THEN NULL ELSE CAST(CNT_FAM_MEMBERS AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'EXT_SOURCE_1' AS feature, 10 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(EXT_SOURCE_1 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_1 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_1 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(EXT_SOURCE_1 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_1 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_1 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_1 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_1 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_1 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_1 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_1 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_1 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_1 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_1 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_1 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_1 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_1 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_1 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_1 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_1 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_1 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'EXT_SOURCE_2' AS feature, 11 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(EXT_SOURCE_2 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_2 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_2 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(EXT_SOURCE_2 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_2 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_2 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_2 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_2 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_2 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_2 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_2 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_2 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_2 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_2 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_2 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_2 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_2 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_2 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_2 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_2 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_2 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'EXT_SOURCE_3' AS feature, 12 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(EXT_SOURCE_3 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_3 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_3 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(EXT_SOURCE_3 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_3 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_3 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_3 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_3 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_3 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_3 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_3 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_3 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_3 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_3 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_3 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_3 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_3 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_3 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_3 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_3 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_3 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS feature, 13 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) OR isinf(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) THEN NULL ELSE CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) OR isinf(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) THEN NULL ELSE CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) OR isinf(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) THEN NULL ELSE CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) OR isinf(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) THEN NULL ELSE CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) OR isinf(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) THEN NULL ELSE CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) OR isinf(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) THEN NULL ELSE CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) OR isinf(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) THEN NULL ELSE CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLOORSMAX_MEDI' AS feature, 14 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLOORSMAX_MEDI AS DOUBLE)) OR isinf(CAST(FLOORSMAX_MEDI AS DOUBLE)) THEN NULL ELSE CAST(FLOORSMAX_MEDI AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLOORSMAX_MEDI AS DOUBLE)) OR isinf(CAST(FLOORSMAX_MEDI AS DOUBLE)) THEN NULL ELSE CAST(FLOORSMAX_MEDI AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLOORSMAX_MEDI AS DOUBLE)) OR isinf(CAST(FLOORSMAX_MEDI AS DOUBLE)) THEN NULL ELSE CAST(FLOORSMAX_MEDI AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLOORSMAX_MEDI AS DOUBLE)) OR isinf(CAST(FLOORSMAX_MEDI AS DOUBLE)) THEN NULL ELSE CAST(FLOORSMAX_MEDI AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLOORSMAX_MEDI AS DOUBLE)) OR isinf(CAST(FLOORSMAX_MEDI AS DOUBLE)) THEN NULL ELSE CAST(FLOORSMAX_MEDI AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLOORSMAX_MEDI AS DOUBLE)) OR isinf(CAST(FLOORSMAX_MEDI AS DOUBLE)) THEN NULL ELSE CAST(FLOORSMAX_MEDI AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLOORSMAX_MEDI AS DOUBLE)) OR isinf(CAST(FLOORSMAX_MEDI AS DOUBLE)) THEN NULL ELSE CAST(FLOORSMAX_MEDI AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'DAYS_LAST_PHONE_CHANGE' AS feature, 15 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) OR isinf(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) THEN NULL ELSE CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) OR isinf(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) THEN NULL ELSE CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) OR isinf(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) THEN NULL ELSE CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) OR isinf(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) THEN NULL ELSE CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) OR isinf(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) THEN NULL ELSE CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) OR isinf(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) THEN NULL ELSE CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) OR isinf(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) THEN NULL ELSE CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_2' AS feature, 16 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_2 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_2 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_2 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_2 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_2 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_2 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_2 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_3' AS feature, 17 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_3 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_3 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_3 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_3 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_3 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_3 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_3 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_4' AS feature, 18 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_4 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_4 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_4 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_4 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_4 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_4 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_4 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_5' AS feature, 19 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_5 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_5 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_5 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_5 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_5 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_5 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_5 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_6' AS feature, 20 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_6 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_6 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_6 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_6 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_6 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_6 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_6 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_7' AS feature, 21 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_7 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_7 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_7 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_7 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_7 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_7 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_7 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_8' AS feature, 22 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_8 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_8 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_8 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_8 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_8 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_8 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_8 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_9' AS feature, 23 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_9 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_9 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_9 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_9 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_9 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_9 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_9 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_10' AS feature, 24 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_10 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_10 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_10 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_10 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_10 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_10 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_10 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_11' AS feature, 25 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_11 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_11 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_11 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_11 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_11 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_11 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_11 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_12' AS feature, 26 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_12 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_12 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_12 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_12 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_12 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_12 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_12 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_13' AS feature, 27 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_13 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_13 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_13 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_13 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_13 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_13 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_13 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_14' AS feature, 28 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_14 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_14 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_14 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_14 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_14 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_14 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_14 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_15' AS feature, 29 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_15 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_15 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_15 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_15 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_15 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_15 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_15 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_16' AS feature, 30 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_16 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_16 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_16 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_16 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_16 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_16 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_16 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_17' AS feature, 31 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_17 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_17 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_17 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_17 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_17 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_17 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_17 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_18' AS feature, 32 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_18 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_18 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_18 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_18 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_18 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_18 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_18 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_19' AS feature, 33 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_19 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_19 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_19 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_19 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_19 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_19 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_19 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_20' AS feature, 34 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_20 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_20 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_20 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_20 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_20 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_20 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_20 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'FLAG_DOCUMENT_21' AS feature, 35 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_21 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_21 AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_21 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_21 AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_21 AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_21 AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_21 AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS feature, 36 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS feature, 37 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'AGE' AS feature, 38 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(AGE AS DOUBLE)) OR isinf(CAST(AGE AS DOUBLE)) THEN NULL ELSE CAST(AGE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(AGE AS DOUBLE)) OR isinf(CAST(AGE AS DOUBLE)) THEN NULL ELSE CAST(AGE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(AGE AS DOUBLE)) OR isinf(CAST(AGE AS DOUBLE)) THEN NULL ELSE CAST(AGE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AGE AS DOUBLE)) OR isinf(CAST(AGE AS DOUBLE)) THEN NULL ELSE CAST(AGE AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(AGE AS DOUBLE)) OR isinf(CAST(AGE AS DOUBLE)) THEN NULL ELSE CAST(AGE AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(AGE AS DOUBLE)) OR isinf(CAST(AGE AS DOUBLE)) THEN NULL ELSE CAST(AGE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AGE AS DOUBLE)) OR isinf(CAST(AGE AS DOUBLE)) THEN NULL ELSE CAST(AGE AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'YEARS_EMPLOYED' AS feature, 39 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(YEARS_EMPLOYED AS DOUBLE)) OR isinf(CAST(YEARS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(YEARS_EMPLOYED AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(YEARS_EMPLOYED AS DOUBLE)) OR isinf(CAST(YEARS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(YEARS_EMPLOYED AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(YEARS_EMPLOYED AS DOUBLE)) OR isinf(CAST(YEARS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(YEARS_EMPLOYED AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(YEARS_EMPLOYED AS DOUBLE)) OR isinf(CAST(YEARS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(YEARS_EMPLOYED AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(YEARS_EMPLOYED AS DOUBLE)) OR isinf(CAST(YEARS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(YEARS_EMPLOYED AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(YEARS_EMPLOYED AS DOUBLE)) OR isinf(CAST(YEARS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(YEARS_EMPLOYED AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(YEARS_EMPLOYED AS DOUBLE)) OR isinf(CAST(YEARS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(YEARS_EMPLOYED AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'LOG_INCOME' AS feature, 40 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(LOG_INCOME AS DOUBLE)) OR isinf(CAST(LOG_INCOME AS DOUBLE)) THEN NULL ELSE CAST(LOG_INCOME AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(LOG_INCOME AS DOUBLE)) OR isinf(CAST(LOG_INCOME AS DOUBLE)) THEN NULL ELSE CAST(LOG_INCOME AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(LOG_INCOME AS DOUBLE)) OR isinf(CAST(LOG_INCOME AS DOUBLE)) THEN NULL ELSE CAST(LOG_INCOME AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(LOG_INCOME AS DOUBLE)) OR isinf(CAST(LOG_INCOME AS DOUBLE)) THEN NULL ELSE CAST(LOG_INCOME AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(LOG_INCOME AS DOUBLE)) OR isinf(CAST(LOG_INCOME AS DOUBLE)) THEN NULL ELSE CAST(LOG_INCOME AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(LOG_INCOME AS DOUBLE)) OR isinf(CAST(LOG_INCOME AS DOUBLE)) THEN NULL ELSE CAST(LOG_INCOME AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(LOG_INCOME AS DOUBLE)) OR isinf(CAST(LOG_INCOME AS DOUBLE)) THEN NULL ELSE CAST(LOG_INCOME AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'LOG_CREDIT' AS feature, 41 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(LOG_CREDIT AS DOUBLE)) OR isinf(CAST(LOG_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(LOG_CREDIT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(LOG_CREDIT AS DOUBLE)) OR isinf(CAST(LOG_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(LOG_CREDIT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(LOG_CREDIT AS DOUBLE)) OR isinf(CAST(LOG_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(LOG_CREDIT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(LOG_CREDIT AS DOUBLE)) OR isinf(CAST(LOG_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(LOG_CREDIT AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(LOG_CREDIT AS DOUBLE)) OR isinf(CAST(LOG_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(LOG_CREDIT AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(LOG_CREDIT AS DOUBLE)) OR isinf(CAST(LOG_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(LOG_CREDIT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(LOG_CREDIT AS DOUBLE)) OR isinf(CAST(LOG_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(LOG_CREDIT AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'LOG_GOODS_PRICE' AS feature, 42 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(LOG_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(LOG_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(LOG_GOODS_PRICE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(LOG_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(LOG_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(LOG_GOODS_PRICE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(LOG_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(LOG_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(LOG_GOODS_PRICE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(LOG_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(LOG_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(LOG_GOODS_PRICE AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(LOG_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(LOG_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(LOG_GOODS_PRICE AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(LOG_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(LOG_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(LOG_GOODS_PRICE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(LOG_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(LOG_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(LOG_GOODS_PRICE AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ANNUITY_INCOME_RATIO' AS feature, 43 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) OR isinf(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) THEN NULL ELSE CAST(ANNUITY_INCOME_RATIO AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) OR isinf(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) THEN NULL ELSE CAST(ANNUITY_INCOME_RATIO AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) OR isinf(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) THEN NULL ELSE CAST(ANNUITY_INCOME_RATIO AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) OR isinf(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) THEN NULL ELSE CAST(ANNUITY_INCOME_RATIO AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) OR isinf(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) THEN NULL ELSE CAST(ANNUITY_INCOME_RATIO AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) OR isinf(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) THEN NULL ELSE CAST(ANNUITY_INCOME_RATIO AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) OR isinf(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) THEN NULL ELSE CAST(ANNUITY_INCOME_RATIO AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'CREDIT_GOODS_DIFF' AS feature, 44 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) OR isinf(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_GOODS_DIFF AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) OR isinf(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_GOODS_DIFF AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) OR isinf(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_GOODS_DIFF AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) OR isinf(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_GOODS_DIFF AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) OR isinf(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_GOODS_DIFF AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) OR isinf(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_GOODS_DIFF AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) OR isinf(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_GOODS_DIFF AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'CREDIT_ANNUITY_RATIO' AS feature, 45 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) OR isinf(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_ANNUITY_RATIO AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) OR isinf(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_ANNUITY_RATIO AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) OR isinf(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_ANNUITY_RATIO AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) OR isinf(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_ANNUITY_RATIO AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) OR isinf(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_ANNUITY_RATIO AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) OR isinf(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_ANNUITY_RATIO AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) OR isinf(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_ANNUITY_RATIO AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'AGE_EMPLOYED_PRODUCT' AS feature, 46 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) OR isinf(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) THEN NULL ELSE CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) OR isinf(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) THEN NULL ELSE CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) OR isinf(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) THEN NULL ELSE CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) OR isinf(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) THEN NULL ELSE CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) OR isinf(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) THEN NULL ELSE CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) OR isinf(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) THEN NULL ELSE CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) OR isinf(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) THEN NULL ELSE CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'EXT_SOURCE_MEAN' AS feature, 47 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(EXT_SOURCE_MEAN AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(EXT_SOURCE_MEAN AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_MEAN AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_MEAN AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_MEAN AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_MEAN AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(EXT_SOURCE_MEAN AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ID_PUBLISH_SCORE_INTERACTION' AS feature, 48 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) OR isinf(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) THEN NULL ELSE CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) OR isinf(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) THEN NULL ELSE CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) OR isinf(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) THEN NULL ELSE CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) OR isinf(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) THEN NULL ELSE CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) OR isinf(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) THEN NULL ELSE CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) OR isinf(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) THEN NULL ELSE CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) OR isinf(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) THEN NULL ELSE CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'CREDIT_STRESS_SCORE' AS feature, 49 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) OR isinf(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_STRESS_SCORE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) OR isinf(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_STRESS_SCORE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) OR isinf(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_STRESS_SCORE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) OR isinf(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_STRESS_SCORE AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) OR isinf(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_STRESS_SCORE AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) OR isinf(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_STRESS_SCORE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) OR isinf(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_STRESS_SCORE AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'BUILDING_AGE_SCORE' AS feature, 50 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(BUILDING_AGE_SCORE AS DOUBLE)) OR isinf(CAST(BUILDING_AGE_SCORE AS DOUBLE)) THEN NULL ELSE CAST(BUILDING_AGE_SCORE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(BUILDING_AGE_SCORE AS DOUBLE)) OR isinf(CAST(BUILDING_AGE_SCORE AS DOUBLE)) THEN NULL ELSE CAST(BUILDING_AGE_SCORE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(BUILDING_AGE_SCORE AS DOUBLE)) OR isinf(CAST(BUILDING_AGE_SCORE AS DOUBLE)) THEN NULL ELSE CAST(BUILDING_AGE_SCORE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(BUILDING_AGE_SCORE AS DOUBLE)) OR isinf(CAST(BUILDING_AGE_SCORE AS DOUBLE)) THEN NULL ELSE CAST(BUILDING_AGE_SCORE AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(BUILDING_AGE_SCORE AS DOUBLE)) OR isinf(CAST(BUILDING_AGE_SCORE AS DOUBLE)) THEN NULL ELSE CAST(BUILDING_AGE_SCORE AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(BUILDING_AGE_SCORE AS DOUBLE)) OR isinf(CAST(BUILDING_AGE_SCORE AS DOUBLE)) THEN NULL ELSE CAST(BUILDING_AGE_SCORE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(BUILDING_AGE_SCORE AS DOUBLE)) OR isinf(CAST(BUILDING_AGE_SCORE AS DOUBLE)) THEN NULL ELSE CAST(BUILDING_AGE_SCORE AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'DOCUMENT_COUNT' AS feature, 51 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(DOCUMENT_COUNT AS DOUBLE)) OR isinf(CAST(DOCUMENT_COUNT AS DOUBLE)) THEN NULL ELSE CAST(DOCUMENT_COUNT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(DOCUMENT_COUNT AS DOUBLE)) OR isinf(CAST(DOCUMENT_COUNT AS DOUBLE)) THEN NULL ELSE CAST(DOCUMENT_COUNT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(DOCUMENT_COUNT AS DOUBLE)) OR isinf(CAST(DOCUMENT_COUNT AS DOUBLE)) THEN NULL ELSE CAST(DOCUMENT_COUNT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DOCUMENT_COUNT AS DOUBLE)) OR isinf(CAST(DOCUMENT_COUNT AS DOUBLE)) THEN NULL ELSE CAST(DOCUMENT_COUNT AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(DOCUMENT_COUNT AS DOUBLE)) OR isinf(CAST(DOCUMENT_COUNT AS DOUBLE)) THEN NULL ELSE CAST(DOCUMENT_COUNT AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(DOCUMENT_COUNT AS DOUBLE)) OR isinf(CAST(DOCUMENT_COUNT AS DOUBLE)) THEN NULL ELSE CAST(DOCUMENT_COUNT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(DOCUMENT_COUNT AS DOUBLE)) OR isinf(CAST(DOCUMENT_COUNT AS DOUBLE)) THEN NULL ELSE CAST(DOCUMENT_COUNT AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_PAYMENT_DELAY_MAX' AS feature, 52 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_PAYMENT_LATE_MEAN' AS feature, 53 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_PAYMENT_EARLY_MEAN' AS feature, 54 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_PAYMENT_EARLY_MAX' AS feature, 55 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_DELAY_RATIO_MAX' AS feature, 56 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_DELAY_RATIO_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_DELAY_RATIO_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_DELAY_RATIO_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_DELAY_RATIO_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_DELAY_RATIO_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_DELAY_RATIO_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_DELAY_RATIO_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_PAYMENT_RATIO_MEAN' AS feature, 57 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_PAYMENT_RATIO_MAX' AS feature, 58 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_ABS_PAY_DIFF_MEAN' AS feature, 59 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_IS_UNDERPAYMENT_MEAN' AS feature, 60 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_IS_OVERPAYMENT_MEAN' AS feature, 61 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_MISSED_PAYMENT_SUM' AS feature, 62 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) OR isinf(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) OR isinf(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) OR isinf(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) OR isinf(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) OR isinf(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) OR isinf(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) OR isinf(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_PAID_NOTHING_BUT_SHOULD_SUM' AS feature, 63 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) OR isinf(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) OR isinf(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) OR isinf(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) OR isinf(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) OR isinf(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) OR isinf(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) OR isinf(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'inst_NUM_PREV_LOANS_NUNIQUE' AS feature, 64 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) OR isinf(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) THEN NULL ELSE CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) OR isinf(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) THEN NULL ELSE CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) OR isinf(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) THEN NULL ELSE CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) OR isinf(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) THEN NULL ELSE CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) OR isinf(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) THEN NULL ELSE CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) OR isinf(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) THEN NULL ELSE CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) OR isinf(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) THEN NULL ELSE CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_CREDIT_COUNT_SUM' AS feature, 65 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) OR isinf(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_COUNT_SUM AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) OR isinf(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_COUNT_SUM AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) OR isinf(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_COUNT_SUM AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) OR isinf(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_COUNT_SUM AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) OR isinf(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_COUNT_SUM AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) OR isinf(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_COUNT_SUM AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) OR isinf(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_COUNT_SUM AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_IS_ACTIVE_MEAN' AS feature, 66 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_IS_ACTIVE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_IS_ACTIVE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_IS_ACTIVE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_IS_ACTIVE_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_IS_ACTIVE_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_IS_ACTIVE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_IS_ACTIVE_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_DEBT_CREDIT_RATIO_MEAN' AS feature, 67 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_DEBT_CREDIT_RATIO_MAX' AS feature, 68 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_DEBT_LIMIT_RATIO_MEAN' AS feature, 69 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_CREDIT_DURATION_MEAN' AS feature, 70 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_CREDIT_DURATION_MAX' AS feature, 71 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_MAX_OVERDUE_RATIO_MEAN' AS feature, 72 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bur_PROLONG_RATIO_MEAN' AS feature, 73 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'prev_APP_AGE_MEAN' AS feature, 74 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(prev_APP_AGE_MEAN AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(prev_APP_AGE_MEAN AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MEAN AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MEAN AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MEAN AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MEAN AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MEAN AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'prev_APP_AGE_MAX' AS feature, 75 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(prev_APP_AGE_MAX AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MAX AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(prev_APP_AGE_MAX AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MAX AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MAX AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MAX AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MAX AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MAX AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MAX AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MAX AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MAX AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MAX AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_APP_AGE_MAX AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MAX AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'prev_APPROVAL_RATIO_MEAN' AS feature, 76 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'prev_CREDIT_ANNUITY_RATIO_MEAN' AS feature, 77 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'prev_GOODS_CREDIT_DIFF_MEAN' AS feature, 78 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'prev_CREDIT_DURATION_MEAN' AS feature, 79 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'prev_WAS_APPROVED_MEAN' AS feature, 80 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'prev_WAS_APPROVED_SUM' AS feature, 81 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_SUM AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_SUM AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_SUM AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_SUM AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_SUM AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_SUM AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_SUM AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bb_MONTHS_BALANCE_MIN' AS feature, 82 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bb_MONTHS_BALANCE_MAX' AS feature, 83 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bb_MONTHS_BALANCE_COUNT' AS feature, 84 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bb_STATUS_NUM_MEAN' AS feature, 85 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bb_STATUS_NUM_MAX' AS feature, 86 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'bb_DELINQ_MEAN' AS feature, 87 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(bb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(bb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_DELINQ_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(bb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(bb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_DELINQ_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(bb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_DELINQ_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(bb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_DELINQ_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(bb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(bb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_DELINQ_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(bb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(bb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_DELINQ_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(bb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(bb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_DELINQ_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_MONTHS_BALANCE_MIN' AS feature, 88 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_MONTHS_BALANCE_MAX' AS feature, 89 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_MONTHS_BALANCE_COUNT' AS feature, 90 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_CNT_INSTALMENT_MEAN' AS feature, 91 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_CNT_INSTALMENT_FUTURE_MEAN' AS feature, 92 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_DELINQ_MEAN' AS feature, 93 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_DELINQ_MAX' AS feature, 94 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_DELINQ_DEF_MEAN' AS feature, 95 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_DELINQ_DEF_MAX' AS feature, 96 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'pc_ACTIVE_MEAN' AS feature, 97 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(pc_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(pc_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_ACTIVE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(pc_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(pc_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_ACTIVE_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(pc_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_ACTIVE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(pc_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_ACTIVE_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(pc_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(pc_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_ACTIVE_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(pc_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(pc_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_ACTIVE_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(pc_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(pc_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_ACTIVE_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_MONTHS_BALANCE_MIN' AS feature, 98 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_MONTHS_BALANCE_MAX' AS feature, 99 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_MONTHS_BALANCE_COUNT' AS feature, 100 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_LIMIT_BAL_RATIO_MEAN' AS feature, 101 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_LIMIT_BAL_RATIO_MAX' AS feature, 102 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_DRAWINGS_RATIO_MEAN' AS feature, 103 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_PAYMENT_BAL_RATIO_MEAN' AS feature, 104 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_RECV_DIFF_RATIO_MEAN' AS feature, 105 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_DELINQ_MEAN' AS feature, 106 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_DELINQ_MAX' AS feature, 107 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MAX AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_DELINQ_DEF_MEAN' AS feature, 108 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE) END)) END AS corr FROM tm
-  UNION ALL SELECT 'ccb_DELINQ_DEF_MAX' AS feature, 109 AS pos, CASE WHEN min(CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) < max(CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MAX AS DOUBLE) END) FILTER (WHERE TARGET IS NOT NULL) AND regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MAX AS DOUBLE) END) > 0 THEN regr_sxy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MAX AS DOUBLE) END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MAX AS DOUBLE) END) * regr_syy(TARGET, CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MAX AS DOUBLE) END)) END AS corr FROM tm
+), tm AS (SELECT * FROM m WHERE IS_TRAIN = 1), mnames AS (
+  SELECT unnest(['CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR', 'AGE', 'YEARS_EMPLOYED', 'LOG_INCOME', 'LOG_CREDIT', 'LOG_GOODS_PRICE', 'ANNUITY_INCOME_RATIO', 'CREDIT_GOODS_DIFF', 'CREDIT_ANNUITY_RATIO', 'AGE_EMPLOYED_PRODUCT', 'EXT_SOURCE_MEAN', 'ID_PUBLISH_SCORE_INTERACTION', 'CREDIT_STRESS_SCORE', 'BUILDING_AGE_SCORE', 'DOCUMENT_COUNT', 'inst_PAYMENT_DELAY_MAX', 'inst_PAYMENT_LATE_MEAN', 'inst_PAYMENT_EARLY_MEAN', 'inst_PAYMENT_EARLY_MAX', 'inst_DELAY_RATIO_MAX', 'inst_PAYMENT_RATIO_MEAN', 'inst_PAYMENT_RATIO_MAX', 'inst_ABS_PAY_DIFF_MEAN', 'inst_IS_UNDERPAYMENT_MEAN', 'inst_IS_OVERPAYMENT_MEAN', 'inst_MISSED_PAYMENT_SUM', 'inst_PAID_NOTHING_BUT_SHOULD_SUM', 'inst_NUM_PREV_LOANS_NUNIQUE', 'bur_CREDIT_COUNT_SUM', 'bur_IS_ACTIVE_MEAN', 'bur_DEBT_CREDIT_RATIO_MEAN', 'bur_DEBT_CREDIT_RATIO_MAX', 'bur_DEBT_LIMIT_RATIO_MEAN', 'bur_CREDIT_DURATION_MEAN', 'bur_CREDIT_DURATION_MAX', 'bur_MAX_OVERDUE_RATIO_MEAN', 'bur_PROLONG_RATIO_MEAN', 'prev_APP_AGE_MEAN', 'prev_APP_AGE_MAX', 'prev_APPROVAL_RATIO_MEAN', 'prev_CREDIT_ANNUITY_RATIO_MEAN', 'prev_GOODS_CREDIT_DIFF_MEAN', 'prev_CREDIT_DURATION_MEAN', 'prev_WAS_APPROVED_MEAN', 'prev_WAS_APPROVED_SUM', 'bb_MONTHS_BALANCE_MIN', 'bb_MONTHS_BALANCE_MAX', 'bb_MONTHS_BALANCE_COUNT', 'bb_STATUS_NUM_MEAN', 'bb_STATUS_NUM_MAX', 'bb_DELINQ_MEAN', 'pc_MONTHS_BALANCE_MIN', 'pc_MONTHS_BALANCE_MAX', 'pc_MONTHS_BALANCE_COUNT', 'pc_CNT_INSTALMENT_MEAN', 'pc_CNT_INSTALMENT_FUTURE_MEAN', 'pc_DELINQ_MEAN', 'pc_DELINQ_MAX', 'pc_DELINQ_DEF_MEAN', 'pc_DELINQ_DEF_MAX', 'pc_ACTIVE_MEAN', 'ccb_MONTHS_BALANCE_MIN', 'ccb_MONTHS_BALANCE_MAX', 'ccb_MONTHS_BALANCE_COUNT', 'ccb_LIMIT_BAL_RATIO_MEAN', 'ccb_LIMIT_BAL_RATIO_MAX', 'ccb_DRAWINGS_RATIO_MEAN', 'ccb_PAYMENT_BAL_RATIO_MEAN', 'ccb_RECV_DIFF_RATIO_MEAN', 'ccb_DELINQ_MEAN', 'ccb_DELINQ_MAX', 'ccb_DELINQ_DEF_MEAN', 'ccb_DELINQ_DEF_MAX']) AS feature, unnest(range(0, 110)) AS pos
+), mw AS (
+  SELECT SK_ID_CURR, CAST(TARGET AS DOUBLE) AS TARGET,
+    CASE WHEN isnan(CAST(CNT_CHILDREN AS DOUBLE)) OR isinf(CAST(CNT_CHILDREN AS DOUBLE)) THEN NULL ELSE CAST(CNT_CHILDREN AS DOUBLE) END AS CNT_CHILDREN,
+    CASE WHEN isnan(CAST(AMT_INCOME_TOTAL AS DOUBLE)) OR isinf(CAST(AMT_INCOME_TOTAL AS DOUBLE)) THEN NULL ELSE CAST(AMT_INCOME_TOTAL AS DOUBLE) END AS AMT_INCOME_TOTAL,
+    CASE WHEN isnan(CAST(AMT_CREDIT AS DOUBLE)) OR isinf(CAST(AMT_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(AMT_CREDIT AS DOUBLE) END AS AMT_CREDIT,
+    CASE WHEN isnan(CAST(AMT_ANNUITY AS DOUBLE)) OR isinf(CAST(AMT_ANNUITY AS DOUBLE)) THEN NULL ELSE CAST(AMT_ANNUITY AS DOUBLE) END AS AMT_ANNUITY,
+    CASE WHEN isnan(CAST(AMT_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(AMT_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(AMT_GOODS_PRICE AS DOUBLE) END AS AMT_GOODS_PRICE,
+    CASE WHEN isnan(CAST(DAYS_BIRTH AS DOUBLE)) OR isinf(CAST(DAYS_BIRTH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_BIRTH AS DOUBLE) END AS DAYS_BIRTH,
+    CASE WHEN isnan(CAST(DAYS_EMPLOYED AS DOUBLE)) OR isinf(CAST(DAYS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(DAYS_EMPLOYED AS DOUBLE) END AS DAYS_EMPLOYED,
+    CASE WHEN isnan(CAST(DAYS_REGISTRATION AS DOUBLE)) OR isinf(CAST(DAYS_REGISTRATION AS DOUBLE)) THEN NULL ELSE CAST(DAYS_REGISTRATION AS DOUBLE) END AS DAYS_REGISTRATION,
+    CASE WHEN isnan(CAST(DAYS_ID_PUBLISH AS DOUBLE)) OR isinf(CAST(DAYS_ID_PUBLISH AS DOUBLE)) THEN NULL ELSE CAST(DAYS_ID_PUBLISH AS DOUBLE) END AS DAYS_ID_PUBLISH,
+    CASE WHEN isnan(CAST(CNT_FAM_MEMBERS AS DOUBLE)) OR isinf(CAST(CNT_FAM_MEMBERS AS DOUBLE)) THEN NULL ELSE CAST(CNT_FAM_MEMBERS AS DOUBLE) END AS CNT_FAM_MEMBERS,
+    CASE WHEN isnan(CAST(EXT_SOURCE_1 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_1 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_1 AS DOUBLE) END AS EXT_SOURCE_1,
+    CASE WHEN isnan(CAST(EXT_SOURCE_2 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_2 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_2 AS DOUBLE) END AS EXT_SOURCE_2,
+    CASE WHEN isnan(CAST(EXT_SOURCE_3 AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_3 AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_3 AS DOUBLE) END AS EXT_SOURCE_3,
+    CASE WHEN isnan(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) OR isinf(CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE)) THEN NULL ELSE CAST(YEARS_BEGINEXPLUATATION_MEDI AS DOUBLE) END AS YEARS_BEGINEXPLUATATION_MEDI,
+    CASE WHEN isnan(CAST(FLOORSMAX_MEDI AS DOUBLE)) OR isinf(CAST(FLOORSMAX_MEDI AS DOUBLE)) THEN NULL ELSE CAST(FLOORSMAX_MEDI AS DOUBLE) END AS FLOORSMAX_MEDI,
+    CASE WHEN isnan(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) OR isinf(CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE)) THEN NULL ELSE CAST(DAYS_LAST_PHONE_CHANGE AS DOUBLE) END AS DAYS_LAST_PHONE_CHANGE,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_2 AS DOUBLE) END AS FLAG_DOCUMENT_2,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_3 AS DOUBLE) END AS FLAG_DOCUMENT_3,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_4 AS DOUBLE) END AS FLAG_DOCUMENT_4,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_5 AS DOUBLE) END AS FLAG_DOCUMENT_5,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_6 AS DOUBLE) END AS FLAG_DOCUMENT_6,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_7 AS DOUBLE) END AS FLAG_DOCUMENT_7,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_8 AS DOUBLE) END AS FLAG_DOCUMENT_8,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_9 AS DOUBLE) END AS FLAG_DOCUMENT_9,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_10 AS DOUBLE) END AS FLAG_DOCUMENT_10,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_11 AS DOUBLE) END AS FLAG_DOCUMENT_11,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_12 AS DOUBLE) END AS FLAG_DOCUMENT_12,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_13 AS DOUBLE) END AS FLAG_DOCUMENT_13,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_14 AS DOUBLE) END AS FLAG_DOCUMENT_14,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_15 AS DOUBLE) END AS FLAG_DOCUMENT_15,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_16 AS DOUBLE) END AS FLAG_DOCUMENT_16,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_17 AS DOUBLE) END AS FLAG_DOCUMENT_17,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_18 AS DOUBLE) END AS FLAG_DOCUMENT_18,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_19 AS DOUBLE) END AS FLAG_DOCUMENT_19,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_20 AS DOUBLE) END AS FLAG_DOCUMENT_20,
+    CASE WHEN isnan(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) OR isinf(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) THEN NULL ELSE CAST(FLAG_DOCUMENT_21 AS DOUBLE) END AS FLAG_DOCUMENT_21,
+    CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_DAY AS DOUBLE) END AS AMT_REQ_CREDIT_BUREAU_DAY,
+    CASE WHEN isnan(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) OR isinf(CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE)) THEN NULL ELSE CAST(AMT_REQ_CREDIT_BUREAU_YEAR AS DOUBLE) END AS AMT_REQ_CREDIT_BUREAU_YEAR,
+    CASE WHEN isnan(CAST(AGE AS DOUBLE)) OR isinf(CAST(AGE AS DOUBLE)) THEN NULL ELSE CAST(AGE AS DOUBLE) END AS AGE,
+    CASE WHEN isnan(CAST(YEARS_EMPLOYED AS DOUBLE)) OR isinf(CAST(YEARS_EMPLOYED AS DOUBLE)) THEN NULL ELSE CAST(YEARS_EMPLOYED AS DOUBLE) END AS YEARS_EMPLOYED,
+    CASE WHEN isnan(CAST(LOG_INCOME AS DOUBLE)) OR isinf(CAST(LOG_INCOME AS DOUBLE)) THEN NULL ELSE CAST(LOG_INCOME AS DOUBLE) END AS LOG_INCOME,
+    CASE WHEN isnan(CAST(LOG_CREDIT AS DOUBLE)) OR isinf(CAST(LOG_CREDIT AS DOUBLE)) THEN NULL ELSE CAST(LOG_CREDIT AS DOUBLE) END AS LOG_CREDIT,
+    CASE WHEN isnan(CAST(LOG_GOODS_PRICE AS DOUBLE)) OR isinf(CAST(LOG_GOODS_PRICE AS DOUBLE)) THEN NULL ELSE CAST(LOG_GOODS_PRICE AS DOUBLE) END AS LOG_GOODS_PRICE,
+    CASE WHEN isnan(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) OR isinf(CAST(ANNUITY_INCOME_RATIO AS DOUBLE)) THEN NULL ELSE CAST(ANNUITY_INCOME_RATIO AS DOUBLE) END AS ANNUITY_INCOME_RATIO,
+    CASE WHEN isnan(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) OR isinf(CAST(CREDIT_GOODS_DIFF AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_GOODS_DIFF AS DOUBLE) END AS CREDIT_GOODS_DIFF,
+    CASE WHEN isnan(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) OR isinf(CAST(CREDIT_ANNUITY_RATIO AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_ANNUITY_RATIO AS DOUBLE) END AS CREDIT_ANNUITY_RATIO,
+    CASE WHEN isnan(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) OR isinf(CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE)) THEN NULL ELSE CAST(AGE_EMPLOYED_PRODUCT AS DOUBLE) END AS AGE_EMPLOYED_PRODUCT,
+    CASE WHEN isnan(CAST(EXT_SOURCE_MEAN AS DOUBLE)) OR isinf(CAST(EXT_SOURCE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(EXT_SOURCE_MEAN AS DOUBLE) END AS EXT_SOURCE_MEAN,
+    CASE WHEN isnan(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) OR isinf(CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE)) THEN NULL ELSE CAST(ID_PUBLISH_SCORE_INTERACTION AS DOUBLE) END AS ID_PUBLISH_SCORE_INTERACTION,
+    CASE WHEN isnan(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) OR isinf(CAST(CREDIT_STRESS_SCORE AS DOUBLE)) THEN NULL ELSE CAST(CREDIT_STRESS_SCORE AS DOUBLE) END AS CREDIT_STRESS_SCORE,
+    CASE WHEN isnan(CAST(BUILDING_AGE_SCORE AS DOUBLE)) OR isinf(CAST(BUILDING_AGE_SCORE AS DOUBLE)) THEN NULL ELSE CAST(BUILDING_AGE_SCORE AS DOUBLE) END AS BUILDING_AGE_SCORE,
+    CASE WHEN isnan(CAST(DOCUMENT_COUNT AS DOUBLE)) OR isinf(CAST(DOCUMENT_COUNT AS DOUBLE)) THEN NULL ELSE CAST(DOCUMENT_COUNT AS DOUBLE) END AS DOCUMENT_COUNT,
+    CASE WHEN isnan(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_DELAY_MAX AS DOUBLE) END AS inst_PAYMENT_DELAY_MAX,
+    CASE WHEN isnan(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_LATE_MEAN AS DOUBLE) END AS inst_PAYMENT_LATE_MEAN,
+    CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MEAN AS DOUBLE) END AS inst_PAYMENT_EARLY_MEAN,
+    CASE WHEN isnan(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_EARLY_MAX AS DOUBLE) END AS inst_PAYMENT_EARLY_MAX,
+    CASE WHEN isnan(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_DELAY_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_DELAY_RATIO_MAX AS DOUBLE) END AS inst_DELAY_RATIO_MAX,
+    CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MEAN AS DOUBLE) END AS inst_PAYMENT_RATIO_MEAN,
+    CASE WHEN isnan(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(inst_PAYMENT_RATIO_MAX AS DOUBLE) END AS inst_PAYMENT_RATIO_MAX,
+    CASE WHEN isnan(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_ABS_PAY_DIFF_MEAN AS DOUBLE) END AS inst_ABS_PAY_DIFF_MEAN,
+    CASE WHEN isnan(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_UNDERPAYMENT_MEAN AS DOUBLE) END AS inst_IS_UNDERPAYMENT_MEAN,
+    CASE WHEN isnan(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) OR isinf(CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(inst_IS_OVERPAYMENT_MEAN AS DOUBLE) END AS inst_IS_OVERPAYMENT_MEAN,
+    CASE WHEN isnan(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) OR isinf(CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_MISSED_PAYMENT_SUM AS DOUBLE) END AS inst_MISSED_PAYMENT_SUM,
+    CASE WHEN isnan(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) OR isinf(CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE)) THEN NULL ELSE CAST(inst_PAID_NOTHING_BUT_SHOULD_SUM AS DOUBLE) END AS inst_PAID_NOTHING_BUT_SHOULD_SUM,
+    CASE WHEN isnan(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) OR isinf(CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE)) THEN NULL ELSE CAST(inst_NUM_PREV_LOANS_NUNIQUE AS DOUBLE) END AS inst_NUM_PREV_LOANS_NUNIQUE,
+    CASE WHEN isnan(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) OR isinf(CAST(bur_CREDIT_COUNT_SUM AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_COUNT_SUM AS DOUBLE) END AS bur_CREDIT_COUNT_SUM,
+    CASE WHEN isnan(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(bur_IS_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_IS_ACTIVE_MEAN AS DOUBLE) END AS bur_IS_ACTIVE_MEAN,
+    CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MEAN AS DOUBLE) END AS bur_DEBT_CREDIT_RATIO_MEAN,
+    CASE WHEN isnan(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) OR isinf(CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_CREDIT_RATIO_MAX AS DOUBLE) END AS bur_DEBT_CREDIT_RATIO_MAX,
+    CASE WHEN isnan(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_DEBT_LIMIT_RATIO_MEAN AS DOUBLE) END AS bur_DEBT_LIMIT_RATIO_MEAN,
+    CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MEAN AS DOUBLE) END AS bur_CREDIT_DURATION_MEAN,
+    CASE WHEN isnan(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) OR isinf(CAST(bur_CREDIT_DURATION_MAX AS DOUBLE)) THEN NULL ELSE CAST(bur_CREDIT_DURATION_MAX AS DOUBLE) END AS bur_CREDIT_DURATION_MAX,
+    CASE WHEN isnan(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_MAX_OVERDUE_RATIO_MEAN AS DOUBLE) END AS bur_MAX_OVERDUE_RATIO_MEAN,
+    CASE WHEN isnan(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bur_PROLONG_RATIO_MEAN AS DOUBLE) END AS bur_PROLONG_RATIO_MEAN,
+    CASE WHEN isnan(CAST(prev_APP_AGE_MEAN AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MEAN AS DOUBLE) END AS prev_APP_AGE_MEAN,
+    CASE WHEN isnan(CAST(prev_APP_AGE_MAX AS DOUBLE)) OR isinf(CAST(prev_APP_AGE_MAX AS DOUBLE)) THEN NULL ELSE CAST(prev_APP_AGE_MAX AS DOUBLE) END AS prev_APP_AGE_MAX,
+    CASE WHEN isnan(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_APPROVAL_RATIO_MEAN AS DOUBLE) END AS prev_APPROVAL_RATIO_MEAN,
+    CASE WHEN isnan(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_ANNUITY_RATIO_MEAN AS DOUBLE) END AS prev_CREDIT_ANNUITY_RATIO_MEAN,
+    CASE WHEN isnan(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) OR isinf(CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_GOODS_CREDIT_DIFF_MEAN AS DOUBLE) END AS prev_GOODS_CREDIT_DIFF_MEAN,
+    CASE WHEN isnan(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) OR isinf(CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_CREDIT_DURATION_MEAN AS DOUBLE) END AS prev_CREDIT_DURATION_MEAN,
+    CASE WHEN isnan(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_MEAN AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_MEAN AS DOUBLE) END AS prev_WAS_APPROVED_MEAN,
+    CASE WHEN isnan(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) OR isinf(CAST(prev_WAS_APPROVED_SUM AS DOUBLE)) THEN NULL ELSE CAST(prev_WAS_APPROVED_SUM AS DOUBLE) END AS prev_WAS_APPROVED_SUM,
+    CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MIN AS DOUBLE) END AS bb_MONTHS_BALANCE_MIN,
+    CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_MAX AS DOUBLE) END AS bb_MONTHS_BALANCE_MAX,
+    CASE WHEN isnan(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(bb_MONTHS_BALANCE_COUNT AS DOUBLE) END AS bb_MONTHS_BALANCE_COUNT,
+    CASE WHEN isnan(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MEAN AS DOUBLE) END AS bb_STATUS_NUM_MEAN,
+    CASE WHEN isnan(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) OR isinf(CAST(bb_STATUS_NUM_MAX AS DOUBLE)) THEN NULL ELSE CAST(bb_STATUS_NUM_MAX AS DOUBLE) END AS bb_STATUS_NUM_MAX,
+    CASE WHEN isnan(CAST(bb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(bb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(bb_DELINQ_MEAN AS DOUBLE) END AS bb_DELINQ_MEAN,
+    CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MIN AS DOUBLE) END AS pc_MONTHS_BALANCE_MIN,
+    CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_MAX AS DOUBLE) END AS pc_MONTHS_BALANCE_MAX,
+    CASE WHEN isnan(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(pc_MONTHS_BALANCE_COUNT AS DOUBLE) END AS pc_MONTHS_BALANCE_COUNT,
+    CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_MEAN AS DOUBLE) END AS pc_CNT_INSTALMENT_MEAN,
+    CASE WHEN isnan(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) OR isinf(CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) END AS pc_CNT_INSTALMENT_FUTURE_MEAN,
+    CASE WHEN isnan(CAST(pc_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MEAN AS DOUBLE) END AS pc_DELINQ_MEAN,
+    CASE WHEN isnan(CAST(pc_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_MAX AS DOUBLE) END AS pc_DELINQ_MAX,
+    CASE WHEN isnan(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MEAN AS DOUBLE) END AS pc_DELINQ_DEF_MEAN,
+    CASE WHEN isnan(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(pc_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(pc_DELINQ_DEF_MAX AS DOUBLE) END AS pc_DELINQ_DEF_MAX,
+    CASE WHEN isnan(CAST(pc_ACTIVE_MEAN AS DOUBLE)) OR isinf(CAST(pc_ACTIVE_MEAN AS DOUBLE)) THEN NULL ELSE CAST(pc_ACTIVE_MEAN AS DOUBLE) END AS pc_ACTIVE_MEAN,
+    CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MIN AS DOUBLE) END AS ccb_MONTHS_BALANCE_MIN,
+    CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_MAX AS DOUBLE) END AS ccb_MONTHS_BALANCE_MAX,
+    CASE WHEN isnan(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) OR isinf(CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE)) THEN NULL ELSE CAST(ccb_MONTHS_BALANCE_COUNT AS DOUBLE) END AS ccb_MONTHS_BALANCE_COUNT,
+    CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MEAN AS DOUBLE) END AS ccb_LIMIT_BAL_RATIO_MEAN,
+    CASE WHEN isnan(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) OR isinf(CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_LIMIT_BAL_RATIO_MAX AS DOUBLE) END AS ccb_LIMIT_BAL_RATIO_MAX,
+    CASE WHEN isnan(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DRAWINGS_RATIO_MEAN AS DOUBLE) END AS ccb_DRAWINGS_RATIO_MEAN,
+    CASE WHEN isnan(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_PAYMENT_BAL_RATIO_MEAN AS DOUBLE) END AS ccb_PAYMENT_BAL_RATIO_MEAN,
+    CASE WHEN isnan(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) OR isinf(CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_RECV_DIFF_RATIO_MEAN AS DOUBLE) END AS ccb_RECV_DIFF_RATIO_MEAN,
+    CASE WHEN isnan(CAST(ccb_DELINQ_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MEAN AS DOUBLE) END AS ccb_DELINQ_MEAN,
+    CASE WHEN isnan(CAST(ccb_DELINQ_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_MAX AS DOUBLE) END AS ccb_DELINQ_MAX,
+    CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MEAN AS DOUBLE) END AS ccb_DELINQ_DEF_MEAN,
+    CASE WHEN isnan(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) OR isinf(CAST(ccb_DELINQ_DEF_MAX AS DOUBLE)) THEN NULL ELSE CAST(ccb_DELINQ_DEF_MAX AS DOUBLE) END AS ccb_DELINQ_DEF_MAX
+  FROM tm
+), mlong AS (
+  UNPIVOT mw ON COLUMNS(* EXCLUDE (SK_ID_CURR, TARGET)) INTO NAME feature VALUE value
+), mlong_all AS (
+  FROM mw UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR, TARGET))))
+), mcorr AS (
+  SELECT n.feature, n.pos,
+    CASE WHEN s.lo < s.hi AND s.sxx * s.syy > 0 THEN s.sxy / sqrt(s.sxx * s.syy) END AS corr
+  FROM mnames n LEFT JOIN (
+    SELECT feature, min(value) AS lo, max(value) AS hi,
+      regr_sxx(TARGET, value) AS sxx, regr_syy(TARGET, value) AS syy, regr_sxy(TARGET, value) AS sxy
+    FROM mlong GROUP BY feature
+  ) s ON n.feature = s.feature
 ), r AS (
   SELECT feature, corr, abs(corr) AS abs_corr, row_number() OVER (ORDER BY round(abs(corr), 12) DESC, feature) AS rank FROM mcorr WHERE corr IS NOT NULL
 )
