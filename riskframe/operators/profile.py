@@ -58,36 +58,38 @@ def schema_table(df: DataFrame) -> DataFrame:
 
 
 def column_counts(df: DataFrame, zeros: bool = True, means: bool = False) -> DataFrame:
-    """Per column: n_rows, n_present (neither NULL nor NaN), n_zero, and the mean
-    of present numeric values, from one pass over ``df``."""
+    """Per column: position, type, n_rows, n_present (neither NULL nor NaN),
+    n_zero and the mean of present numeric values, from one pass over ``df``.
+
+    Each row is unpivoted into one ``(column, present, zero, value)`` entry per
+    column inside its task, and the entries are aggregated per column.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count(F.when(_present(f), F.lit(1))).alias(f"p{i}"))
-        if zeros:
-            aggs.append(F.count(F.when(_is_zero(f), F.lit(1))).alias(f"z{i}"))
-        if means:
-            if is_numeric(f.dataType):
-                aggs.append(F.avg(nan_to_null(F.col(f"`{f.name}`").cast("double"))).alias(f"m{i}"))
-            else:
-                aggs.append(F.lit(None).cast("double").alias(f"m{i}"))
-    wide = df.agg(*aggs)
     structs = []
     for i, f in enumerate(fields):
-        parts = [
-            F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            F.lit(f.dataType.simpleString()).alias("spark_type"),
-            F.lit(type_family(f.dataType)).alias("family"),
-            F.col("__n").alias("n_rows"),
-            F.col(f"p{i}").alias("n_present"),
-        ]
-        if zeros:
-            parts.append(F.col(f"z{i}").alias("n_zero"))
-        if means:
-            parts.append(F.col(f"m{i}").alias("mean"))
-        structs.append(F.struct(*parts))
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+        numeric = is_numeric(f.dataType)
+        value = nan_to_null(F.col(f"`{f.name}`").cast("double")) if numeric else F.lit(None).cast("double")
+        structs.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                _present(f).alias("present"),
+                _is_zero(f).alias("zero"),
+                value.alias("value"),
+            )
+        )
+    long = df.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("present"), F.lit(1))).alias("n_present"),
+        F.count(F.when(F.col("zero"), F.lit(1))).alias("n_zero"),
+        F.avg("value").alias("mean"),
+    )
+    info = schema_table(df)
+    cols = ["column_name", "position", "spark_type", "family", "n_rows", "n_present"]
+    cols += ["n_zero"] if zeros else []
+    cols += ["mean"] if means else []
+    # One row per column on both sides.
+    return info.join(stats, "column_name", "left").select(*cols).orderBy("position")
 
 
 def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
@@ -183,42 +185,39 @@ def profile_tables(tables: dict[str, DataFrame], k: int = 5) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column."""
-    cols = [f for f in df.schema.fields if is_numeric(f.dataType)]
-    aggs = []
-    for i, f in enumerate(cols):
-        v = nan_to_null(F.col(f"`{f.name}`").cast("double"))
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
-    wide = df.agg(*aggs)
-    moments = wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        F.col(f"n{i}").alias("n"),
-                        F.col(f"mean{i}").alias("mean"),
-                        F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
-                        F.col(f"min{i}").alias("min"),
-                        F.col(f"max{i}").alias("max"),
-                    )
-                    for i, f in enumerate(cols)
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
-    q = quantiles_long(df, [f.name for f in cols], probs)
+    """Count, mean, sample std, min, exact quartiles and max per numeric column.
+
+    Moments and quantiles both come from the unpivoted ``(column, value)``
+    rows of present values; columns with no present value still get a row.
+    """
+    cols = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
+    long = long_values(df, cols)
+    moments = long.groupBy("column_name").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    q = exact_quantiles(long, ["column_name"], "value", probs)
     pivoted = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in zip(probs, ("q25", "q50", "q75"))]
     )
-    return moments.join(pivoted, "column_name", "left").select(
-        "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max"
+    names = schema_table(df.select(*[f"`{c}`" for c in cols])).select("column_name")
+    return (
+        names.join(moments, "column_name", "left")
+        .join(pivoted, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+            "mean",
+            F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+            "min",
+            "q25",
+            "q50",
+            "q75",
+            "max",
+        )
     )
 
 

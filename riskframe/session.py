@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,10 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
-    Later scans read the saved partitions instead of recomputing the plan, and
-    a lost executor does not force a recomputation from the raw tables.
+    Later scans read the saved columns instead of recomputing the plan (and
+    prune the columns they do not need), and a lost executor does not force a
+    recomputation from the raw tables.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
