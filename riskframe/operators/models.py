@@ -106,7 +106,9 @@ class ModelInput:
         if label is not None:
             cols.append(F.col(label).cast("double").alias(LABEL_COL))
         cols += [F.coalesce(finite_or_null(F.col(f"`{c}`").cast("double")), F.lit(MISSING)).alias(c) for c in self.numeric]
-        cols += [F.col(f"{c}__code").cast("double").alias(f"{c}__code") for c in self.text]
+        # Codes are used as ordered numbers: drop the indexer's nominal metadata so
+        # trees split them like any other column.
+        cols += [F.col(f"{c}__code").cast("double").alias(f"{c}__code", metadata={}) for c in self.text]
         return out.select(*cols)
 
 

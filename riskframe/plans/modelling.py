@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe import __version__
 from riskframe.functions.expressions import numeric_columns
 from riskframe.operators import models as mdl
 from riskframe.operators import selection as sel
@@ -271,7 +272,7 @@ def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
     after a stop resumes from the recorded trials.
     """
     fr = build_frames(spark, folder)
-    tag = hashlib.md5(f"{folder}|shallow|{SEED}|{SEARCH_SPACE}".encode()).hexdigest()[:16]
+    tag = hashlib.md5(f"{folder}|shallow|{SEED}|{SEARCH_SPACE}|{__version__}".encode()).hexdigest()[:16]
     store = f"{checkpoint_root(spark)}/search/{tag}"
     table, best = tune(fr.train, fr.features, mdl.PRESETS["shallow"], SEARCH_SPACE, SEARCH_TRIALS, KEY, store=store, seed=SEED)
     log.info("best settings: %s", best)
@@ -356,7 +357,11 @@ def _cv_many(fr: Frames, feature_sets: list[list[str]], preset: mdl.Preset, work
     aucs = mdl._parallel(tasks, workers)
     out = []
     for i in range(len(feature_sets)):
-        vals = aucs[i * len(folds) : (i + 1) * len(folds)]
+        # Folds without both classes have no AUC and are left out of the mean.
+        vals = [v for v in aucs[i * len(folds) : (i + 1) * len(folds)] if v is not None]
+        if not vals:
+            out.append((None, None))
+            continue
         mean = sum(vals) / len(vals)
         std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
         out.append((mean, std))
@@ -389,7 +394,10 @@ def auc_drop_importance(spark: SparkSession, folder: str) -> DataFrame:
     sets = [fr.features] + [[f for f in fr.features if f != g] for g in fr.features]
     results = _cv_many(fr, sets, _quick("shallow", SELECTION_TREES))
     base = results[0][0]
-    rows = [(_original_name(g), base, m, base - m) for g, (m, _) in zip(fr.features, results[1:])]
+    rows = [
+        (_original_name(g), base, m, None if base is None or m is None else base - m)
+        for g, (m, _) in zip(fr.features, results[1:])
+    ]
     return spark.createDataFrame(rows, "feature string, baseline_auc double, auc_without double, auc_drop double")
 
 
