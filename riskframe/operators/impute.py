@@ -8,7 +8,6 @@ marks them. The other targets, the key and the label are never predictors.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.regression import RandomForestRegressor
@@ -22,8 +21,6 @@ from riskframe.operators.metrics import r2_score
 from riskframe.operators.models import MISSING, VECTOR_COL, _parallel, assemble
 from riskframe.operators.split import holdout_split
 
-log = logging.getLogger(__name__)
-
 
 def impute_with_model(
     df: DataFrame,

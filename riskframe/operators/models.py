@@ -17,7 +17,6 @@ distributed MLlib job.
 from __future__ import annotations
 
 import copy
-import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -33,8 +32,6 @@ from riskframe.functions.expressions import finite_or_null, is_numeric
 from riskframe.operators.metrics import fold_summary, roc_auc
 from riskframe.operators.split import class_weights
 
-log = logging.getLogger(__name__)
-
 MISSING = -1.0e30
 LABEL_COL = "_label"
 WEIGHT_COL = "_weight"

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.expressions import (
-    finite_or_null,
     is_floating,
     is_numeric,
     nan_to_null,

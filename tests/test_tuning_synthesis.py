@@ -5,7 +5,6 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.operators import models as mdl
 from riskframe.operators import split
