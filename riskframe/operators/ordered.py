@@ -26,8 +26,6 @@ DEFAULT_BUCKETS = 256
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Inner join on ``cols`` where NULL matches NULL; keeps one copy of each key."""
-    if not cols:
-        return left.crossJoin(right)
     r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in cols]
     return left.join(r, cond, "inner").drop(*[f"__r_{c}" for c in cols])
@@ -48,6 +46,9 @@ def running_total(
     the running sum over ties is otherwise arbitrary. With ``inclusive`` the
     row's own weight is included, else only rows strictly before it.
     """
+    if not group_cols:
+        one = running_total(df.withColumn("_all", F.lit(0)), ["_all"], order_col, weight_cols, n_buckets, inclusive)
+        return one.drop("_all")
     group_cols = list(group_cols)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*group_cols).agg(
@@ -162,19 +163,19 @@ def fill_median(df: DataFrame, cols: Sequence[str], over: DataFrame | None = Non
 
     The medians are taken over ``over`` (default ``df`` itself), or come
     precomputed as a one-row ``medians`` table with ``median_<c>`` columns;
-    they arrive as a single broadcast row, so the fill is a map-side
-    projection.
+    that row is read once and the fill is a map-side projection with constants.
     """
     med = medians if medians is not None else exact_median_row(over if over is not None else df, cols)
-    med = med.select(*[f"median_{c}" for c in cols])
+    # One row of len(cols) numbers: read once and applied as constants.
+    values = med.select(*[f"median_{c}" for c in cols]).first()
     types = dict(df.dtypes)
-    joined = df.crossJoin(F.broadcast(med))
     out = []
     for c in df.columns:
         if c in cols:
             # A median of whole numbers can fall between them: keep it as double.
             target = types[c] if types[c] in ("double", "float") else "double"
-            out.append(F.coalesce(F.col(c).cast("double"), F.col(f"median_{c}")).cast(target).alias(c))
+            fill = F.lit(values[f"median_{c}"]).cast("double")
+            out.append(F.coalesce(F.col(c).cast("double"), fill).cast(target).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return df.select(*out)

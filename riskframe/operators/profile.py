@@ -358,38 +358,42 @@ def class_histogram(df: DataFrame, col: str, label: str = "TARGET") -> DataFrame
             "iqr"
         )
     )
-    stats = vals.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).crossJoin(q)
-    rng = F.col("hi") - F.col("lo")
-    sturges = rng / (F.log2(F.col("n")) + 1)
-    fd = 2 * F.col("iqr") * F.pow(F.col("n"), -1.0 / 3)
-    width = F.when((F.col("iqr") > 0) & (fd < sturges), fd).otherwise(sturges)
-    stats = stats.withColumn(
-        "bins", F.when(rng > 0, F.greatest(F.lit(1), F.ceil(rng / width).cast("int"))).otherwise(F.lit(1))
-    )
-    # Equal values: one bin of width 1 centred on them.
-    stats = stats.withColumn("edge0", F.when(rng > 0, F.col("lo")).otherwise(F.col("lo") - 0.5)).withColumn(
-        "step", F.when(rng > 0, rng / F.col("bins")).otherwise(F.lit(1.0))
-    )
-    one = F.broadcast(stats.select("bins", "edge0", "step"))  # a single row
-    idx0 = F.floor((F.col("v") - F.col("edge0")) / F.col("step")).cast("int")
-    binned = vals.crossJoin(one).withColumn("b", F.least(F.greatest(idx0, F.lit(0)), F.col("bins") - 1))
+    stats = vals.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    iqr = q.first()["iqr"]
+    schema = f"{label} {dict(df.dtypes)[label]}, bin int, lo double, hi double, n_rows bigint, density double"
+    if not stats["n"]:
+        return df.sparkSession.createDataFrame([], schema)
+    # Bin layout from four numbers of the whole column, read once.
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    rng = hi - lo
+    if rng > 0:
+        sturges = rng / (math.log2(n) + 1)
+        fd = 2 * iqr * n ** (-1.0 / 3) if iqr is not None else None
+        width = fd if (iqr is not None and iqr > 0 and fd < sturges) else sturges
+        bins, edge0, step = max(1, math.ceil(rng / width)), lo, rng / max(1, math.ceil(rng / width))
+    else:
+        # Equal values: one bin of width 1 centred on them.
+        bins, edge0, step = 1, lo - 0.5, 1.0
+    e0, st = F.lit(edge0), F.lit(step)
+    idx0 = F.floor((F.col("v") - e0) / st).cast("int")
+    binned = vals.withColumn("b", F.least(F.greatest(idx0, F.lit(0)), F.lit(bins - 1)))
     # Move values that rounding put on the wrong side of an edge.
-    lo_b = F.col("edge0") + F.col("b") * F.col("step")
-    hi_b = F.col("edge0") + (F.col("b") + 1) * F.col("step")
+    lo_b = e0 + F.col("b") * st
+    hi_b = e0 + (F.col("b") + 1) * st
     binned = binned.withColumn(
         "b",
         F.when((F.col("v") < lo_b) & (F.col("b") > 0), F.col("b") - 1)
-        .when((F.col("v") >= hi_b) & (F.col("b") < F.col("bins") - 1), F.col("b") + 1)
+        .when((F.col("v") >= hi_b) & (F.col("b") < bins - 1), F.col("b") + 1)
         .otherwise(F.col("b")),
     )
     counts = binned.groupBy(label, "b").agg(F.count(F.lit(1)).alias("n_rows"))
     class_n = vals.groupBy(label).agg(F.count(F.lit(1)).alias("class_n"))
-    grid = class_n.crossJoin(one).select(label, "class_n", "edge0", "step", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("b"))
+    grid = class_n.select(label, "class_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("b"))
     out = grid.join(counts, [label, "b"], "left").select(
         label,
         F.col("b").alias("bin"),
-        (F.col("edge0") + F.col("b") * F.col("step")).alias("lo"),
-        (F.col("edge0") + (F.col("b") + 1) * F.col("step")).alias("hi"),
+        (e0 + F.col("b") * st).alias("lo"),
+        (e0 + (F.col("b") + 1) * st).alias("hi"),
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         "class_n",
     )
@@ -477,8 +481,8 @@ def category_target_rate(df: DataFrame, cols: Sequence[str], label: str = "TARGE
 
 def category_separation(df: DataFrame, cols: Sequence[str], label: str = "TARGET") -> DataFrame:
     """Unweighted mean over levels of |level rate - overall rate| per text column."""
-    overall = df.agg(F.avg(F.col(label).cast("double")).alias("overall"))  # one row
-    rates = category_target_rate(df, cols, label).crossJoin(F.broadcast(overall))
+    overall = df.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    rates = category_target_rate(df, cols, label).withColumn("overall", F.lit(overall).cast("double"))
     scored = (
         rates.groupBy("column_name")
         .agg(
