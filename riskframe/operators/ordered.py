@@ -16,7 +16,7 @@ running counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,16 +158,21 @@ def medians_row(sources: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     )
 
 
-def fill_median(df: DataFrame, cols: Sequence[str], over: DataFrame | None = None, medians: DataFrame | None = None) -> DataFrame:
+def fill_median(
+    df: DataFrame, cols: Sequence[str], over: DataFrame | None = None, medians: DataFrame | Mapping | None = None
+) -> DataFrame:
     """Fill NULLs in ``cols`` with the interpolated median of their present values.
 
     The medians are taken over ``over`` (default ``df`` itself), or come
-    precomputed as a one-row ``medians`` table with ``median_<c>`` columns;
+    precomputed as a one-row ``medians`` table (or a mapping) with ``median_<c>`` entries;
     that row is read once and the fill is a map-side projection with constants.
     """
-    med = medians if medians is not None else exact_median_row(over if over is not None else df, cols)
-    # One row of len(cols) numbers: read once and applied as constants.
-    values = med.select(*[f"median_{c}" for c in cols]).first()
+    if isinstance(medians, Mapping):
+        values = medians
+    else:
+        med = medians if medians is not None else exact_median_row(over if over is not None else df, cols)
+        # One row of len(cols) numbers: read once and applied as constants.
+        values = med.select(*[f"median_{c}" for c in cols]).first().asDict()
     types = dict(df.dtypes)
     out = []
     for c in df.columns:

@@ -112,7 +112,7 @@ def _applicants_nulled(train: DataFrame, test: DataFrame) -> DataFrame:
     return null_sentinel(clean_nan(union_train_test(train, test)), "DAYS_EMPLOYED", DAYS_SENTINEL)
 
 
-def clean_applicants(train: DataFrame, test: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+def clean_applicants(train: DataFrame, test: DataFrame, medians: DataFrame | dict | None = None) -> DataFrame:
     """Union both tables, NaN to NULL, null the employment sentinel and fill
     ``FLOORSMAX_MEDI`` with its median over train and test together."""
     return fill_median(_applicants_nulled(train, test), ["FLOORSMAX_MEDI"], medians=medians)
@@ -153,7 +153,7 @@ def applicant_derived_columns(app: DataFrame, publish_log: str = "one_minus_abs"
     return [exprs[n].alias(n) for n in DERIVED_APPLICANT_COLUMNS]
 
 
-def applicant_base(train: DataFrame, test: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+def applicant_base(train: DataFrame, test: DataFrame, medians: DataFrame | dict | None = None) -> DataFrame:
     """Every applicant with its original (cleaned) columns, IS_TRAIN and the 18 derived columns."""
     app = clean_applicants(train, test, medians)
     return app.select(*app.columns, *applicant_derived_columns(app))
@@ -240,7 +240,7 @@ BUREAU_ZERO_FILL = [
 ]
 
 
-def bureau_features(bureau: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+def bureau_features(bureau: DataFrame, medians: DataFrame | dict | None = None) -> DataFrame:
     b = fill_constant(clean_nan(bureau), BUREAU_ZERO_FILL, 0.0)
     b = fill_median(b, ["DAYS_CREDIT_ENDDATE"], medians=medians)
     exprs = {
@@ -267,7 +267,7 @@ def bureau_features(bureau: DataFrame, medians: DataFrame | None = None) -> Data
 PREVIOUS_ZERO_FILL = ["AMT_ANNUITY", "AMT_CREDIT", "AMT_GOODS_PRICE"]
 
 
-def previous_application_features(prev: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+def previous_application_features(prev: DataFrame, medians: DataFrame | dict | None = None) -> DataFrame:
     p = fill_constant(clean_nan(prev), PREVIOUS_ZERO_FILL, 0.0)
     p = fill_median(p, ["DAYS_TERMINATION"], medians=medians)
     approved = flag(F.col("NAME_CONTRACT_STATUS") == "Approved")
@@ -414,7 +414,7 @@ def fill_medians(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def history_blocks(tables: dict[str, DataFrame], medians: DataFrame | None = None) -> list[DataFrame]:
+def history_blocks(tables: dict[str, DataFrame], medians: DataFrame | dict | None = None) -> list[DataFrame]:
     return [
         installment_features(tables["installments_payments"]),
         bureau_features(tables["bureau"], medians),
@@ -428,6 +428,6 @@ def history_blocks(tables: dict[str, DataFrame], medians: DataFrame | None = Non
 def feature_matrix(tables: dict[str, DataFrame]) -> DataFrame:
     """Every applicant of train and test: original columns, IS_TRAIN, 18
     applicant features and 58 history features, one row per applicant."""
-    medians = fill_medians(tables)
+    medians = fill_medians(tables).first().asDict()
     base = applicant_base(tables["application_train"], tables["application_test"], medians)
     return attach_features(base, history_blocks(tables, medians))
