@@ -74,12 +74,15 @@ class Frames:
 
 
 def matrix_features(matrix: DataFrame) -> list[str]:
+    """Every feature column of the matrix (numeric and text): all but key, label and split flag."""
     return [c for c in matrix.columns if c not in (KEY, LABEL, "IS_TRAIN")]
 
 
 def build_frames(
     spark: SparkSession, folder: str, features: list[str] | None = None, numeric_only: bool = False
 ) -> Frames:
+    """Materialise the matrix, attach the stratified folds to its training rows and
+    prepare training and test rows for the learners (text coded, gaps filled)."""
     matrix = materialize(feat.feature_matrix(read_tables(spark, folder)))
     train = matrix.where(F.col("IS_TRAIN") == 1)
     folds = split.stratified_folds(train.select(KEY, LABEL), KEY, LABEL, FOLDS, SEED).select(KEY, "fold")
@@ -312,6 +315,7 @@ def _holdout_model(fr: Frames, trees: int = SELECTION_TREES):
 
 
 def shap_table(fr: Frames, trees: int = SELECTION_TREES) -> DataFrame:
+    """TreeSHAP contributions on the 20% holdout of a model fitted on the other 80%."""
     spark = fr.train.sparkSession
     model, holdout = _holdout_model(fr, trees)
     ens = tr.model_ensemble(model, spark)
@@ -326,6 +330,7 @@ def shap_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_abs_attribution(contrib: DataFrame) -> DataFrame:
+    """Mean absolute contribution per feature, ranked (ties by name)."""
     imp = contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs"))
     order = Window.orderBy(F.col("mean_abs").desc(), F.col("feature"))
     return imp.withColumn("rank", F.row_number().over(order).cast("int"))
