@@ -202,14 +202,15 @@ def check_columns(name: str, df: DataFrame, schema: list[tuple[str, str]] | None
             raise ValueError(f"table {name}: declared column {col} is missing")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``(FileSystem, Path)`` of the cluster's file system for ``path`` (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -244,8 +245,8 @@ def load_tables(
             target = table_path(copy_folder, name)
             staging = f"{target}.staging-{uuid.uuid4().hex}"
             df.write.parquet(staging)
-            fs, src = _fs(spark, staging)
-            _, dst = _fs(spark, target)
+            fs, src = hadoop_path(spark, staging)
+            _, dst = hadoop_path(spark, target)
             if not fs.exists(dst):
                 fs.rename(src, dst)
             existing = target

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions.expressions import clean_nan, clip0, flag, map_levels, ratio
 from riskframe.plans.features import STATUS_SEVERITY, bureau_bridge, finish_bureau_balance
-from riskframe.sources.tables import _fs
+from riskframe.sources.tables import hadoop_path
 from riskframe.streaming import snapshots
 
 KEY = "SK_ID_CURR"
@@ -136,7 +136,7 @@ def read_bureau_balance_features(spark: SparkSession, output: str) -> DataFrame:
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of a table: a folder of files, or one file."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", "true")
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)

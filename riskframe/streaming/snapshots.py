@@ -18,14 +18,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.sources.tables import _fs, path_exists
+from riskframe.sources.tables import hadoop_path, path_exists
 
 
 def _committed(spark: SparkSession, folder: str) -> list[int]:
     commits = f"{folder}/_commits"
     if not path_exists(spark, commits):
         return []
-    fs, root = _fs(spark, commits)
+    fs, root = hadoop_path(spark, commits)
     return sorted(int(s.getPath().getName()) for s in fs.listStatus(root) if s.getPath().getName().isdigit())
 
 
@@ -54,5 +54,5 @@ def upsert(batch: DataFrame, batch_id: int, folder: str, keys: Sequence[str]) ->
         old = spark.read.schema(batch.schema).parquet(f"{folder}/v={prev}")
         table = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
     table.write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
-    fs, marker = _fs(spark, f"{folder}/_commits/{batch_id}")
+    fs, marker = hadoop_path(spark, f"{folder}/_commits/{batch_id}")
     fs.create(marker, True).close()
