@@ -1,452 +1,46 @@
 -- Shape, type families and the five columns with most gaps and most zeros of every credit table.
-SELECT table_name, section, item, CAST(rank AS INTEGER) AS rank, value FROM (
-SELECT 'application_train' AS table_name, 'shape' AS section, 'application_train' AS item, 0 AS rank, CAST(count(*) AS DOUBLE) AS value FROM application_train
-UNION ALL
-SELECT 'application_train', 'shape', 'integer', 0, 26.0
-UNION ALL
-SELECT 'application_train', 'shape', 'floating', 0, 14.0
-UNION ALL
-SELECT 'application_train', 'shape', 'string', 0, 12.0
-UNION ALL
-SELECT 'application_train', 'missing', column_name, rk, missing FROM (SELECT column_name, missing, row_number() OVER (ORDER BY missing DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'TARGET' AS column_name, count(*) FILTER (WHERE NOT (TARGET IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE TARGET = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'NAME_CONTRACT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'CODE_GENDER' AS column_name, count(*) FILTER (WHERE NOT (CODE_GENDER IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_OWN_CAR' AS column_name, count(*) FILTER (WHERE NOT (FLAG_OWN_CAR IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_OWN_REALTY' AS column_name, count(*) FILTER (WHERE NOT (FLAG_OWN_REALTY IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'CNT_CHILDREN' AS column_name, count(*) FILTER (WHERE NOT (CNT_CHILDREN IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CNT_CHILDREN = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_INCOME_TOTAL' AS column_name, count(*) FILTER (WHERE NOT (AMT_INCOME_TOTAL IS NOT NULL AND NOT isnan(AMT_INCOME_TOTAL))) / count(*) AS missing, count(*) FILTER (WHERE AMT_INCOME_TOTAL = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_CREDIT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT IS NOT NULL AND NOT isnan(AMT_CREDIT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_ANNUITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_ANNUITY = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_GOODS_PRICE' AS column_name, count(*) FILTER (WHERE NOT (AMT_GOODS_PRICE IS NOT NULL AND NOT isnan(AMT_GOODS_PRICE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_GOODS_PRICE = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'NAME_TYPE_SUITE' AS column_name, count(*) FILTER (WHERE NOT (NAME_TYPE_SUITE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'NAME_INCOME_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_INCOME_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'NAME_EDUCATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_EDUCATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'NAME_FAMILY_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_FAMILY_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'NAME_HOUSING_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_HOUSING_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_BIRTH' AS column_name, count(*) FILTER (WHERE NOT (DAYS_BIRTH IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_BIRTH = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_EMPLOYED' AS column_name, count(*) FILTER (WHERE NOT (DAYS_EMPLOYED IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_EMPLOYED = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_REGISTRATION' AS column_name, count(*) FILTER (WHERE NOT (DAYS_REGISTRATION IS NOT NULL AND NOT isnan(DAYS_REGISTRATION))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_REGISTRATION = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_ID_PUBLISH' AS column_name, count(*) FILTER (WHERE NOT (DAYS_ID_PUBLISH IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_ID_PUBLISH = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'OCCUPATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (OCCUPATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'CNT_FAM_MEMBERS' AS column_name, count(*) FILTER (WHERE NOT (CNT_FAM_MEMBERS IS NOT NULL AND NOT isnan(CNT_FAM_MEMBERS))) / count(*) AS missing, count(*) FILTER (WHERE CNT_FAM_MEMBERS = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'WEEKDAY_APPR_PROCESS_START' AS column_name, count(*) FILTER (WHERE NOT (WEEKDAY_APPR_PROCESS_START IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'ORGANIZATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (ORGANIZATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'EXT_SOURCE_1' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_1 IS NOT NULL AND NOT isnan(EXT_SOURCE_1))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_1 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'EXT_SOURCE_2' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_2 IS NOT NULL AND NOT isnan(EXT_SOURCE_2))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_2 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'EXT_SOURCE_3' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_3 IS NOT NULL AND NOT isnan(EXT_SOURCE_3))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_3 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS column_name, count(*) FILTER (WHERE NOT (YEARS_BEGINEXPLUATATION_MEDI IS NOT NULL AND NOT isnan(YEARS_BEGINEXPLUATATION_MEDI))) / count(*) AS missing, count(*) FILTER (WHERE YEARS_BEGINEXPLUATATION_MEDI = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLOORSMAX_MEDI' AS column_name, count(*) FILTER (WHERE NOT (FLOORSMAX_MEDI IS NOT NULL AND NOT isnan(FLOORSMAX_MEDI))) / count(*) AS missing, count(*) FILTER (WHERE FLOORSMAX_MEDI = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_LAST_PHONE_CHANGE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_LAST_PHONE_CHANGE IS NOT NULL AND NOT isnan(DAYS_LAST_PHONE_CHANGE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_LAST_PHONE_CHANGE = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_2' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_2 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_2 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_3' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_3 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_3 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_4' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_4 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_4 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_5' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_5 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_5 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_6' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_6 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_6 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_7' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_7 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_7 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_8' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_8 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_8 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_9' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_9 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_9 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_10' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_10 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_10 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_11' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_11 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_11 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_12' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_12 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_12 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_13' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_13 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_13 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_14' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_14 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_14 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_15' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_15 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_15 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_16' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_16 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_16 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_17' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_17 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_17 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_18' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_18 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_18 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_19' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_19 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_19 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_20' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_20 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_20 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_21' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_21 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_21 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS column_name, count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_DAY IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_DAY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_REQ_CREDIT_BUREAU_DAY = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS column_name, count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_YEAR IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_YEAR))) / count(*) AS missing, count(*) FILTER (WHERE AMT_REQ_CREDIT_BUREAU_YEAR = 0) / count(*) AS zero FROM application_train) s WHERE missing > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'application_train', 'zero', column_name, rk, zero FROM (SELECT column_name, zero, row_number() OVER (ORDER BY zero DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'TARGET' AS column_name, count(*) FILTER (WHERE NOT (TARGET IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE TARGET = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'NAME_CONTRACT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'CODE_GENDER' AS column_name, count(*) FILTER (WHERE NOT (CODE_GENDER IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_OWN_CAR' AS column_name, count(*) FILTER (WHERE NOT (FLAG_OWN_CAR IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_OWN_REALTY' AS column_name, count(*) FILTER (WHERE NOT (FLAG_OWN_REALTY IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'CNT_CHILDREN' AS column_name, count(*) FILTER (WHERE NOT (CNT_CHILDREN IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CNT_CHILDREN = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_INCOME_TOTAL' AS column_name, count(*) FILTER (WHERE NOT (AMT_INCOME_TOTAL IS NOT NULL AND NOT isnan(AMT_INCOME_TOTAL))) / count(*) AS missing, count(*) FILTER (WHERE AMT_INCOME_TOTAL = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_CREDIT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT IS NOT NULL AND NOT isnan(AMT_CREDIT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_ANNUITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_ANNUITY = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_GOODS_PRICE' AS column_name, count(*) FILTER (WHERE NOT (AMT_GOODS_PRICE IS NOT NULL AND NOT isnan(AMT_GOODS_PRICE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_GOODS_PRICE = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'NAME_TYPE_SUITE' AS column_name, count(*) FILTER (WHERE NOT (NAME_TYPE_SUITE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'NAME_INCOME_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_INCOME_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'NAME_EDUCATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_EDUCATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'NAME_FAMILY_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_FAMILY_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'NAME_HOUSING_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_HOUSING_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_BIRTH' AS column_name, count(*) FILTER (WHERE NOT (DAYS_BIRTH IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_BIRTH = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_EMPLOYED' AS column_name, count(*) FILTER (WHERE NOT (DAYS_EMPLOYED IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_EMPLOYED = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_REGISTRATION' AS column_name, count(*) FILTER (WHERE NOT (DAYS_REGISTRATION IS NOT NULL AND NOT isnan(DAYS_REGISTRATION))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_REGISTRATION = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_ID_PUBLISH' AS column_name, count(*) FILTER (WHERE NOT (DAYS_ID_PUBLISH IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_ID_PUBLISH = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'OCCUPATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (OCCUPATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'CNT_FAM_MEMBERS' AS column_name, count(*) FILTER (WHERE NOT (CNT_FAM_MEMBERS IS NOT NULL AND NOT isnan(CNT_FAM_MEMBERS))) / count(*) AS missing, count(*) FILTER (WHERE CNT_FAM_MEMBERS = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'WEEKDAY_APPR_PROCESS_START' AS column_name, count(*) FILTER (WHERE NOT (WEEKDAY_APPR_PROCESS_START IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'ORGANIZATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (ORGANIZATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_train
-    UNION ALL SELECT 'EXT_SOURCE_1' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_1 IS NOT NULL AND NOT isnan(EXT_SOURCE_1))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_1 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'EXT_SOURCE_2' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_2 IS NOT NULL AND NOT isnan(EXT_SOURCE_2))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_2 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'EXT_SOURCE_3' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_3 IS NOT NULL AND NOT isnan(EXT_SOURCE_3))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_3 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS column_name, count(*) FILTER (WHERE NOT (YEARS_BEGINEXPLUATATION_MEDI IS NOT NULL AND NOT isnan(YEARS_BEGINEXPLUATATION_MEDI))) / count(*) AS missing, count(*) FILTER (WHERE YEARS_BEGINEXPLUATATION_MEDI = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLOORSMAX_MEDI' AS column_name, count(*) FILTER (WHERE NOT (FLOORSMAX_MEDI IS NOT NULL AND NOT isnan(FLOORSMAX_MEDI))) / count(*) AS missing, count(*) FILTER (WHERE FLOORSMAX_MEDI = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'DAYS_LAST_PHONE_CHANGE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_LAST_PHONE_CHANGE IS NOT NULL AND NOT isnan(DAYS_LAST_PHONE_CHANGE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_LAST_PHONE_CHANGE = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_2' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_2 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_2 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_3' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_3 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_3 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_4' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_4 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_4 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_5' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_5 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_5 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_6' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_6 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_6 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_7' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_7 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_7 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_8' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_8 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_8 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_9' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_9 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_9 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_10' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_10 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_10 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_11' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_11 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_11 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_12' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_12 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_12 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_13' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_13 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_13 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_14' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_14 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_14 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_15' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_15 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_15 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_16' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_16 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_16 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_17' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_17 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_17 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_18' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_18 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_18 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_19' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_19 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_19 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_20' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_20 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_20 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'FLAG_DOCUMENT_21' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_21 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_21 = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS column_name, count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_DAY IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_DAY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_REQ_CREDIT_BUREAU_DAY = 0) / count(*) AS zero FROM application_train
-    UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS column_name, count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_YEAR IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_YEAR))) / count(*) AS missing, count(*) FILTER (WHERE AMT_REQ_CREDIT_BUREAU_YEAR = 0) / count(*) AS zero FROM application_train) s WHERE zero > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'application_test' AS table_name, 'shape' AS section, 'application_test' AS item, 0 AS rank, CAST(count(*) AS DOUBLE) AS value FROM application_test
-UNION ALL
-SELECT 'application_test', 'shape', 'integer', 0, 25.0
-UNION ALL
-SELECT 'application_test', 'shape', 'floating', 0, 14.0
-UNION ALL
-SELECT 'application_test', 'shape', 'string', 0, 12.0
-UNION ALL
-SELECT 'application_test', 'missing', column_name, rk, missing FROM (SELECT column_name, missing, row_number() OVER (ORDER BY missing DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'NAME_CONTRACT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'CODE_GENDER' AS column_name, count(*) FILTER (WHERE NOT (CODE_GENDER IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_OWN_CAR' AS column_name, count(*) FILTER (WHERE NOT (FLAG_OWN_CAR IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_OWN_REALTY' AS column_name, count(*) FILTER (WHERE NOT (FLAG_OWN_REALTY IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'CNT_CHILDREN' AS column_name, count(*) FILTER (WHERE NOT (CNT_CHILDREN IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CNT_CHILDREN = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_INCOME_TOTAL' AS column_name, count(*) FILTER (WHERE NOT (AMT_INCOME_TOTAL IS NOT NULL AND NOT isnan(AMT_INCOME_TOTAL))) / count(*) AS missing, count(*) FILTER (WHERE AMT_INCOME_TOTAL = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_CREDIT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT IS NOT NULL AND NOT isnan(AMT_CREDIT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_ANNUITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_ANNUITY = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_GOODS_PRICE' AS column_name, count(*) FILTER (WHERE NOT (AMT_GOODS_PRICE IS NOT NULL AND NOT isnan(AMT_GOODS_PRICE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_GOODS_PRICE = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'NAME_TYPE_SUITE' AS column_name, count(*) FILTER (WHERE NOT (NAME_TYPE_SUITE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'NAME_INCOME_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_INCOME_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'NAME_EDUCATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_EDUCATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'NAME_FAMILY_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_FAMILY_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'NAME_HOUSING_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_HOUSING_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_BIRTH' AS column_name, count(*) FILTER (WHERE NOT (DAYS_BIRTH IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_BIRTH = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_EMPLOYED' AS column_name, count(*) FILTER (WHERE NOT (DAYS_EMPLOYED IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_EMPLOYED = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_REGISTRATION' AS column_name, count(*) FILTER (WHERE NOT (DAYS_REGISTRATION IS NOT NULL AND NOT isnan(DAYS_REGISTRATION))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_REGISTRATION = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_ID_PUBLISH' AS column_name, count(*) FILTER (WHERE NOT (DAYS_ID_PUBLISH IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_ID_PUBLISH = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'OCCUPATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (OCCUPATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'CNT_FAM_MEMBERS' AS column_name, count(*) FILTER (WHERE NOT (CNT_FAM_MEMBERS IS NOT NULL AND NOT isnan(CNT_FAM_MEMBERS))) / count(*) AS missing, count(*) FILTER (WHERE CNT_FAM_MEMBERS = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'WEEKDAY_APPR_PROCESS_START' AS column_name, count(*) FILTER (WHERE NOT (WEEKDAY_APPR_PROCESS_START IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'ORGANIZATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (ORGANIZATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'EXT_SOURCE_1' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_1 IS NOT NULL AND NOT isnan(EXT_SOURCE_1))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_1 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'EXT_SOURCE_2' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_2 IS NOT NULL AND NOT isnan(EXT_SOURCE_2))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_2 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'EXT_SOURCE_3' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_3 IS NOT NULL AND NOT isnan(EXT_SOURCE_3))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_3 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS column_name, count(*) FILTER (WHERE NOT (YEARS_BEGINEXPLUATATION_MEDI IS NOT NULL AND NOT isnan(YEARS_BEGINEXPLUATATION_MEDI))) / count(*) AS missing, count(*) FILTER (WHERE YEARS_BEGINEXPLUATATION_MEDI = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLOORSMAX_MEDI' AS column_name, count(*) FILTER (WHERE NOT (FLOORSMAX_MEDI IS NOT NULL AND NOT isnan(FLOORSMAX_MEDI))) / count(*) AS missing, count(*) FILTER (WHERE FLOORSMAX_MEDI = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_LAST_PHONE_CHANGE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_LAST_PHONE_CHANGE IS NOT NULL AND NOT isnan(DAYS_LAST_PHONE_CHANGE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_LAST_PHONE_CHANGE = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_2' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_2 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_2 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_3' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_3 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_3 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_4' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_4 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_4 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_5' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_5 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_5 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_6' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_6 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_6 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_7' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_7 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_7 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_8' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_8 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_8 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_9' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_9 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_9 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_10' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_10 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_10 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_11' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_11 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_11 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_12' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_12 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_12 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_13' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_13 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_13 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_14' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_14 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_14 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_15' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_15 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_15 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_16' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_16 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_16 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_17' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_17 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_17 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_18' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_18 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_18 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_19' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_19 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_19 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_20' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_20 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_20 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_21' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_21 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_21 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS column_name, count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_DAY IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_DAY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_REQ_CREDIT_BUREAU_DAY = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS column_name, count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_YEAR IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_YEAR))) / count(*) AS missing, count(*) FILTER (WHERE AMT_REQ_CREDIT_BUREAU_YEAR = 0) / count(*) AS zero FROM application_test) s WHERE missing > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'application_test', 'zero', column_name, rk, zero FROM (SELECT column_name, zero, row_number() OVER (ORDER BY zero DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'NAME_CONTRACT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'CODE_GENDER' AS column_name, count(*) FILTER (WHERE NOT (CODE_GENDER IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_OWN_CAR' AS column_name, count(*) FILTER (WHERE NOT (FLAG_OWN_CAR IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_OWN_REALTY' AS column_name, count(*) FILTER (WHERE NOT (FLAG_OWN_REALTY IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'CNT_CHILDREN' AS column_name, count(*) FILTER (WHERE NOT (CNT_CHILDREN IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CNT_CHILDREN = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_INCOME_TOTAL' AS column_name, count(*) FILTER (WHERE NOT (AMT_INCOME_TOTAL IS NOT NULL AND NOT isnan(AMT_INCOME_TOTAL))) / count(*) AS missing, count(*) FILTER (WHERE AMT_INCOME_TOTAL = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_CREDIT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT IS NOT NULL AND NOT isnan(AMT_CREDIT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_ANNUITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_ANNUITY = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_GOODS_PRICE' AS column_name, count(*) FILTER (WHERE NOT (AMT_GOODS_PRICE IS NOT NULL AND NOT isnan(AMT_GOODS_PRICE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_GOODS_PRICE = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'NAME_TYPE_SUITE' AS column_name, count(*) FILTER (WHERE NOT (NAME_TYPE_SUITE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'NAME_INCOME_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_INCOME_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'NAME_EDUCATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_EDUCATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'NAME_FAMILY_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_FAMILY_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'NAME_HOUSING_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_HOUSING_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_BIRTH' AS column_name, count(*) FILTER (WHERE NOT (DAYS_BIRTH IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_BIRTH = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_EMPLOYED' AS column_name, count(*) FILTER (WHERE NOT (DAYS_EMPLOYED IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_EMPLOYED = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_REGISTRATION' AS column_name, count(*) FILTER (WHERE NOT (DAYS_REGISTRATION IS NOT NULL AND NOT isnan(DAYS_REGISTRATION))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_REGISTRATION = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_ID_PUBLISH' AS column_name, count(*) FILTER (WHERE NOT (DAYS_ID_PUBLISH IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_ID_PUBLISH = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'OCCUPATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (OCCUPATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'CNT_FAM_MEMBERS' AS column_name, count(*) FILTER (WHERE NOT (CNT_FAM_MEMBERS IS NOT NULL AND NOT isnan(CNT_FAM_MEMBERS))) / count(*) AS missing, count(*) FILTER (WHERE CNT_FAM_MEMBERS = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'WEEKDAY_APPR_PROCESS_START' AS column_name, count(*) FILTER (WHERE NOT (WEEKDAY_APPR_PROCESS_START IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'ORGANIZATION_TYPE' AS column_name, count(*) FILTER (WHERE NOT (ORGANIZATION_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM application_test
-    UNION ALL SELECT 'EXT_SOURCE_1' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_1 IS NOT NULL AND NOT isnan(EXT_SOURCE_1))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_1 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'EXT_SOURCE_2' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_2 IS NOT NULL AND NOT isnan(EXT_SOURCE_2))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_2 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'EXT_SOURCE_3' AS column_name, count(*) FILTER (WHERE NOT (EXT_SOURCE_3 IS NOT NULL AND NOT isnan(EXT_SOURCE_3))) / count(*) AS missing, count(*) FILTER (WHERE EXT_SOURCE_3 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS column_name, count(*) FILTER (WHERE NOT (YEARS_BEGINEXPLUATATION_MEDI IS NOT NULL AND NOT isnan(YEARS_BEGINEXPLUATATION_MEDI))) / count(*) AS missing, count(*) FILTER (WHERE YEARS_BEGINEXPLUATATION_MEDI = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLOORSMAX_MEDI' AS column_name, count(*) FILTER (WHERE NOT (FLOORSMAX_MEDI IS NOT NULL AND NOT isnan(FLOORSMAX_MEDI))) / count(*) AS missing, count(*) FILTER (WHERE FLOORSMAX_MEDI = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'DAYS_LAST_PHONE_CHANGE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_LAST_PHONE_CHANGE IS NOT NULL AND NOT isnan(DAYS_LAST_PHONE_CHANGE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_LAST_PHONE_CHANGE = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_2' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_2 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_2 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_3' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_3 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_3 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_4' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_4 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_4 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_5' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_5 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_5 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_6' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_6 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_6 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_7' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_7 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_7 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_8' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_8 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_8 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_9' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_9 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_9 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_10' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_10 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_10 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_11' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_11 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_11 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_12' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_12 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_12 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_13' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_13 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_13 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_14' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_14 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_14 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_15' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_15 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_15 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_16' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_16 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_16 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_17' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_17 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_17 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_18' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_18 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_18 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_19' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_19 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_19 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_20' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_20 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_20 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'FLAG_DOCUMENT_21' AS column_name, count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_21 IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE FLAG_DOCUMENT_21 = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS column_name, count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_DAY IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_DAY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_REQ_CREDIT_BUREAU_DAY = 0) / count(*) AS zero FROM application_test
-    UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS column_name, count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_YEAR IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_YEAR))) / count(*) AS missing, count(*) FILTER (WHERE AMT_REQ_CREDIT_BUREAU_YEAR = 0) / count(*) AS zero FROM application_test) s WHERE zero > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'bureau' AS table_name, 'shape' AS section, 'bureau' AS item, 0 AS rank, CAST(count(*) AS DOUBLE) AS value FROM bureau
-UNION ALL
-SELECT 'bureau', 'shape', 'integer', 0, 6.0
-UNION ALL
-SELECT 'bureau', 'shape', 'floating', 0, 8.0
-UNION ALL
-SELECT 'bureau', 'shape', 'string', 0, 3.0
-UNION ALL
-SELECT 'bureau', 'missing', column_name, rk, missing FROM (SELECT column_name, missing, row_number() OVER (ORDER BY missing DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'SK_ID_BUREAU' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_BUREAU IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_BUREAU = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'CREDIT_ACTIVE' AS column_name, count(*) FILTER (WHERE NOT (CREDIT_ACTIVE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM bureau
-    UNION ALL SELECT 'CREDIT_CURRENCY' AS column_name, count(*) FILTER (WHERE NOT (CREDIT_CURRENCY IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM bureau
-    UNION ALL SELECT 'DAYS_CREDIT' AS column_name, count(*) FILTER (WHERE NOT (DAYS_CREDIT IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_CREDIT = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'CREDIT_DAY_OVERDUE' AS column_name, count(*) FILTER (WHERE NOT (CREDIT_DAY_OVERDUE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CREDIT_DAY_OVERDUE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'DAYS_CREDIT_ENDDATE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_CREDIT_ENDDATE IS NOT NULL AND NOT isnan(DAYS_CREDIT_ENDDATE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_CREDIT_ENDDATE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'DAYS_ENDDATE_FACT' AS column_name, count(*) FILTER (WHERE NOT (DAYS_ENDDATE_FACT IS NOT NULL AND NOT isnan(DAYS_ENDDATE_FACT))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_ENDDATE_FACT = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_MAX_OVERDUE' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_MAX_OVERDUE IS NOT NULL AND NOT isnan(AMT_CREDIT_MAX_OVERDUE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_MAX_OVERDUE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'CNT_CREDIT_PROLONG' AS column_name, count(*) FILTER (WHERE NOT (CNT_CREDIT_PROLONG IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CNT_CREDIT_PROLONG = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_SUM' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_SUM IS NOT NULL AND NOT isnan(AMT_CREDIT_SUM))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_SUM = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_SUM_DEBT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_SUM_DEBT IS NOT NULL AND NOT isnan(AMT_CREDIT_SUM_DEBT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_SUM_DEBT = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_SUM_LIMIT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_SUM_LIMIT IS NOT NULL AND NOT isnan(AMT_CREDIT_SUM_LIMIT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_SUM_LIMIT = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_SUM_OVERDUE' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_SUM_OVERDUE IS NOT NULL AND NOT isnan(AMT_CREDIT_SUM_OVERDUE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_SUM_OVERDUE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'CREDIT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (CREDIT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM bureau
-    UNION ALL SELECT 'DAYS_CREDIT_UPDATE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_CREDIT_UPDATE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_CREDIT_UPDATE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_ANNUITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_ANNUITY = 0) / count(*) AS zero FROM bureau) s WHERE missing > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'bureau', 'zero', column_name, rk, zero FROM (SELECT column_name, zero, row_number() OVER (ORDER BY zero DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'SK_ID_BUREAU' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_BUREAU IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_BUREAU = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'CREDIT_ACTIVE' AS column_name, count(*) FILTER (WHERE NOT (CREDIT_ACTIVE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM bureau
-    UNION ALL SELECT 'CREDIT_CURRENCY' AS column_name, count(*) FILTER (WHERE NOT (CREDIT_CURRENCY IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM bureau
-    UNION ALL SELECT 'DAYS_CREDIT' AS column_name, count(*) FILTER (WHERE NOT (DAYS_CREDIT IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_CREDIT = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'CREDIT_DAY_OVERDUE' AS column_name, count(*) FILTER (WHERE NOT (CREDIT_DAY_OVERDUE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CREDIT_DAY_OVERDUE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'DAYS_CREDIT_ENDDATE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_CREDIT_ENDDATE IS NOT NULL AND NOT isnan(DAYS_CREDIT_ENDDATE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_CREDIT_ENDDATE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'DAYS_ENDDATE_FACT' AS column_name, count(*) FILTER (WHERE NOT (DAYS_ENDDATE_FACT IS NOT NULL AND NOT isnan(DAYS_ENDDATE_FACT))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_ENDDATE_FACT = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_MAX_OVERDUE' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_MAX_OVERDUE IS NOT NULL AND NOT isnan(AMT_CREDIT_MAX_OVERDUE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_MAX_OVERDUE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'CNT_CREDIT_PROLONG' AS column_name, count(*) FILTER (WHERE NOT (CNT_CREDIT_PROLONG IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CNT_CREDIT_PROLONG = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_SUM' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_SUM IS NOT NULL AND NOT isnan(AMT_CREDIT_SUM))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_SUM = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_SUM_DEBT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_SUM_DEBT IS NOT NULL AND NOT isnan(AMT_CREDIT_SUM_DEBT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_SUM_DEBT = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_SUM_LIMIT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_SUM_LIMIT IS NOT NULL AND NOT isnan(AMT_CREDIT_SUM_LIMIT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_SUM_LIMIT = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_CREDIT_SUM_OVERDUE' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_SUM_OVERDUE IS NOT NULL AND NOT isnan(AMT_CREDIT_SUM_OVERDUE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_SUM_OVERDUE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'CREDIT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (CREDIT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM bureau
-    UNION ALL SELECT 'DAYS_CREDIT_UPDATE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_CREDIT_UPDATE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_CREDIT_UPDATE = 0) / count(*) AS zero FROM bureau
-    UNION ALL SELECT 'AMT_ANNUITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_ANNUITY = 0) / count(*) AS zero FROM bureau) s WHERE zero > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'bureau_balance' AS table_name, 'shape' AS section, 'bureau_balance' AS item, 0 AS rank, CAST(count(*) AS DOUBLE) AS value FROM bureau_balance
-UNION ALL
-SELECT 'bureau_balance', 'shape', 'integer', 0, 2.0
-UNION ALL
-SELECT 'bureau_balance', 'shape', 'floating', 0, 0.0
-UNION ALL
-SELECT 'bureau_balance', 'shape', 'string', 0, 1.0
-UNION ALL
-SELECT 'bureau_balance', 'missing', column_name, rk, missing FROM (SELECT column_name, missing, row_number() OVER (ORDER BY missing DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_BUREAU' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_BUREAU IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_BUREAU = 0) / count(*) AS zero FROM bureau_balance
-    UNION ALL SELECT 'MONTHS_BALANCE' AS column_name, count(*) FILTER (WHERE NOT (MONTHS_BALANCE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE MONTHS_BALANCE = 0) / count(*) AS zero FROM bureau_balance
-    UNION ALL SELECT 'STATUS' AS column_name, count(*) FILTER (WHERE NOT (STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM bureau_balance) s WHERE missing > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'bureau_balance', 'zero', column_name, rk, zero FROM (SELECT column_name, zero, row_number() OVER (ORDER BY zero DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_BUREAU' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_BUREAU IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_BUREAU = 0) / count(*) AS zero FROM bureau_balance
-    UNION ALL SELECT 'MONTHS_BALANCE' AS column_name, count(*) FILTER (WHERE NOT (MONTHS_BALANCE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE MONTHS_BALANCE = 0) / count(*) AS zero FROM bureau_balance
-    UNION ALL SELECT 'STATUS' AS column_name, count(*) FILTER (WHERE NOT (STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM bureau_balance) s WHERE zero > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'previous_application' AS table_name, 'shape' AS section, 'previous_application' AS item, 0 AS rank, CAST(count(*) AS DOUBLE) AS value FROM previous_application
-UNION ALL
-SELECT 'previous_application', 'shape', 'integer', 0, 3.0
-UNION ALL
-SELECT 'previous_application', 'shape', 'floating', 0, 11.0
-UNION ALL
-SELECT 'previous_application', 'shape', 'string', 0, 8.0
-UNION ALL
-SELECT 'previous_application', 'missing', column_name, rk, missing FROM (SELECT column_name, missing, row_number() OVER (ORDER BY missing DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_PREV' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_PREV IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_PREV = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_CONTRACT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_ANNUITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_ANNUITY = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_APPLICATION' AS column_name, count(*) FILTER (WHERE NOT (AMT_APPLICATION IS NOT NULL AND NOT isnan(AMT_APPLICATION))) / count(*) AS missing, count(*) FILTER (WHERE AMT_APPLICATION = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_CREDIT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT IS NOT NULL AND NOT isnan(AMT_CREDIT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_DOWN_PAYMENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_DOWN_PAYMENT IS NOT NULL AND NOT isnan(AMT_DOWN_PAYMENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_DOWN_PAYMENT = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_GOODS_PRICE' AS column_name, count(*) FILTER (WHERE NOT (AMT_GOODS_PRICE IS NOT NULL AND NOT isnan(AMT_GOODS_PRICE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_GOODS_PRICE = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_CASH_LOAN_PURPOSE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CASH_LOAN_PURPOSE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_CONTRACT_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_DECISION' AS column_name, count(*) FILTER (WHERE NOT (DAYS_DECISION IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_DECISION = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_PAYMENT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_PAYMENT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'CODE_REJECT_REASON' AS column_name, count(*) FILTER (WHERE NOT (CODE_REJECT_REASON IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_CLIENT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CLIENT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'CHANNEL_TYPE' AS column_name, count(*) FILTER (WHERE NOT (CHANNEL_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'CNT_PAYMENT' AS column_name, count(*) FILTER (WHERE NOT (CNT_PAYMENT IS NOT NULL AND NOT isnan(CNT_PAYMENT))) / count(*) AS missing, count(*) FILTER (WHERE CNT_PAYMENT = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_YIELD_GROUP' AS column_name, count(*) FILTER (WHERE NOT (NAME_YIELD_GROUP IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_FIRST_DRAWING' AS column_name, count(*) FILTER (WHERE NOT (DAYS_FIRST_DRAWING IS NOT NULL AND NOT isnan(DAYS_FIRST_DRAWING))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_FIRST_DRAWING = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_FIRST_DUE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_FIRST_DUE IS NOT NULL AND NOT isnan(DAYS_FIRST_DUE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_FIRST_DUE = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_LAST_DUE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_LAST_DUE IS NOT NULL AND NOT isnan(DAYS_LAST_DUE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_LAST_DUE = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_TERMINATION' AS column_name, count(*) FILTER (WHERE NOT (DAYS_TERMINATION IS NOT NULL AND NOT isnan(DAYS_TERMINATION))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_TERMINATION = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NFLAG_INSURED_ON_APPROVAL' AS column_name, count(*) FILTER (WHERE NOT (NFLAG_INSURED_ON_APPROVAL IS NOT NULL AND NOT isnan(NFLAG_INSURED_ON_APPROVAL))) / count(*) AS missing, count(*) FILTER (WHERE NFLAG_INSURED_ON_APPROVAL = 0) / count(*) AS zero FROM previous_application) s WHERE missing > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'previous_application', 'zero', column_name, rk, zero FROM (SELECT column_name, zero, row_number() OVER (ORDER BY zero DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_PREV' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_PREV IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_PREV = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_CONTRACT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_ANNUITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_ANNUITY = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_APPLICATION' AS column_name, count(*) FILTER (WHERE NOT (AMT_APPLICATION IS NOT NULL AND NOT isnan(AMT_APPLICATION))) / count(*) AS missing, count(*) FILTER (WHERE AMT_APPLICATION = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_CREDIT' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT IS NOT NULL AND NOT isnan(AMT_CREDIT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_DOWN_PAYMENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_DOWN_PAYMENT IS NOT NULL AND NOT isnan(AMT_DOWN_PAYMENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_DOWN_PAYMENT = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'AMT_GOODS_PRICE' AS column_name, count(*) FILTER (WHERE NOT (AMT_GOODS_PRICE IS NOT NULL AND NOT isnan(AMT_GOODS_PRICE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_GOODS_PRICE = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_CASH_LOAN_PURPOSE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CASH_LOAN_PURPOSE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_CONTRACT_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_DECISION' AS column_name, count(*) FILTER (WHERE NOT (DAYS_DECISION IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE DAYS_DECISION = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_PAYMENT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_PAYMENT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'CODE_REJECT_REASON' AS column_name, count(*) FILTER (WHERE NOT (CODE_REJECT_REASON IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_CLIENT_TYPE' AS column_name, count(*) FILTER (WHERE NOT (NAME_CLIENT_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'CHANNEL_TYPE' AS column_name, count(*) FILTER (WHERE NOT (CHANNEL_TYPE IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'CNT_PAYMENT' AS column_name, count(*) FILTER (WHERE NOT (CNT_PAYMENT IS NOT NULL AND NOT isnan(CNT_PAYMENT))) / count(*) AS missing, count(*) FILTER (WHERE CNT_PAYMENT = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NAME_YIELD_GROUP' AS column_name, count(*) FILTER (WHERE NOT (NAME_YIELD_GROUP IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_FIRST_DRAWING' AS column_name, count(*) FILTER (WHERE NOT (DAYS_FIRST_DRAWING IS NOT NULL AND NOT isnan(DAYS_FIRST_DRAWING))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_FIRST_DRAWING = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_FIRST_DUE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_FIRST_DUE IS NOT NULL AND NOT isnan(DAYS_FIRST_DUE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_FIRST_DUE = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_LAST_DUE' AS column_name, count(*) FILTER (WHERE NOT (DAYS_LAST_DUE IS NOT NULL AND NOT isnan(DAYS_LAST_DUE))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_LAST_DUE = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'DAYS_TERMINATION' AS column_name, count(*) FILTER (WHERE NOT (DAYS_TERMINATION IS NOT NULL AND NOT isnan(DAYS_TERMINATION))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_TERMINATION = 0) / count(*) AS zero FROM previous_application
-    UNION ALL SELECT 'NFLAG_INSURED_ON_APPROVAL' AS column_name, count(*) FILTER (WHERE NOT (NFLAG_INSURED_ON_APPROVAL IS NOT NULL AND NOT isnan(NFLAG_INSURED_ON_APPROVAL))) / count(*) AS missing, count(*) FILTER (WHERE NFLAG_INSURED_ON_APPROVAL = 0) / count(*) AS zero FROM previous_application) s WHERE zero > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'pos_cash_balance' AS table_name, 'shape' AS section, 'pos_cash_balance' AS item, 0 AS rank, CAST(count(*) AS DOUBLE) AS value FROM pos_cash_balance
-UNION ALL
-SELECT 'pos_cash_balance', 'shape', 'integer', 0, 5.0
-UNION ALL
-SELECT 'pos_cash_balance', 'shape', 'floating', 0, 2.0
-UNION ALL
-SELECT 'pos_cash_balance', 'shape', 'string', 0, 1.0
-UNION ALL
-SELECT 'pos_cash_balance', 'missing', column_name, rk, missing FROM (SELECT column_name, missing, row_number() OVER (ORDER BY missing DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_PREV' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_PREV IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_PREV = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'MONTHS_BALANCE' AS column_name, count(*) FILTER (WHERE NOT (MONTHS_BALANCE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE MONTHS_BALANCE = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'CNT_INSTALMENT' AS column_name, count(*) FILTER (WHERE NOT (CNT_INSTALMENT IS NOT NULL AND NOT isnan(CNT_INSTALMENT))) / count(*) AS missing, count(*) FILTER (WHERE CNT_INSTALMENT = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'CNT_INSTALMENT_FUTURE' AS column_name, count(*) FILTER (WHERE NOT (CNT_INSTALMENT_FUTURE IS NOT NULL AND NOT isnan(CNT_INSTALMENT_FUTURE))) / count(*) AS missing, count(*) FILTER (WHERE CNT_INSTALMENT_FUTURE = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'NAME_CONTRACT_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'SK_DPD' AS column_name, count(*) FILTER (WHERE NOT (SK_DPD IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_DPD = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'SK_DPD_DEF' AS column_name, count(*) FILTER (WHERE NOT (SK_DPD_DEF IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_DPD_DEF = 0) / count(*) AS zero FROM pos_cash_balance) s WHERE missing > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'pos_cash_balance', 'zero', column_name, rk, zero FROM (SELECT column_name, zero, row_number() OVER (ORDER BY zero DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_PREV' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_PREV IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_PREV = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'MONTHS_BALANCE' AS column_name, count(*) FILTER (WHERE NOT (MONTHS_BALANCE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE MONTHS_BALANCE = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'CNT_INSTALMENT' AS column_name, count(*) FILTER (WHERE NOT (CNT_INSTALMENT IS NOT NULL AND NOT isnan(CNT_INSTALMENT))) / count(*) AS missing, count(*) FILTER (WHERE CNT_INSTALMENT = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'CNT_INSTALMENT_FUTURE' AS column_name, count(*) FILTER (WHERE NOT (CNT_INSTALMENT_FUTURE IS NOT NULL AND NOT isnan(CNT_INSTALMENT_FUTURE))) / count(*) AS missing, count(*) FILTER (WHERE CNT_INSTALMENT_FUTURE = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'NAME_CONTRACT_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'SK_DPD' AS column_name, count(*) FILTER (WHERE NOT (SK_DPD IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_DPD = 0) / count(*) AS zero FROM pos_cash_balance
-    UNION ALL SELECT 'SK_DPD_DEF' AS column_name, count(*) FILTER (WHERE NOT (SK_DPD_DEF IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_DPD_DEF = 0) / count(*) AS zero FROM pos_cash_balance) s WHERE zero > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'credit_card_balance' AS table_name, 'shape' AS section, 'credit_card_balance' AS item, 0 AS rank, CAST(count(*) AS DOUBLE) AS value FROM credit_card_balance
-UNION ALL
-SELECT 'credit_card_balance', 'shape', 'integer', 0, 6.0
-UNION ALL
-SELECT 'credit_card_balance', 'shape', 'floating', 0, 9.0
-UNION ALL
-SELECT 'credit_card_balance', 'shape', 'string', 0, 1.0
-UNION ALL
-SELECT 'credit_card_balance', 'missing', column_name, rk, missing FROM (SELECT column_name, missing, row_number() OVER (ORDER BY missing DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_PREV' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_PREV IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_PREV = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'MONTHS_BALANCE' AS column_name, count(*) FILTER (WHERE NOT (MONTHS_BALANCE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE MONTHS_BALANCE = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_BALANCE' AS column_name, count(*) FILTER (WHERE NOT (AMT_BALANCE IS NOT NULL AND NOT isnan(AMT_BALANCE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_BALANCE = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_CREDIT_LIMIT_ACTUAL' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_LIMIT_ACTUAL IS NOT NULL AND NOT isnan(AMT_CREDIT_LIMIT_ACTUAL))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_LIMIT_ACTUAL = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_DRAWINGS_ATM_CURRENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_DRAWINGS_ATM_CURRENT IS NOT NULL AND NOT isnan(AMT_DRAWINGS_ATM_CURRENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_DRAWINGS_ATM_CURRENT = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_DRAWINGS_CURRENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_DRAWINGS_CURRENT IS NOT NULL AND NOT isnan(AMT_DRAWINGS_CURRENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_DRAWINGS_CURRENT = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_INST_MIN_REGULARITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_INST_MIN_REGULARITY IS NOT NULL AND NOT isnan(AMT_INST_MIN_REGULARITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_INST_MIN_REGULARITY = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_PAYMENT_CURRENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_PAYMENT_CURRENT IS NOT NULL AND NOT isnan(AMT_PAYMENT_CURRENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_PAYMENT_CURRENT = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_RECEIVABLE_PRINCIPAL' AS column_name, count(*) FILTER (WHERE NOT (AMT_RECEIVABLE_PRINCIPAL IS NOT NULL AND NOT isnan(AMT_RECEIVABLE_PRINCIPAL))) / count(*) AS missing, count(*) FILTER (WHERE AMT_RECEIVABLE_PRINCIPAL = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_RECIVABLE' AS column_name, count(*) FILTER (WHERE NOT (AMT_RECIVABLE IS NOT NULL AND NOT isnan(AMT_RECIVABLE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_RECIVABLE = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_TOTAL_RECEIVABLE' AS column_name, count(*) FILTER (WHERE NOT (AMT_TOTAL_RECEIVABLE IS NOT NULL AND NOT isnan(AMT_TOTAL_RECEIVABLE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_TOTAL_RECEIVABLE = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'CNT_DRAWINGS_CURRENT' AS column_name, count(*) FILTER (WHERE NOT (CNT_DRAWINGS_CURRENT IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CNT_DRAWINGS_CURRENT = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'NAME_CONTRACT_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM credit_card_balance
-    UNION ALL SELECT 'SK_DPD' AS column_name, count(*) FILTER (WHERE NOT (SK_DPD IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_DPD = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'SK_DPD_DEF' AS column_name, count(*) FILTER (WHERE NOT (SK_DPD_DEF IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_DPD_DEF = 0) / count(*) AS zero FROM credit_card_balance) s WHERE missing > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'credit_card_balance', 'zero', column_name, rk, zero FROM (SELECT column_name, zero, row_number() OVER (ORDER BY zero DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_PREV' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_PREV IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_PREV = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'MONTHS_BALANCE' AS column_name, count(*) FILTER (WHERE NOT (MONTHS_BALANCE IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE MONTHS_BALANCE = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_BALANCE' AS column_name, count(*) FILTER (WHERE NOT (AMT_BALANCE IS NOT NULL AND NOT isnan(AMT_BALANCE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_BALANCE = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_CREDIT_LIMIT_ACTUAL' AS column_name, count(*) FILTER (WHERE NOT (AMT_CREDIT_LIMIT_ACTUAL IS NOT NULL AND NOT isnan(AMT_CREDIT_LIMIT_ACTUAL))) / count(*) AS missing, count(*) FILTER (WHERE AMT_CREDIT_LIMIT_ACTUAL = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_DRAWINGS_ATM_CURRENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_DRAWINGS_ATM_CURRENT IS NOT NULL AND NOT isnan(AMT_DRAWINGS_ATM_CURRENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_DRAWINGS_ATM_CURRENT = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_DRAWINGS_CURRENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_DRAWINGS_CURRENT IS NOT NULL AND NOT isnan(AMT_DRAWINGS_CURRENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_DRAWINGS_CURRENT = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_INST_MIN_REGULARITY' AS column_name, count(*) FILTER (WHERE NOT (AMT_INST_MIN_REGULARITY IS NOT NULL AND NOT isnan(AMT_INST_MIN_REGULARITY))) / count(*) AS missing, count(*) FILTER (WHERE AMT_INST_MIN_REGULARITY = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_PAYMENT_CURRENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_PAYMENT_CURRENT IS NOT NULL AND NOT isnan(AMT_PAYMENT_CURRENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_PAYMENT_CURRENT = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_RECEIVABLE_PRINCIPAL' AS column_name, count(*) FILTER (WHERE NOT (AMT_RECEIVABLE_PRINCIPAL IS NOT NULL AND NOT isnan(AMT_RECEIVABLE_PRINCIPAL))) / count(*) AS missing, count(*) FILTER (WHERE AMT_RECEIVABLE_PRINCIPAL = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_RECIVABLE' AS column_name, count(*) FILTER (WHERE NOT (AMT_RECIVABLE IS NOT NULL AND NOT isnan(AMT_RECIVABLE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_RECIVABLE = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'AMT_TOTAL_RECEIVABLE' AS column_name, count(*) FILTER (WHERE NOT (AMT_TOTAL_RECEIVABLE IS NOT NULL AND NOT isnan(AMT_TOTAL_RECEIVABLE))) / count(*) AS missing, count(*) FILTER (WHERE AMT_TOTAL_RECEIVABLE = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'CNT_DRAWINGS_CURRENT' AS column_name, count(*) FILTER (WHERE NOT (CNT_DRAWINGS_CURRENT IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE CNT_DRAWINGS_CURRENT = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'NAME_CONTRACT_STATUS' AS column_name, count(*) FILTER (WHERE NOT (NAME_CONTRACT_STATUS IS NOT NULL)) / count(*) AS missing, 0.0 AS zero FROM credit_card_balance
-    UNION ALL SELECT 'SK_DPD' AS column_name, count(*) FILTER (WHERE NOT (SK_DPD IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_DPD = 0) / count(*) AS zero FROM credit_card_balance
-    UNION ALL SELECT 'SK_DPD_DEF' AS column_name, count(*) FILTER (WHERE NOT (SK_DPD_DEF IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_DPD_DEF = 0) / count(*) AS zero FROM credit_card_balance) s WHERE zero > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'installments_payments' AS table_name, 'shape' AS section, 'installments_payments' AS item, 0 AS rank, CAST(count(*) AS DOUBLE) AS value FROM installments_payments
-UNION ALL
-SELECT 'installments_payments', 'shape', 'integer', 0, 3.0
-UNION ALL
-SELECT 'installments_payments', 'shape', 'floating', 0, 5.0
-UNION ALL
-SELECT 'installments_payments', 'shape', 'string', 0, 0.0
-UNION ALL
-SELECT 'installments_payments', 'missing', column_name, rk, missing FROM (SELECT column_name, missing, row_number() OVER (ORDER BY missing DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_PREV' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_PREV IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_PREV = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'NUM_INSTALMENT_VERSION' AS column_name, count(*) FILTER (WHERE NOT (NUM_INSTALMENT_VERSION IS NOT NULL AND NOT isnan(NUM_INSTALMENT_VERSION))) / count(*) AS missing, count(*) FILTER (WHERE NUM_INSTALMENT_VERSION = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'NUM_INSTALMENT_NUMBER' AS column_name, count(*) FILTER (WHERE NOT (NUM_INSTALMENT_NUMBER IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE NUM_INSTALMENT_NUMBER = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'DAYS_INSTALMENT' AS column_name, count(*) FILTER (WHERE NOT (DAYS_INSTALMENT IS NOT NULL AND NOT isnan(DAYS_INSTALMENT))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_INSTALMENT = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'DAYS_ENTRY_PAYMENT' AS column_name, count(*) FILTER (WHERE NOT (DAYS_ENTRY_PAYMENT IS NOT NULL AND NOT isnan(DAYS_ENTRY_PAYMENT))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_ENTRY_PAYMENT = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'AMT_INSTALMENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_INSTALMENT IS NOT NULL AND NOT isnan(AMT_INSTALMENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_INSTALMENT = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'AMT_PAYMENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_PAYMENT IS NOT NULL AND NOT isnan(AMT_PAYMENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_PAYMENT = 0) / count(*) AS zero FROM installments_payments) s WHERE missing > 0) r WHERE rk <= 5
-UNION ALL
-SELECT 'installments_payments', 'zero', column_name, rk, zero FROM (SELECT column_name, zero, row_number() OVER (ORDER BY zero DESC, column_name) AS rk FROM (
-    SELECT 'SK_ID_PREV' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_PREV IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_PREV = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'SK_ID_CURR' AS column_name, count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE SK_ID_CURR = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'NUM_INSTALMENT_VERSION' AS column_name, count(*) FILTER (WHERE NOT (NUM_INSTALMENT_VERSION IS NOT NULL AND NOT isnan(NUM_INSTALMENT_VERSION))) / count(*) AS missing, count(*) FILTER (WHERE NUM_INSTALMENT_VERSION = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'NUM_INSTALMENT_NUMBER' AS column_name, count(*) FILTER (WHERE NOT (NUM_INSTALMENT_NUMBER IS NOT NULL)) / count(*) AS missing, count(*) FILTER (WHERE NUM_INSTALMENT_NUMBER = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'DAYS_INSTALMENT' AS column_name, count(*) FILTER (WHERE NOT (DAYS_INSTALMENT IS NOT NULL AND NOT isnan(DAYS_INSTALMENT))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_INSTALMENT = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'DAYS_ENTRY_PAYMENT' AS column_name, count(*) FILTER (WHERE NOT (DAYS_ENTRY_PAYMENT IS NOT NULL AND NOT isnan(DAYS_ENTRY_PAYMENT))) / count(*) AS missing, count(*) FILTER (WHERE DAYS_ENTRY_PAYMENT = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'AMT_INSTALMENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_INSTALMENT IS NOT NULL AND NOT isnan(AMT_INSTALMENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_INSTALMENT = 0) / count(*) AS zero FROM installments_payments
-    UNION ALL SELECT 'AMT_PAYMENT' AS column_name, count(*) FILTER (WHERE NOT (AMT_PAYMENT IS NOT NULL AND NOT isnan(AMT_PAYMENT))) / count(*) AS missing, count(*) FILTER (WHERE AMT_PAYMENT = 0) / count(*) AS zero FROM installments_payments) s WHERE zero > 0) r WHERE rk <= 5
-) p
+WITH per_column AS (
+  SELECT 'application_train' AS table_name, p.item, p.present, z.zeros, (SELECT count(*) FROM application_train) AS n
+  FROM (UNPIVOT (SELECT count(nullif(COLUMNS(lambda c: c IN ['AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_REGISTRATION', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']), 'NaN'::DOUBLE)), count(COLUMNS(lambda c: c IN ['SK_ID_CURR', 'TARGET', 'NAME_CONTRACT_TYPE', 'CODE_GENDER', 'FLAG_OWN_CAR', 'FLAG_OWN_REALTY', 'CNT_CHILDREN', 'NAME_TYPE_SUITE', 'NAME_INCOME_TYPE', 'NAME_EDUCATION_TYPE', 'NAME_FAMILY_STATUS', 'NAME_HOUSING_TYPE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_ID_PUBLISH', 'OCCUPATION_TYPE', 'WEEKDAY_APPR_PROCESS_START', 'ORGANIZATION_TYPE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21'])) FROM application_train) ON COLUMNS(*) INTO NAME item VALUE present) p
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(lambda c: c IN ['SK_ID_CURR', 'TARGET', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) = 0 THEN 1 ELSE 0 END), 0 * count(COLUMNS(lambda c: c IN ['NAME_CONTRACT_TYPE', 'CODE_GENDER', 'FLAG_OWN_CAR', 'FLAG_OWN_REALTY', 'NAME_TYPE_SUITE', 'NAME_INCOME_TYPE', 'NAME_EDUCATION_TYPE', 'NAME_FAMILY_STATUS', 'NAME_HOUSING_TYPE', 'OCCUPATION_TYPE', 'WEEKDAY_APPR_PROCESS_START', 'ORGANIZATION_TYPE'])) FROM application_train) ON COLUMNS(*) INTO NAME item VALUE zeros) z ON p.item = z.item
+  UNION ALL
+  SELECT 'application_test' AS table_name, p.item, p.present, z.zeros, (SELECT count(*) FROM application_test) AS n
+  FROM (UNPIVOT (SELECT count(nullif(COLUMNS(lambda c: c IN ['AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_REGISTRATION', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']), 'NaN'::DOUBLE)), count(COLUMNS(lambda c: c IN ['SK_ID_CURR', 'NAME_CONTRACT_TYPE', 'CODE_GENDER', 'FLAG_OWN_CAR', 'FLAG_OWN_REALTY', 'CNT_CHILDREN', 'NAME_TYPE_SUITE', 'NAME_INCOME_TYPE', 'NAME_EDUCATION_TYPE', 'NAME_FAMILY_STATUS', 'NAME_HOUSING_TYPE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_ID_PUBLISH', 'OCCUPATION_TYPE', 'WEEKDAY_APPR_PROCESS_START', 'ORGANIZATION_TYPE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21'])) FROM application_test) ON COLUMNS(*) INTO NAME item VALUE present) p
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(lambda c: c IN ['SK_ID_CURR', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) = 0 THEN 1 ELSE 0 END), 0 * count(COLUMNS(lambda c: c IN ['NAME_CONTRACT_TYPE', 'CODE_GENDER', 'FLAG_OWN_CAR', 'FLAG_OWN_REALTY', 'NAME_TYPE_SUITE', 'NAME_INCOME_TYPE', 'NAME_EDUCATION_TYPE', 'NAME_FAMILY_STATUS', 'NAME_HOUSING_TYPE', 'OCCUPATION_TYPE', 'WEEKDAY_APPR_PROCESS_START', 'ORGANIZATION_TYPE'])) FROM application_test) ON COLUMNS(*) INTO NAME item VALUE zeros) z ON p.item = z.item
+  UNION ALL
+  SELECT 'bureau' AS table_name, p.item, p.present, z.zeros, (SELECT count(*) FROM bureau) AS n
+  FROM (UNPIVOT (SELECT count(nullif(COLUMNS(lambda c: c IN ['DAYS_CREDIT_ENDDATE', 'DAYS_ENDDATE_FACT', 'AMT_CREDIT_MAX_OVERDUE', 'AMT_CREDIT_SUM', 'AMT_CREDIT_SUM_DEBT', 'AMT_CREDIT_SUM_LIMIT', 'AMT_CREDIT_SUM_OVERDUE', 'AMT_ANNUITY']), 'NaN'::DOUBLE)), count(COLUMNS(lambda c: c IN ['SK_ID_CURR', 'SK_ID_BUREAU', 'CREDIT_ACTIVE', 'CREDIT_CURRENCY', 'DAYS_CREDIT', 'CREDIT_DAY_OVERDUE', 'CNT_CREDIT_PROLONG', 'CREDIT_TYPE', 'DAYS_CREDIT_UPDATE'])) FROM bureau) ON COLUMNS(*) INTO NAME item VALUE present) p
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(lambda c: c IN ['SK_ID_CURR', 'SK_ID_BUREAU', 'DAYS_CREDIT', 'CREDIT_DAY_OVERDUE', 'DAYS_CREDIT_ENDDATE', 'DAYS_ENDDATE_FACT', 'AMT_CREDIT_MAX_OVERDUE', 'CNT_CREDIT_PROLONG', 'AMT_CREDIT_SUM', 'AMT_CREDIT_SUM_DEBT', 'AMT_CREDIT_SUM_LIMIT', 'AMT_CREDIT_SUM_OVERDUE', 'DAYS_CREDIT_UPDATE', 'AMT_ANNUITY']) = 0 THEN 1 ELSE 0 END), 0 * count(COLUMNS(lambda c: c IN ['CREDIT_ACTIVE', 'CREDIT_CURRENCY', 'CREDIT_TYPE'])) FROM bureau) ON COLUMNS(*) INTO NAME item VALUE zeros) z ON p.item = z.item
+  UNION ALL
+  SELECT 'bureau_balance' AS table_name, p.item, p.present, z.zeros, (SELECT count(*) FROM bureau_balance) AS n
+  FROM (UNPIVOT (SELECT count(COLUMNS(lambda c: c IN ['SK_ID_BUREAU', 'MONTHS_BALANCE', 'STATUS'])) FROM bureau_balance) ON COLUMNS(*) INTO NAME item VALUE present) p
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(lambda c: c IN ['SK_ID_BUREAU', 'MONTHS_BALANCE']) = 0 THEN 1 ELSE 0 END), 0 * count(COLUMNS(lambda c: c IN ['STATUS'])) FROM bureau_balance) ON COLUMNS(*) INTO NAME item VALUE zeros) z ON p.item = z.item
+  UNION ALL
+  SELECT 'previous_application' AS table_name, p.item, p.present, z.zeros, (SELECT count(*) FROM previous_application) AS n
+  FROM (UNPIVOT (SELECT count(nullif(COLUMNS(lambda c: c IN ['AMT_ANNUITY', 'AMT_APPLICATION', 'AMT_CREDIT', 'AMT_DOWN_PAYMENT', 'AMT_GOODS_PRICE', 'CNT_PAYMENT', 'DAYS_FIRST_DRAWING', 'DAYS_FIRST_DUE', 'DAYS_LAST_DUE', 'DAYS_TERMINATION', 'NFLAG_INSURED_ON_APPROVAL']), 'NaN'::DOUBLE)), count(COLUMNS(lambda c: c IN ['SK_ID_PREV', 'SK_ID_CURR', 'NAME_CONTRACT_TYPE', 'NAME_CASH_LOAN_PURPOSE', 'NAME_CONTRACT_STATUS', 'DAYS_DECISION', 'NAME_PAYMENT_TYPE', 'CODE_REJECT_REASON', 'NAME_CLIENT_TYPE', 'CHANNEL_TYPE', 'NAME_YIELD_GROUP'])) FROM previous_application) ON COLUMNS(*) INTO NAME item VALUE present) p
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(lambda c: c IN ['SK_ID_PREV', 'SK_ID_CURR', 'AMT_ANNUITY', 'AMT_APPLICATION', 'AMT_CREDIT', 'AMT_DOWN_PAYMENT', 'AMT_GOODS_PRICE', 'DAYS_DECISION', 'CNT_PAYMENT', 'DAYS_FIRST_DRAWING', 'DAYS_FIRST_DUE', 'DAYS_LAST_DUE', 'DAYS_TERMINATION', 'NFLAG_INSURED_ON_APPROVAL']) = 0 THEN 1 ELSE 0 END), 0 * count(COLUMNS(lambda c: c IN ['NAME_CONTRACT_TYPE', 'NAME_CASH_LOAN_PURPOSE', 'NAME_CONTRACT_STATUS', 'NAME_PAYMENT_TYPE', 'CODE_REJECT_REASON', 'NAME_CLIENT_TYPE', 'CHANNEL_TYPE', 'NAME_YIELD_GROUP'])) FROM previous_application) ON COLUMNS(*) INTO NAME item VALUE zeros) z ON p.item = z.item
+  UNION ALL
+  SELECT 'pos_cash_balance' AS table_name, p.item, p.present, z.zeros, (SELECT count(*) FROM pos_cash_balance) AS n
+  FROM (UNPIVOT (SELECT count(nullif(COLUMNS(lambda c: c IN ['CNT_INSTALMENT', 'CNT_INSTALMENT_FUTURE']), 'NaN'::DOUBLE)), count(COLUMNS(lambda c: c IN ['SK_ID_PREV', 'SK_ID_CURR', 'MONTHS_BALANCE', 'NAME_CONTRACT_STATUS', 'SK_DPD', 'SK_DPD_DEF'])) FROM pos_cash_balance) ON COLUMNS(*) INTO NAME item VALUE present) p
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(lambda c: c IN ['SK_ID_PREV', 'SK_ID_CURR', 'MONTHS_BALANCE', 'CNT_INSTALMENT', 'CNT_INSTALMENT_FUTURE', 'SK_DPD', 'SK_DPD_DEF']) = 0 THEN 1 ELSE 0 END), 0 * count(COLUMNS(lambda c: c IN ['NAME_CONTRACT_STATUS'])) FROM pos_cash_balance) ON COLUMNS(*) INTO NAME item VALUE zeros) z ON p.item = z.item
+  UNION ALL
+  SELECT 'credit_card_balance' AS table_name, p.item, p.present, z.zeros, (SELECT count(*) FROM credit_card_balance) AS n
+  FROM (UNPIVOT (SELECT count(nullif(COLUMNS(lambda c: c IN ['AMT_BALANCE', 'AMT_CREDIT_LIMIT_ACTUAL', 'AMT_DRAWINGS_ATM_CURRENT', 'AMT_DRAWINGS_CURRENT', 'AMT_INST_MIN_REGULARITY', 'AMT_PAYMENT_CURRENT', 'AMT_RECEIVABLE_PRINCIPAL', 'AMT_RECIVABLE', 'AMT_TOTAL_RECEIVABLE']), 'NaN'::DOUBLE)), count(COLUMNS(lambda c: c IN ['SK_ID_PREV', 'SK_ID_CURR', 'MONTHS_BALANCE', 'CNT_DRAWINGS_CURRENT', 'NAME_CONTRACT_STATUS', 'SK_DPD', 'SK_DPD_DEF'])) FROM credit_card_balance) ON COLUMNS(*) INTO NAME item VALUE present) p
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(lambda c: c IN ['SK_ID_PREV', 'SK_ID_CURR', 'MONTHS_BALANCE', 'AMT_BALANCE', 'AMT_CREDIT_LIMIT_ACTUAL', 'AMT_DRAWINGS_ATM_CURRENT', 'AMT_DRAWINGS_CURRENT', 'AMT_INST_MIN_REGULARITY', 'AMT_PAYMENT_CURRENT', 'AMT_RECEIVABLE_PRINCIPAL', 'AMT_RECIVABLE', 'AMT_TOTAL_RECEIVABLE', 'CNT_DRAWINGS_CURRENT', 'SK_DPD', 'SK_DPD_DEF']) = 0 THEN 1 ELSE 0 END), 0 * count(COLUMNS(lambda c: c IN ['NAME_CONTRACT_STATUS'])) FROM credit_card_balance) ON COLUMNS(*) INTO NAME item VALUE zeros) z ON p.item = z.item
+  UNION ALL
+  SELECT 'installments_payments' AS table_name, p.item, p.present, z.zeros, (SELECT count(*) FROM installments_payments) AS n
+  FROM (UNPIVOT (SELECT count(nullif(COLUMNS(lambda c: c IN ['NUM_INSTALMENT_VERSION', 'DAYS_INSTALMENT', 'DAYS_ENTRY_PAYMENT', 'AMT_INSTALMENT', 'AMT_PAYMENT']), 'NaN'::DOUBLE)), count(COLUMNS(lambda c: c IN ['SK_ID_PREV', 'SK_ID_CURR', 'NUM_INSTALMENT_NUMBER'])) FROM installments_payments) ON COLUMNS(*) INTO NAME item VALUE present) p
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(lambda c: c IN ['SK_ID_PREV', 'SK_ID_CURR', 'NUM_INSTALMENT_VERSION', 'NUM_INSTALMENT_NUMBER', 'DAYS_INSTALMENT', 'DAYS_ENTRY_PAYMENT', 'AMT_INSTALMENT', 'AMT_PAYMENT']) = 0 THEN 1 ELSE 0 END) FROM installments_payments) ON COLUMNS(*) INTO NAME item VALUE zeros) z ON p.item = z.item
+), shares AS (
+  SELECT table_name, 'missing' AS section, item, (n - present) / n AS value FROM per_column
+  UNION ALL
+  SELECT table_name, 'zero', item, zeros / n FROM per_column
+), ranked AS (
+  SELECT table_name, section, item, row_number() OVER (PARTITION BY table_name, section ORDER BY value DESC, item) AS rank, value
+  FROM shares WHERE value > 0
+)
+SELECT table_name, section, item, CAST(rank AS INTEGER) AS rank, value FROM ranked WHERE rank <= 5
+UNION ALL
+SELECT DISTINCT table_name, 'shape', table_name, 0, CAST(n AS DOUBLE) FROM per_column
+UNION ALL
+SELECT t, 'shape', f, 0, v FROM (VALUES ('application_train', 'integer', 26.0), ('application_train', 'floating', 14.0), ('application_train', 'string', 12.0), ('application_test', 'integer', 25.0), ('application_test', 'floating', 14.0), ('application_test', 'string', 12.0), ('bureau', 'integer', 6.0), ('bureau', 'floating', 8.0), ('bureau', 'string', 3.0), ('bureau_balance', 'integer', 2.0), ('bureau_balance', 'floating', 0.0), ('bureau_balance', 'string', 1.0), ('previous_application', 'integer', 3.0), ('previous_application', 'floating', 11.0), ('previous_application', 'string', 8.0), ('pos_cash_balance', 'integer', 5.0), ('pos_cash_balance', 'floating', 2.0), ('pos_cash_balance', 'string', 1.0), ('credit_card_balance', 'integer', 6.0), ('credit_card_balance', 'floating', 9.0), ('credit_card_balance', 'string', 1.0), ('installments_payments', 'integer', 3.0), ('installments_payments', 'floating', 5.0), ('installments_payments', 'string', 0.0)) AS fam(t, f, v)
