@@ -1,44 +1,13 @@
 -- Running share of total stand-in importance (|correlation with default|), features by descending importance.
-WITH imp AS (
-  SELECT 'CNT_CHILDREN' AS feature, 0 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(CNT_CHILDREN AS DOUBLE)) * regr_syy(TARGET, CAST(CNT_CHILDREN AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(CNT_CHILDREN AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(CNT_CHILDREN AS DOUBLE)) * regr_syy(TARGET, CAST(CNT_CHILDREN AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'AMT_INCOME_TOTAL' AS feature, 1 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) * regr_syy(TARGET, CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) * regr_syy(TARGET, CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'AMT_CREDIT' AS feature, 2 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) * regr_syy(TARGET, CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) * regr_syy(TARGET, CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'AMT_ANNUITY' AS feature, 3 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) * regr_syy(TARGET, CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) * regr_syy(TARGET, CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'AMT_GOODS_PRICE' AS feature, 4 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) * regr_syy(TARGET, CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) * regr_syy(TARGET, CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'DAYS_BIRTH' AS feature, 5 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(DAYS_BIRTH AS DOUBLE)) * regr_syy(TARGET, CAST(DAYS_BIRTH AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(DAYS_BIRTH AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(DAYS_BIRTH AS DOUBLE)) * regr_syy(TARGET, CAST(DAYS_BIRTH AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'DAYS_EMPLOYED' AS feature, 6 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(DAYS_EMPLOYED AS DOUBLE)) * regr_syy(TARGET, CAST(DAYS_EMPLOYED AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(DAYS_EMPLOYED AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(DAYS_EMPLOYED AS DOUBLE)) * regr_syy(TARGET, CAST(DAYS_EMPLOYED AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'DAYS_REGISTRATION' AS feature, 7 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) * regr_syy(TARGET, CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) * regr_syy(TARGET, CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'DAYS_ID_PUBLISH' AS feature, 8 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(DAYS_ID_PUBLISH AS DOUBLE)) * regr_syy(TARGET, CAST(DAYS_ID_PUBLISH AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(DAYS_ID_PUBLISH AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(DAYS_ID_PUBLISH AS DOUBLE)) * regr_syy(TARGET, CAST(DAYS_ID_PUBLISH AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'CNT_FAM_MEMBERS' AS feature, 9 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) * regr_syy(TARGET, CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) * regr_syy(TARGET, CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'EXT_SOURCE_1' AS feature, 10 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) * regr_syy(TARGET, CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) * regr_syy(TARGET, CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'EXT_SOURCE_2' AS feature, 11 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) * regr_syy(TARGET, CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) * regr_syy(TARGET, CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'EXT_SOURCE_3' AS feature, 12 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) * regr_syy(TARGET, CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) * regr_syy(TARGET, CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS feature, 13 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) * regr_syy(TARGET, CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) * regr_syy(TARGET, CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLOORSMAX_MEDI' AS feature, 14 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) * regr_syy(TARGET, CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) * regr_syy(TARGET, CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'DAYS_LAST_PHONE_CHANGE' AS feature, 15 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) * regr_syy(TARGET, CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) * regr_syy(TARGET, CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_2' AS feature, 16 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_2 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_2 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_2 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_2 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_2 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_3' AS feature, 17 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_3 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_3 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_3 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_3 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_3 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_4' AS feature, 18 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_4 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_4 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_4 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_4 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_4 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_5' AS feature, 19 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_5 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_5 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_5 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_5 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_5 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_6' AS feature, 20 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_6 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_6 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_6 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_6 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_6 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_7' AS feature, 21 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_7 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_7 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_7 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_7 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_7 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_8' AS feature, 22 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_8 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_8 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_8 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_8 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_8 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_9' AS feature, 23 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_9 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_9 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_9 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_9 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_9 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_10' AS feature, 24 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_10 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_10 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_10 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_10 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_10 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_11' AS feature, 25 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_11 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_11 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_11 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_11 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_11 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_12' AS feature, 26 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_12 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_12 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_12 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_12 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_12 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_13' AS feature, 27 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_13 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_13 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_13 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_13 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_13 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_14' AS feature, 28 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_14 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_14 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_14 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_14 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_14 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_15' AS feature, 29 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_15 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_15 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_15 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_15 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_15 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_16' AS feature, 30 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_16 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_16 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_16 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_16 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_16 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_17' AS feature, 31 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_17 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_17 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_17 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_17 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_17 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_18' AS feature, 32 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_18 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_18 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_18 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_18 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_18 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_19' AS feature, 33 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_19 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_19 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_19 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_19 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_19 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_20' AS feature, 34 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_20 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_20 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_20 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_20 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_20 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'FLAG_DOCUMENT_21' AS feature, 35 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CAST(FLAG_DOCUMENT_21 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_21 AS DOUBLE)) > 0 THEN abs(regr_sxy(TARGET, CAST(FLAG_DOCUMENT_21 AS DOUBLE)) / sqrt(regr_sxx(TARGET, CAST(FLAG_DOCUMENT_21 AS DOUBLE)) * regr_syy(TARGET, CAST(FLAG_DOCUMENT_21 AS DOUBLE)))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS feature, 36 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) * regr_syy(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) * regr_syy(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END))) END, 0) AS importance FROM application_train
-  UNION ALL SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS feature, 37 AS pos, coalesce(CASE WHEN regr_sxx(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) * regr_syy(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) > 0 THEN abs(regr_sxy(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) / sqrt(regr_sxx(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) * regr_syy(TARGET, CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END))) END, 0) AS importance FROM application_train
-)
+WITH names AS (
+  SELECT unnest(['CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS feature, unnest(range(0, 38)) AS pos
+), tl AS (
+  SELECT feature, TARGET, nullif(value, 'NaN'::DOUBLE) AS value
+  FROM (SELECT TARGET, CAST(COLUMNS(lambda c: c IN ['CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS DOUBLE) FROM application_train)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(lambda c: c != 'TARGET')))
+), cr AS (
+  SELECT n.feature, n.pos, s.corr FROM names n LEFT JOIN (SELECT feature, CASE WHEN regr_sxx(TARGET, value) * regr_syy(TARGET, value) > 0 THEN regr_sxy(TARGET, value) / sqrt(regr_sxx(TARGET, value) * regr_syy(TARGET, value)) END AS corr FROM tl GROUP BY feature) s ON n.feature = s.feature
+), imp AS (SELECT feature, pos, coalesce(abs(corr), 0) AS importance FROM cr)
 SELECT feature, CAST(row_number() OVER (ORDER BY round(importance, 12) DESC, feature) AS INTEGER) AS rank, importance,
   CASE WHEN sum(importance) OVER () > 0 THEN sum(importance) OVER (ORDER BY round(importance, 12) DESC, feature ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(importance) OVER () END AS cum_share
 FROM imp

@@ -1,80 +1,14 @@
 -- Count, mean, sample std, min, interpolated quartiles and max of every numeric applicant column.
-SELECT 'SK_ID_CURR' AS column_name, count(CAST(SK_ID_CURR AS DOUBLE)) AS n, avg(CAST(SK_ID_CURR AS DOUBLE)) AS mean, CASE WHEN count(CAST(SK_ID_CURR AS DOUBLE)) >= 2 THEN stddev_samp(CAST(SK_ID_CURR AS DOUBLE)) END AS std, min(CAST(SK_ID_CURR AS DOUBLE)) AS min, quantile_cont(CAST(SK_ID_CURR AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(SK_ID_CURR AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(SK_ID_CURR AS DOUBLE), 0.75) AS q75, max(CAST(SK_ID_CURR AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'TARGET' AS column_name, count(CAST(TARGET AS DOUBLE)) AS n, avg(CAST(TARGET AS DOUBLE)) AS mean, CASE WHEN count(CAST(TARGET AS DOUBLE)) >= 2 THEN stddev_samp(CAST(TARGET AS DOUBLE)) END AS std, min(CAST(TARGET AS DOUBLE)) AS min, quantile_cont(CAST(TARGET AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(TARGET AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(TARGET AS DOUBLE), 0.75) AS q75, max(CAST(TARGET AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'CNT_CHILDREN' AS column_name, count(CAST(CNT_CHILDREN AS DOUBLE)) AS n, avg(CAST(CNT_CHILDREN AS DOUBLE)) AS mean, CASE WHEN count(CAST(CNT_CHILDREN AS DOUBLE)) >= 2 THEN stddev_samp(CAST(CNT_CHILDREN AS DOUBLE)) END AS std, min(CAST(CNT_CHILDREN AS DOUBLE)) AS min, quantile_cont(CAST(CNT_CHILDREN AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(CNT_CHILDREN AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(CNT_CHILDREN AS DOUBLE), 0.75) AS q75, max(CAST(CNT_CHILDREN AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'AMT_INCOME_TOTAL' AS column_name, count(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) AS n, avg(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) AS mean, CASE WHEN count(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) >= 2 THEN stddev_samp(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) END AS std, min(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) AS min, quantile_cont(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END, 0.75) AS q75, max(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) AS max FROM application_train
-UNION ALL
-SELECT 'AMT_CREDIT' AS column_name, count(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) AS n, avg(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) AS mean, CASE WHEN count(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) >= 2 THEN stddev_samp(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) END AS std, min(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) AS min, quantile_cont(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END, 0.75) AS q75, max(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) AS max FROM application_train
-UNION ALL
-SELECT 'AMT_ANNUITY' AS column_name, count(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) AS n, avg(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) AS mean, CASE WHEN count(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) >= 2 THEN stddev_samp(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) END AS std, min(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) AS min, quantile_cont(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END, 0.75) AS q75, max(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) AS max FROM application_train
-UNION ALL
-SELECT 'AMT_GOODS_PRICE' AS column_name, count(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) AS n, avg(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) AS mean, CASE WHEN count(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) >= 2 THEN stddev_samp(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) END AS std, min(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) AS min, quantile_cont(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END, 0.75) AS q75, max(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) AS max FROM application_train
-UNION ALL
-SELECT 'DAYS_BIRTH' AS column_name, count(CAST(DAYS_BIRTH AS DOUBLE)) AS n, avg(CAST(DAYS_BIRTH AS DOUBLE)) AS mean, CASE WHEN count(CAST(DAYS_BIRTH AS DOUBLE)) >= 2 THEN stddev_samp(CAST(DAYS_BIRTH AS DOUBLE)) END AS std, min(CAST(DAYS_BIRTH AS DOUBLE)) AS min, quantile_cont(CAST(DAYS_BIRTH AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(DAYS_BIRTH AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(DAYS_BIRTH AS DOUBLE), 0.75) AS q75, max(CAST(DAYS_BIRTH AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'DAYS_EMPLOYED' AS column_name, count(CAST(DAYS_EMPLOYED AS DOUBLE)) AS n, avg(CAST(DAYS_EMPLOYED AS DOUBLE)) AS mean, CASE WHEN count(CAST(DAYS_EMPLOYED AS DOUBLE)) >= 2 THEN stddev_samp(CAST(DAYS_EMPLOYED AS DOUBLE)) END AS std, min(CAST(DAYS_EMPLOYED AS DOUBLE)) AS min, quantile_cont(CAST(DAYS_EMPLOYED AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(DAYS_EMPLOYED AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(DAYS_EMPLOYED AS DOUBLE), 0.75) AS q75, max(CAST(DAYS_EMPLOYED AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'DAYS_REGISTRATION' AS column_name, count(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) AS n, avg(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) AS mean, CASE WHEN count(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) >= 2 THEN stddev_samp(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) END AS std, min(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) AS min, quantile_cont(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END, 0.75) AS q75, max(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) AS max FROM application_train
-UNION ALL
-SELECT 'DAYS_ID_PUBLISH' AS column_name, count(CAST(DAYS_ID_PUBLISH AS DOUBLE)) AS n, avg(CAST(DAYS_ID_PUBLISH AS DOUBLE)) AS mean, CASE WHEN count(CAST(DAYS_ID_PUBLISH AS DOUBLE)) >= 2 THEN stddev_samp(CAST(DAYS_ID_PUBLISH AS DOUBLE)) END AS std, min(CAST(DAYS_ID_PUBLISH AS DOUBLE)) AS min, quantile_cont(CAST(DAYS_ID_PUBLISH AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(DAYS_ID_PUBLISH AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(DAYS_ID_PUBLISH AS DOUBLE), 0.75) AS q75, max(CAST(DAYS_ID_PUBLISH AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'CNT_FAM_MEMBERS' AS column_name, count(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) AS n, avg(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) AS mean, CASE WHEN count(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) >= 2 THEN stddev_samp(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) END AS std, min(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) AS min, quantile_cont(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END, 0.75) AS q75, max(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) AS max FROM application_train
-UNION ALL
-SELECT 'EXT_SOURCE_1' AS column_name, count(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) AS n, avg(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) AS mean, CASE WHEN count(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) >= 2 THEN stddev_samp(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) END AS std, min(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) AS min, quantile_cont(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END, 0.75) AS q75, max(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) AS max FROM application_train
-UNION ALL
-SELECT 'EXT_SOURCE_2' AS column_name, count(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) AS n, avg(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) AS mean, CASE WHEN count(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) >= 2 THEN stddev_samp(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) END AS std, min(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) AS min, quantile_cont(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END, 0.75) AS q75, max(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) AS max FROM application_train
-UNION ALL
-SELECT 'EXT_SOURCE_3' AS column_name, count(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) AS n, avg(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) AS mean, CASE WHEN count(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) >= 2 THEN stddev_samp(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) END AS std, min(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) AS min, quantile_cont(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END, 0.75) AS q75, max(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) AS max FROM application_train
-UNION ALL
-SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS column_name, count(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) AS n, avg(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) AS mean, CASE WHEN count(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) >= 2 THEN stddev_samp(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) END AS std, min(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) AS min, quantile_cont(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END, 0.75) AS q75, max(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) AS max FROM application_train
-UNION ALL
-SELECT 'FLOORSMAX_MEDI' AS column_name, count(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) AS n, avg(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) AS mean, CASE WHEN count(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) >= 2 THEN stddev_samp(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) END AS std, min(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) AS min, quantile_cont(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END, 0.75) AS q75, max(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) AS max FROM application_train
-UNION ALL
-SELECT 'DAYS_LAST_PHONE_CHANGE' AS column_name, count(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) AS n, avg(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) AS mean, CASE WHEN count(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) >= 2 THEN stddev_samp(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) END AS std, min(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) AS min, quantile_cont(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END, 0.75) AS q75, max(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_2' AS column_name, count(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_2 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_2 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_2 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_3' AS column_name, count(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_3 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_3 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_3 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_4' AS column_name, count(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_4 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_4 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_4 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_5' AS column_name, count(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_5 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_5 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_5 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_6' AS column_name, count(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_6 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_6 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_6 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_7' AS column_name, count(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_7 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_7 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_7 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_8' AS column_name, count(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_8 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_8 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_8 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_9' AS column_name, count(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_9 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_9 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_9 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_10' AS column_name, count(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_10 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_10 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_10 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_11' AS column_name, count(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_11 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_11 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_11 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_12' AS column_name, count(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_12 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_12 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_12 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_13' AS column_name, count(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_13 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_13 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_13 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_14' AS column_name, count(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_14 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_14 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_14 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_15' AS column_name, count(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_15 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_15 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_15 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_16' AS column_name, count(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_16 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_16 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_16 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_17' AS column_name, count(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_17 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_17 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_17 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_18' AS column_name, count(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_18 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_18 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_18 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_19' AS column_name, count(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_19 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_19 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_19 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_20' AS column_name, count(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_20 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_20 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_20 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_21' AS column_name, count(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) AS n, avg(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) AS mean, CASE WHEN count(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) >= 2 THEN stddev_samp(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) END AS std, min(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) AS min, quantile_cont(CAST(FLAG_DOCUMENT_21 AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(FLAG_DOCUMENT_21 AS DOUBLE), 0.5) AS q50, quantile_cont(CAST(FLAG_DOCUMENT_21 AS DOUBLE), 0.75) AS q75, max(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) AS max FROM application_train
-UNION ALL
-SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS column_name, count(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) AS n, avg(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) AS mean, CASE WHEN count(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) >= 2 THEN stddev_samp(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) END AS std, min(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) AS min, quantile_cont(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END, 0.75) AS q75, max(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) AS max FROM application_train
-UNION ALL
-SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS column_name, count(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) AS n, avg(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) AS mean, CASE WHEN count(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) >= 2 THEN stddev_samp(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) END AS std, min(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) AS min, quantile_cont(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END, 0.25) AS q25, quantile_cont(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END, 0.5) AS q50, quantile_cont(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END, 0.75) AS q75, max(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) AS max FROM application_train
+WITH names AS (
+  SELECT unnest(['SK_ID_CURR', 'TARGET', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS column_name
+), l AS (
+  SELECT column_name, nullif(value, 'NaN'::DOUBLE) AS value
+  FROM (SELECT CAST(COLUMNS(lambda c: c IN ['SK_ID_CURR', 'TARGET', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS DOUBLE) FROM application_train)
+  UNPIVOT (value FOR column_name IN (COLUMNS(*)))
+), s AS (
+  SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+    quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75, max(value) AS max
+  FROM l GROUP BY column_name
+)
+SELECT n.column_name, coalesce(s.n, 0) AS n, s.mean, CASE WHEN s.n >= 2 THEN s.std END AS std, s.min, s.q25, s.q50, s.q75, s.max
+FROM names n LEFT JOIN s ON n.column_name = s.column_name

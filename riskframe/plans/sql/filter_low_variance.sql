@@ -1,76 +1,11 @@
 -- Numeric applicant features with their population variance (missing as 0); kept above 1e-5.
-SELECT 'CNT_CHILDREN' AS feature, var_pop(coalesce(CAST(CNT_CHILDREN AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(CNT_CHILDREN AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'AMT_INCOME_TOTAL' AS feature, var_pop(coalesce(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'AMT_CREDIT' AS feature, var_pop(coalesce(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'AMT_ANNUITY' AS feature, var_pop(coalesce(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'AMT_GOODS_PRICE' AS feature, var_pop(coalesce(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'DAYS_BIRTH' AS feature, var_pop(coalesce(CAST(DAYS_BIRTH AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(DAYS_BIRTH AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'DAYS_EMPLOYED' AS feature, var_pop(coalesce(CAST(DAYS_EMPLOYED AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(DAYS_EMPLOYED AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'DAYS_REGISTRATION' AS feature, var_pop(coalesce(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'DAYS_ID_PUBLISH' AS feature, var_pop(coalesce(CAST(DAYS_ID_PUBLISH AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(DAYS_ID_PUBLISH AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'CNT_FAM_MEMBERS' AS feature, var_pop(coalesce(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'EXT_SOURCE_1' AS feature, var_pop(coalesce(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'EXT_SOURCE_2' AS feature, var_pop(coalesce(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'EXT_SOURCE_3' AS feature, var_pop(coalesce(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS feature, var_pop(coalesce(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLOORSMAX_MEDI' AS feature, var_pop(coalesce(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'DAYS_LAST_PHONE_CHANGE' AS feature, var_pop(coalesce(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_2' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_2 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_2 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_3' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_3 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_3 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_4' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_4 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_4 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_5' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_5 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_5 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_6' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_6 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_6 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_7' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_7 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_7 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_8' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_8 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_8 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_9' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_9 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_9 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_10' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_10 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_10 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_11' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_11 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_11 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_12' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_12 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_12 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_13' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_13 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_13 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_14' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_14 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_14 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_15' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_15 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_15 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_16' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_16 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_16 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_17' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_17 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_17 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_18' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_18 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_18 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_19' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_19 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_19 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_20' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_20 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_20 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'FLAG_DOCUMENT_21' AS feature, var_pop(coalesce(CAST(FLAG_DOCUMENT_21 AS DOUBLE), 0)) AS variance, CASE WHEN var_pop(coalesce(CAST(FLAG_DOCUMENT_21 AS DOUBLE), 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS feature, var_pop(coalesce(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
-UNION ALL
-SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS feature, var_pop(coalesce(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END, 0)) AS variance, CASE WHEN var_pop(coalesce(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END, 0)) > 1e-5 THEN 1 ELSE 0 END AS kept FROM application_train
+WITH names AS (
+  SELECT unnest(['CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS feature, unnest(range(0, 38)) AS pos
+), tl AS (
+  SELECT feature, TARGET, nullif(value, 'NaN'::DOUBLE) AS value
+  FROM (SELECT TARGET, CAST(COLUMNS(lambda c: c IN ['CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS DOUBLE) FROM application_train)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(lambda c: c != 'TARGET')))
+), s AS (
+  SELECT feature, var_pop(coalesce(value, 0)) AS variance FROM tl GROUP BY feature
+)
+SELECT feature, variance, CASE WHEN variance > 1e-5 THEN 1 ELSE 0 END AS kept FROM s
