@@ -1,102 +1,20 @@
 -- Missing share and mean of every column shared by labelled and unlabelled applicants.
-SELECT 'SK_ID_CURR' AS column_name, (SELECT count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (SK_ID_CURR IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(SK_ID_CURR AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(SK_ID_CURR AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'NAME_CONTRACT_TYPE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (NAME_CONTRACT_TYPE IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (NAME_CONTRACT_TYPE IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'CODE_GENDER' AS column_name, (SELECT count(*) FILTER (WHERE NOT (CODE_GENDER IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (CODE_GENDER IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'FLAG_OWN_CAR' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_OWN_CAR IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_OWN_CAR IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'FLAG_OWN_REALTY' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_OWN_REALTY IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_OWN_REALTY IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'CNT_CHILDREN' AS column_name, (SELECT count(*) FILTER (WHERE NOT (CNT_CHILDREN IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (CNT_CHILDREN IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(CNT_CHILDREN AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(CNT_CHILDREN AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'AMT_INCOME_TOTAL' AS column_name, (SELECT count(*) FILTER (WHERE NOT (AMT_INCOME_TOTAL IS NOT NULL AND NOT isnan(AMT_INCOME_TOTAL))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (AMT_INCOME_TOTAL IS NOT NULL AND NOT isnan(AMT_INCOME_TOTAL))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'AMT_CREDIT' AS column_name, (SELECT count(*) FILTER (WHERE NOT (AMT_CREDIT IS NOT NULL AND NOT isnan(AMT_CREDIT))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (AMT_CREDIT IS NOT NULL AND NOT isnan(AMT_CREDIT))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'AMT_ANNUITY' AS column_name, (SELECT count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (AMT_ANNUITY IS NOT NULL AND NOT isnan(AMT_ANNUITY))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'AMT_GOODS_PRICE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (AMT_GOODS_PRICE IS NOT NULL AND NOT isnan(AMT_GOODS_PRICE))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (AMT_GOODS_PRICE IS NOT NULL AND NOT isnan(AMT_GOODS_PRICE))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'NAME_TYPE_SUITE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (NAME_TYPE_SUITE IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (NAME_TYPE_SUITE IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'NAME_INCOME_TYPE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (NAME_INCOME_TYPE IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (NAME_INCOME_TYPE IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'NAME_EDUCATION_TYPE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (NAME_EDUCATION_TYPE IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (NAME_EDUCATION_TYPE IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'NAME_FAMILY_STATUS' AS column_name, (SELECT count(*) FILTER (WHERE NOT (NAME_FAMILY_STATUS IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (NAME_FAMILY_STATUS IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'NAME_HOUSING_TYPE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (NAME_HOUSING_TYPE IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (NAME_HOUSING_TYPE IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'DAYS_BIRTH' AS column_name, (SELECT count(*) FILTER (WHERE NOT (DAYS_BIRTH IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (DAYS_BIRTH IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(DAYS_BIRTH AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(DAYS_BIRTH AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'DAYS_EMPLOYED' AS column_name, (SELECT count(*) FILTER (WHERE NOT (DAYS_EMPLOYED IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (DAYS_EMPLOYED IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(DAYS_EMPLOYED AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(DAYS_EMPLOYED AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'DAYS_REGISTRATION' AS column_name, (SELECT count(*) FILTER (WHERE NOT (DAYS_REGISTRATION IS NOT NULL AND NOT isnan(DAYS_REGISTRATION))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (DAYS_REGISTRATION IS NOT NULL AND NOT isnan(DAYS_REGISTRATION))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(DAYS_REGISTRATION) THEN NULL ELSE DAYS_REGISTRATION END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'DAYS_ID_PUBLISH' AS column_name, (SELECT count(*) FILTER (WHERE NOT (DAYS_ID_PUBLISH IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (DAYS_ID_PUBLISH IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(DAYS_ID_PUBLISH AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(DAYS_ID_PUBLISH AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'OCCUPATION_TYPE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (OCCUPATION_TYPE IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (OCCUPATION_TYPE IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'CNT_FAM_MEMBERS' AS column_name, (SELECT count(*) FILTER (WHERE NOT (CNT_FAM_MEMBERS IS NOT NULL AND NOT isnan(CNT_FAM_MEMBERS))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (CNT_FAM_MEMBERS IS NOT NULL AND NOT isnan(CNT_FAM_MEMBERS))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'WEEKDAY_APPR_PROCESS_START' AS column_name, (SELECT count(*) FILTER (WHERE NOT (WEEKDAY_APPR_PROCESS_START IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (WEEKDAY_APPR_PROCESS_START IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'ORGANIZATION_TYPE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (ORGANIZATION_TYPE IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (ORGANIZATION_TYPE IS NOT NULL)) / count(*) FROM application_test) AS missing_test, CAST(NULL AS DOUBLE) AS mean_train, CAST(NULL AS DOUBLE) AS mean_test
-UNION ALL
-SELECT 'EXT_SOURCE_1' AS column_name, (SELECT count(*) FILTER (WHERE NOT (EXT_SOURCE_1 IS NOT NULL AND NOT isnan(EXT_SOURCE_1))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (EXT_SOURCE_1 IS NOT NULL AND NOT isnan(EXT_SOURCE_1))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'EXT_SOURCE_2' AS column_name, (SELECT count(*) FILTER (WHERE NOT (EXT_SOURCE_2 IS NOT NULL AND NOT isnan(EXT_SOURCE_2))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (EXT_SOURCE_2 IS NOT NULL AND NOT isnan(EXT_SOURCE_2))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'EXT_SOURCE_3' AS column_name, (SELECT count(*) FILTER (WHERE NOT (EXT_SOURCE_3 IS NOT NULL AND NOT isnan(EXT_SOURCE_3))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (EXT_SOURCE_3 IS NOT NULL AND NOT isnan(EXT_SOURCE_3))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'YEARS_BEGINEXPLUATATION_MEDI' AS column_name, (SELECT count(*) FILTER (WHERE NOT (YEARS_BEGINEXPLUATATION_MEDI IS NOT NULL AND NOT isnan(YEARS_BEGINEXPLUATATION_MEDI))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (YEARS_BEGINEXPLUATATION_MEDI IS NOT NULL AND NOT isnan(YEARS_BEGINEXPLUATATION_MEDI))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(YEARS_BEGINEXPLUATATION_MEDI) THEN NULL ELSE YEARS_BEGINEXPLUATATION_MEDI END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLOORSMAX_MEDI' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLOORSMAX_MEDI IS NOT NULL AND NOT isnan(FLOORSMAX_MEDI))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLOORSMAX_MEDI IS NOT NULL AND NOT isnan(FLOORSMAX_MEDI))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(FLOORSMAX_MEDI) THEN NULL ELSE FLOORSMAX_MEDI END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'DAYS_LAST_PHONE_CHANGE' AS column_name, (SELECT count(*) FILTER (WHERE NOT (DAYS_LAST_PHONE_CHANGE IS NOT NULL AND NOT isnan(DAYS_LAST_PHONE_CHANGE))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (DAYS_LAST_PHONE_CHANGE IS NOT NULL AND NOT isnan(DAYS_LAST_PHONE_CHANGE))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(DAYS_LAST_PHONE_CHANGE) THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_2' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_2 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_2 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_2 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_3' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_3 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_3 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_3 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_4' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_4 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_4 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_4 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_5' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_5 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_5 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_5 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_6' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_6 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_6 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_6 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_7' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_7 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_7 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_7 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_8' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_8 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_8 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_8 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_9' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_9 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_9 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_9 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_10' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_10 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_10 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_10 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_11' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_11 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_11 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_11 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_12' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_12 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_12 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_12 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_13' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_13 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_13 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_13 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_14' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_14 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_14 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_14 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_15' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_15 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_15 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_15 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_16' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_16 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_16 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_16 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_17' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_17 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_17 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_17 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_18' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_18 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_18 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_18 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_19' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_19 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_19 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_19 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_20' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_20 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_20 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_20 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'FLAG_DOCUMENT_21' AS column_name, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_21 IS NOT NULL)) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (FLAG_DOCUMENT_21 IS NOT NULL)) / count(*) FROM application_test) AS missing_test, (SELECT avg(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) FROM application_train) AS mean_train, (SELECT avg(CAST(FLAG_DOCUMENT_21 AS DOUBLE)) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'AMT_REQ_CREDIT_BUREAU_DAY' AS column_name, (SELECT count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_DAY IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_DAY))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_DAY IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_DAY))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_DAY) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_DAY END) FROM application_test) AS mean_test
-UNION ALL
-SELECT 'AMT_REQ_CREDIT_BUREAU_YEAR' AS column_name, (SELECT count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_YEAR IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_YEAR))) / count(*) FROM application_train) AS missing_train, (SELECT count(*) FILTER (WHERE NOT (AMT_REQ_CREDIT_BUREAU_YEAR IS NOT NULL AND NOT isnan(AMT_REQ_CREDIT_BUREAU_YEAR))) / count(*) FROM application_test) AS missing_test, (SELECT avg(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) FROM application_train) AS mean_train, (SELECT avg(CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END) FROM application_test) AS mean_test
+WITH tr AS (
+  SELECT column_name, (count(*) - count(value)) / count(*) AS missing, avg(TRY_CAST(value AS DOUBLE)) FILTER (WHERE column_name IN ['SK_ID_CURR', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS mean
+  FROM (
+    SELECT column_name, CASE WHEN column_name IN ['AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_REGISTRATION', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR'] AND isnan(TRY_CAST(value AS DOUBLE)) THEN NULL ELSE value END AS value
+    FROM (SELECT CAST(COLUMNS(lambda c: c IN ['SK_ID_CURR', 'NAME_CONTRACT_TYPE', 'CODE_GENDER', 'FLAG_OWN_CAR', 'FLAG_OWN_REALTY', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'NAME_TYPE_SUITE', 'NAME_INCOME_TYPE', 'NAME_EDUCATION_TYPE', 'NAME_FAMILY_STATUS', 'NAME_HOUSING_TYPE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'OCCUPATION_TYPE', 'CNT_FAM_MEMBERS', 'WEEKDAY_APPR_PROCESS_START', 'ORGANIZATION_TYPE', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS VARCHAR) FROM application_train)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+  ) GROUP BY column_name
+), te AS (
+  SELECT column_name, (count(*) - count(value)) / count(*) AS missing, avg(TRY_CAST(value AS DOUBLE)) FILTER (WHERE column_name IN ['SK_ID_CURR', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS mean
+  FROM (
+    SELECT column_name, CASE WHEN column_name IN ['AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'DAYS_REGISTRATION', 'CNT_FAM_MEMBERS', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR'] AND isnan(TRY_CAST(value AS DOUBLE)) THEN NULL ELSE value END AS value
+    FROM (SELECT CAST(COLUMNS(lambda c: c IN ['SK_ID_CURR', 'NAME_CONTRACT_TYPE', 'CODE_GENDER', 'FLAG_OWN_CAR', 'FLAG_OWN_REALTY', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'NAME_TYPE_SUITE', 'NAME_INCOME_TYPE', 'NAME_EDUCATION_TYPE', 'NAME_FAMILY_STATUS', 'NAME_HOUSING_TYPE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'OCCUPATION_TYPE', 'CNT_FAM_MEMBERS', 'WEEKDAY_APPR_PROCESS_START', 'ORGANIZATION_TYPE', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS VARCHAR) FROM application_test)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+  ) GROUP BY column_name
+), names AS (
+  SELECT unnest(['SK_ID_CURR', 'NAME_CONTRACT_TYPE', 'CODE_GENDER', 'FLAG_OWN_CAR', 'FLAG_OWN_REALTY', 'CNT_CHILDREN', 'AMT_INCOME_TOTAL', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE', 'NAME_TYPE_SUITE', 'NAME_INCOME_TYPE', 'NAME_EDUCATION_TYPE', 'NAME_FAMILY_STATUS', 'NAME_HOUSING_TYPE', 'DAYS_BIRTH', 'DAYS_EMPLOYED', 'DAYS_REGISTRATION', 'DAYS_ID_PUBLISH', 'OCCUPATION_TYPE', 'CNT_FAM_MEMBERS', 'WEEKDAY_APPR_PROCESS_START', 'ORGANIZATION_TYPE', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'YEARS_BEGINEXPLUATATION_MEDI', 'FLOORSMAX_MEDI', 'DAYS_LAST_PHONE_CHANGE', 'FLAG_DOCUMENT_2', 'FLAG_DOCUMENT_3', 'FLAG_DOCUMENT_4', 'FLAG_DOCUMENT_5', 'FLAG_DOCUMENT_6', 'FLAG_DOCUMENT_7', 'FLAG_DOCUMENT_8', 'FLAG_DOCUMENT_9', 'FLAG_DOCUMENT_10', 'FLAG_DOCUMENT_11', 'FLAG_DOCUMENT_12', 'FLAG_DOCUMENT_13', 'FLAG_DOCUMENT_14', 'FLAG_DOCUMENT_15', 'FLAG_DOCUMENT_16', 'FLAG_DOCUMENT_17', 'FLAG_DOCUMENT_18', 'FLAG_DOCUMENT_19', 'FLAG_DOCUMENT_20', 'FLAG_DOCUMENT_21', 'AMT_REQ_CREDIT_BUREAU_DAY', 'AMT_REQ_CREDIT_BUREAU_YEAR']) AS column_name, unnest(range(0, 51)) AS pos
+)
+SELECT n.column_name, tr.missing AS missing_train, te.missing AS missing_test, tr.mean AS mean_train, te.mean AS mean_test
+FROM names n JOIN tr ON n.column_name = tr.column_name JOIN te ON n.column_name = te.column_name
