@@ -298,7 +298,8 @@ def _heavy_links(documents: DataFrame, sets: DataFrame, holders: DataFrame, ligh
     parities = sets.groupBy("node").agg(F.first("parity").alias("parity"))
     lists = materialize(lists.join(parities, "node"))
 
-    member = F.struct("n", "node", "place", "parity")
+    # The least edited member of a group of copies has the fewest shingles of its own before a shared one.
+    member = F.struct("place", "n", "node", "parity")
     first = lists.groupBy("key").agg(F.min(member).alias("x"))
     near = lists.select("key", member.alias("y")).join(first, "key").where("x.node <> y.node").where(_possible("x", "y", percent))
     tried = materialize(near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
