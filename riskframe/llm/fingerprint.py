@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.textscan import SYMBOL, U64, WHITE_SPACE, hash_spans, mix, runs
+from riskframe.llm.textscan import SYMBOL, U64, WHITE_SPACE, hand_over_texts, hash_spans, mix, runs
 
 HASHES = 3
 SALTS = mix(np.arange(1, HASHES + 1, dtype=U64))
@@ -167,6 +167,7 @@ def fingerprint_versions(documents: DataFrame, doc_id: str = "doc_id", text: str
     the range before it as a guest.
     """
     spark = documents.sparkSession
+    hand_over_texts(spark)
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     borders = sorted({int(b) for b in rows.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.2 / parts)}) if parts > 1 else []

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.textscan import MULTIPLIER, U64, mix, row_of, slices, words
+from riskframe.llm.textscan import MULTIPLIER, U64, hand_over_texts, mix, row_of, slices, words
 from riskframe.session import materialize
 
 COUNTER_BITS = 18
@@ -237,14 +237,27 @@ def _heavy_rows(width: int, percent: int, least_size: int, frequency):
     return rows
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], least_rows: int = 50_000) -> Iterator[list[pa.RecordBatch]]:
+    """Batches of short rows in groups of at least ``least_rows`` rows."""
+    several, n = [], 0
+    for batch in batches:
+        several.append(batch)
+        n += batch.num_rows
+        if n >= least_rows:
+            yield several
+            several, n = [], 0
+    if several:
+        yield several
+
+
 def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop lists with one member. Rows come sorted by key and node; a repeated node counts once.
 
     Entries of lists that are dealt to several parts always pass.
     """
     held, held_stays = None, False
-    for batch in batches:
-        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+    for several in _gathered(batches):
+        rows = pa.Table.from_batches([*several] if held is None else [held, *several]).combine_chunks()
         if not rows.num_rows:
             continue
         key, node, salt = (rows.column(c).to_numpy() for c in ("key", "node", "salt"))
@@ -326,6 +339,7 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     empty table gives an empty result. Other columns are not read.
     """
     spark = documents.sparkSession
+    hand_over_texts(spark)
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = materialize(documents.mapInArrow(_set_rows(width), SET_ROW))
     sets = rows.where("node IS NOT NULL").drop("block", "counters")

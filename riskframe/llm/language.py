@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.textscan import LOWER_CASE, MULTIPLIER, U64, slices
+from riskframe.llm.textscan import LOWER_CASE, MULTIPLIER, U64, hand_over_texts, slices
 
 SIZES = (2, 3, 4)  # bytes per n-gram
 BUCKET_BITS = 15
@@ -176,6 +176,7 @@ def identify_language(documents: DataFrame, model: LanguageModel | None, text: s
                 scores.append(chances[np.arange(len(best)), best])
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang", "score"])
 
+    hand_over_texts(documents.sparkSession)
     has_letter = F.coalesce(F.col(text).rlike(LETTER_PATTERN), F.lit(False))
     columns = [F.col(c) for c in documents.columns if c not in ("lang_pred", "score", "lang_accepted")]
     if model is None:

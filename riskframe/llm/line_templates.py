@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.textscan import MULTIPLIER, U64, mix, row_of, runs, slices, words
+from riskframe.llm.textscan import MULTIPLIER, U64, hand_over_texts, mix, row_of, runs, slices, words
 from riskframe.session import materialize
 
 LEADING_WORDS = 3
@@ -89,6 +89,7 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
     the different texts that hold it. All rows and other columns stay; a text may become
     empty. NULL stays NULL, and texts without such lines stay as they are.
     """
+    hand_over_texts(documents.sparkSession)
     marked = documents.withColumn("_text_hash", F.xxhash64(text))
     lines = materialize(marked.select(F.col(doc_id).cast("long"), "_text_hash", text).mapInArrow(_line_rows, LINE))
     templates = lines.select("*", F.explode(F.array_distinct("templates")).alias("template"))

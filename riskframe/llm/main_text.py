@@ -15,11 +15,12 @@ from functools import cache
 from html import unescape
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from riskframe.llm.labelled_blocks import LABELLED_PAGES
+from riskframe.llm.textscan import hand_over_texts
 
 # Elements within a line of text; all others end a block.
 INLINE = set(
@@ -183,16 +184,21 @@ def main_text(html: str | None, tree: Tree) -> str:
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Add ``text`` and ``n_chars`` to every row: the page's main text and its number of characters.
+    """Replace the column ``html`` by ``text`` and ``n_chars``: the page's main text and its number of characters.
 
-    The whole page is read. NULL html and pages without main text give an empty text.
-    Columns of the same names are replaced.
+    The whole page is read; all rows and other columns stay, but columns that are already
+    called text or n_chars are replaced. NULL html and pages without main text give an
+    empty text.
     """
+    hand_over_texts(pages.sparkSession)
     tree = main_text_tree()
+    kept = [c for c in pages.columns if c not in (html, "text", "n_chars")]
 
-    @F.pandas_udf("string")
-    def extract(column: pd.Series) -> pd.Series:
-        return column.map(lambda page: main_text(page, tree))
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [main_text(page, tree) for page in batch.column(len(kept)).to_pylist()]
+            columns = [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
+            yield pa.record_batch(columns, [*kept, "text", "n_chars"])
 
-    kept = [F.col(c) for c in pages.columns if c not in ("text", "n_chars")]
-    return pages.select(*kept, extract(F.col(html)).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    schema = StructType([*(pages.schema[c] for c in kept), StructField("text", StringType()), StructField("n_chars", LongType())])
+    return pages.select(*kept, html).mapInArrow(extract, schema)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.textscan import hand_over_texts
 from riskframe.llm.word_tokens import WordTokenizer
 from riskframe.session import materialize
 
@@ -53,6 +54,7 @@ def _piece_rows(tokenizer_path: str, capacity: int):
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's token ids with an end mark, cut into pieces of at most ``capacity``: place, length and checksum."""
+    hand_over_texts(documents.sparkSession)
     rows = documents.select(F.col(doc_id).cast("long"), F.col(text))
     return rows.mapInArrow(_piece_rows(tokenizer_path, capacity), PIECE)
 

@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 U64 = np.uint64
 
@@ -25,6 +27,17 @@ LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[ord("A") : ord("Z") + 1] += 32
 
 
+def hand_over_texts(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in batches of BATCH_ROWS.
+
+    Spark's default of 10,000 rows makes buffers of tens of megabytes for whole texts, which
+    cost more time than the work on them. A session with another setting keeps it.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (the splitmix64 finaliser)."""
     x = x.astype(U64, copy=True)

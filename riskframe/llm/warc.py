@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.textscan import hand_over_texts
 from riskframe.session import checkpoint_root, materialize
 
 VERSION = b"WARC/1.1"
@@ -159,6 +160,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     The files go through Spark's text sink, which writes a string's bytes as they are and
     commits whole files only, so a lost executor leaves no partial archive behind.
     """
+    hand_over_texts(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     digests = rows.where(F.octet_length("html") >= least_bytes).select("page_id", base32_sha1(F.col("html")).alias("digest"))
     groups = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least <> refers_to")
