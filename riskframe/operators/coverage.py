@@ -11,12 +11,13 @@ KEY = "SK_ID_CURR"
 
 
 def _coverage(per_key: DataFrame, applicants: DataFrame, name: str) -> DataFrame:
-    """``per_key`` holds ``(SK_ID_CURR, n)`` row counts; a NULL key never matches."""
+    """``per_key`` holds ``(SK_ID_CURR, n, unmatched)`` row counts; unmatched is NULL where
+    the applicant tables decide. A NULL key never matches."""
     joined = per_key.join(applicants.withColumn("_known", F.lit(1)), KEY, "left")
     return joined.agg(
         F.count(F.when(F.col("_known").isNotNull(), F.lit(1))).alias("n_applicants"),
-        F.sum("n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0)).alias("n_unmatched"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.coalesce("unmatched", F.when(F.col("_known").isNull(), F.col("n")))), F.lit(0)).alias("n_unmatched"),
     ).select(F.lit(name).alias("table_name"), "n_applicants", F.col("n_rows").cast("bigint"), F.col("n_unmatched").cast("bigint"))
 
 
@@ -32,11 +33,13 @@ def history_coverage(tables: dict[str, DataFrame]) -> DataFrame:
     )
     parts = []
     for name in ("bureau", "previous_application", "pos_cash_balance", "credit_card_balance", "installments_payments"):
-        per_key = tables[name].groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+        per_key = tables[name].groupBy(KEY).agg(F.count(F.lit(1)).alias("n"), F.lit(None).cast("bigint").alias("unmatched"))
         parts.append(_coverage(per_key, applicants, name))
     per_credit = tables["bureau_balance"].groupBy("SK_ID_BUREAU").agg(F.count(F.lit(1)).alias("n"))
-    linked = per_credit.join(bureau_bridge(tables["bureau"]), "SK_ID_BUREAU", "left")
-    per_applicant = linked.groupBy(KEY).agg(F.sum("n").alias("n"))
+    bridge = bureau_bridge(tables["bureau"]).withColumn("_credit", F.lit(1))
+    linked = per_credit.join(bridge, "SK_ID_BUREAU", "left")
+    orphans = F.sum(F.when(F.col("_credit").isNull(), F.col("n")).otherwise(0))
+    per_applicant = linked.groupBy(KEY).agg(F.sum("n").alias("n"), orphans.alias("unmatched"))
     parts.append(_coverage(per_applicant, applicants, "bureau_balance"))
     out = parts[0]
     for p in parts[1:]:

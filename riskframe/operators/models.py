@@ -38,12 +38,23 @@ WEIGHT_COL = "_weight"
 VECTOR_COL = "_features"
 
 
+# Rows are dealt to this many partitions by a hash of their values before a fit, so that the
+# learner draws the same samples however the rows arrived. Large tables need more.
+FIT_PARTITIONS = 8
+
+
 @dataclass
 class Preset:
+    """Settings of a boosted-tree learner.
+
+    With ``validation``, that share of the rows is kept out of the fit, which stops once a
+    further tree no longer lowers the loss there; ``maxIter`` is then the most trees.
+    """
+
     name: str
     params: dict
     class_weight: str | None = None  # None, 'ratio' or 'balanced'
-    patience: int | None = None
+    validation: float | None = None
 
     def sized(self, trees: int | None = None, **overrides) -> Preset:
         p = copy.deepcopy(self)
@@ -56,29 +67,16 @@ class Preset:
 PRESETS: dict[str, Preset] = {
     "deep": Preset(
         "deep",
-        dict(
-            maxIter=5339,
-            stepSize=0.00313,
-            maxDepth=7,
-            minInstancesPerNode=191,
-            subsamplingRate=0.848,
-            featureSubsetStrategy="0.444",
-        ),
-        class_weight=None,
-        patience=100,
+        dict(maxIter=100, stepSize=0.1, maxDepth=7, minInstancesPerNode=20, subsamplingRate=0.848, featureSubsetStrategy="0.444"),
+        validation=0.1,
     ),
     "shallow": Preset(
         "shallow",
-        dict(maxIter=1042, stepSize=0.0556, maxDepth=3, subsamplingRate=0.879, featureSubsetStrategy="0.911"),
+        dict(maxIter=100, stepSize=0.1, maxDepth=3, subsamplingRate=0.879, featureSubsetStrategy="0.911"),
         class_weight="ratio",
-        patience=75,
-    ),
-    "medium": Preset(
-        "medium",
-        dict(maxIter=1383, stepSize=0.0423, maxDepth=5, maxBins=72),
-        class_weight="balanced",
-        patience=75,
+        validation=0.1,
     ),
+    "medium": Preset("medium", dict(maxIter=100, stepSize=0.1, maxDepth=5, maxBins=72), class_weight="balanced", validation=0.1),
 }
 
 
@@ -137,13 +135,17 @@ def assemble(prepared: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR_COL).transform(prepared)
 
 
-def fit_gbt(prepared: DataFrame, features: Sequence[str], preset: Preset, seed: int = 42):
-    """Fit boosted trees on prepared rows (with ``_label``)."""
+def fit_gbt(prepared: DataFrame, features: Sequence[str], preset: Preset, seed: int = 42, partitions: int = FIT_PARTITIONS):
+    """Fit boosted trees on prepared rows (with ``_label``); the same rows, seed and partitions give the same model."""
     data = assemble(_with_weights(prepared, preset.class_weight), features)
-    gbt = GBTClassifier(
-        featuresCol=VECTOR_COL, labelCol=LABEL_COL, weightCol=WEIGHT_COL, seed=seed, **preset.params
-    )
-    return gbt.fit(data)
+    place = F.xxhash64(LABEL_COL, *[F.col(f"`{c}`") for c in features])
+    data = data.select(LABEL_COL, WEIGHT_COL, VECTOR_COL, place.alias("_place"))
+    gbt = GBTClassifier(featuresCol=VECTOR_COL, labelCol=LABEL_COL, weightCol=WEIGHT_COL, seed=seed, **preset.params)
+    if preset.validation:
+        kept_out = F.pmod(F.xxhash64("_place", F.lit(seed)), F.lit(1000)) < int(1000 * preset.validation)
+        data = data.withColumn("_validation", kept_out)
+        gbt = gbt.setValidationIndicatorCol("_validation")
+    return gbt.fit(data.repartition(partitions, "_place").sortWithinPartitions("_place"))
 
 
 def fit_logistic(prepared: DataFrame, features: Sequence[str], seed: int = 42):

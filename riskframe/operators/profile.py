@@ -87,8 +87,8 @@ def column_counts(df: DataFrame, zeros: bool = True, means: bool = False) -> Dat
     cols = ["column_name", "position", "spark_type", "family", "n_rows", "n_present"]
     cols += ["n_zero"] if zeros else []
     cols += ["mean"] if means else []
-    # One row per column on both sides.
-    return info.join(stats, "column_name", "left").select(*cols).orderBy("position")
+    # One row per column on both sides; an empty table has no statistics and counts 0.
+    return info.join(stats, "column_name", "left").select(*cols).fillna(0, [c for c in cols if c.startswith("n_")]).orderBy("position")
 
 
 def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
@@ -291,22 +291,25 @@ def cardinality(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column in one pass."""
+def approx_cardinality(df: DataFrame, precision: int = 14, exact_up_to: int = 100) -> DataFrame:
+    """Distinct counts of every column from one sketch per column.
+
+    Columns whose estimate lies near or below ``exact_up_to`` are counted exactly in a
+    second pass; their values are few, so they fit into one set per column.
+    """
     fields = df.schema.fields
-    wide = df.agg(
-        *[
-            F.approx_count_distinct(
-                nan_to_null(F.col(f"`{f.name}`")) if is_floating(f.dataType) else F.col(f"`{f.name}`"), rsd
-            ).alias(f"d{i}")
-            for i, f in enumerate(fields)
-        ]
-    )
-    structs = [
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").alias("n_distinct_approx"))
-        for i, f in enumerate(fields)
-    ]
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+
+    def value(f):
+        column = nan_to_null(F.col(f"`{f.name}`")) if is_floating(f.dataType) else F.col(f"`{f.name}`")
+        return column.cast("string")
+
+    estimates = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(value(f), precision)).alias(f"d{i}") for i, f in enumerate(fields)]).first()
+    counts = {f.name: estimates[i] or 0 for i, f in enumerate(fields)}
+    few = [f for f in fields if counts[f.name] <= 1.5 * exact_up_to]
+    if few:
+        exact = df.agg(*[F.size(F.collect_set(value(f))).alias(f"d{i}") for i, f in enumerate(few)]).first()
+        counts |= {f.name: exact[i] for i, f in enumerate(few)}
+    return df.sparkSession.createDataFrame(list(counts.items()), "column_name string, n_distinct_approx bigint")
 
 
 def class_balance(df: DataFrame, label: str = "TARGET") -> DataFrame:

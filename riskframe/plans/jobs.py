@@ -7,6 +7,7 @@ tables they need and hand them to the DataFrame-level functions.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from riskframe.operators import synthesis as synth
 from riskframe.plans import features as feat
 from riskframe.session import checkpoint_root, materialize
 from riskframe.sources import sinks
-from riskframe.sources.tables import CREDIT_TABLES, load_tables, read_table, read_tables
+from riskframe.sources.tables import CREDIT_TABLES, hadoop_path, load_tables, read_table, read_tables
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -429,8 +430,12 @@ def synthesize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_credit_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the eight tables (columnar copies first, delimited text otherwise,
-    copies made in the shared folder) and report their shapes."""
-    loaded = load_tables(spark, folder, CREDIT_TABLES, copy_folder=f"{checkpoint_root(spark)}/columnar")
+    copies made in the shared folder) and report their shapes. Copies are kept by the
+    full path of their source, so that folders do not mix."""
+    files, path = hadoop_path(spark, folder)
+    source = files.makeQualified(path).toString()
+    copies = f"{checkpoint_root(spark)}/columnar/{hashlib.sha256(source.encode()).hexdigest()[:32]}"
+    loaded = load_tables(spark, folder, CREDIT_TABLES, copy_folder=copies)
     out = None
     for name, df in loaded.items():
         row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -4,14 +4,14 @@ imputation, attribution and the selection run.
 
 Every job starts from the applicant feature matrix, materialised once in the
 shared checkpoint folder; folds come from the hashed stratified split, so
-all jobs and reruns see the same folds. Query sizes (tree counts) are kept
-small here so a job finishes in minutes on one machine; the library presets
-in :mod:`riskframe.operators.models` keep the full sizes.
+all jobs and reruns see the same folds. The learners are the presets in
+:mod:`riskframe.operators.models`, which stop early on rows kept out of each fit.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import uuid
 from dataclasses import dataclass
@@ -31,7 +31,7 @@ from riskframe.operators.tuning import Param, tune
 from riskframe.plans import features as feat
 from riskframe.session import checkpoint_root, materialize
 from riskframe.sources import sinks
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import CREDIT_TABLES, read_table, read_tables, table_stamp
 
 log = logging.getLogger(__name__)
 
@@ -40,26 +40,14 @@ LABEL = "TARGET"
 SEED = 42
 FOLDS = 5
 
-# Sizes used by the jobs below (full sizes live in the presets).
-CV_TREES = 20
-SCORE_TREES = 30
-SELECTION_TREES = 10
 IMPORTANCE_TREES = 100
 IMPORTANCE_DEPTH = 5
-STOPPING_TREES = 120
+MOST_TREES = 200  # of the curve that the best tree count is chosen from
 PATIENCE = 75
 META_TREES = 500
 BASE_MODELS = {"lgb": "deep", "cat": "medium", "xgb": "shallow"}
 
 
-def _quick(name: str, trees: int) -> mdl.Preset:
-    """A preset cut to ``trees`` trees with a rate and leaf size suited to small data."""
-    p = mdl.PRESETS[name].sized(trees=trees, stepSize=0.1)
-    if "minInstancesPerNode" in p.params:
-        p.params["minInstancesPerNode"] = 20
-    return p
-
-
 @dataclass
 class Frames:
     """The matrix split into prepared training and test rows, with folds."""
@@ -108,7 +96,7 @@ def _run_folder(spark: SparkSession, kind: str) -> str:
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold stratified cross validation of the 'shallow' preset."""
     fr = build_frames(spark, folder)
-    return mdl.cross_validate(fr.train, fr.features, _quick("shallow", CV_TREES), KEY)
+    return mdl.cross_validate(fr.train, fr.features, mdl.PRESETS["shallow"], KEY)
 
 
 def importance_table(fr: Frames, features: list[str], trees: int = IMPORTANCE_TREES) -> DataFrame:
@@ -134,7 +122,7 @@ def best_iteration(spark: SparkSession, folder: str) -> DataFrame:
     fr = build_frames(spark, folder)
     part = split.holdout_split(fr.train.select(KEY, mdl.LABEL_COL), KEY, mdl.LABEL_COL, 0.2, SEED).select(KEY, "is_holdout")
     data = fr.train.join(part, KEY)
-    preset = mdl.Preset("stopping", dict(maxIter=STOPPING_TREES, stepSize=0.1, maxDepth=3))
+    preset = mdl.Preset("stopping", dict(maxIter=MOST_TREES, stepSize=0.1, maxDepth=3))
     model = mdl.fit_gbt(data.where(F.col("is_holdout") == 0), fr.features, preset, seed=SEED)
     ens = tr.model_ensemble(model, spark)
     staged = tr.staged_log_odds(data.where(F.col("is_holdout") == 1), ens, KEY, fr.features, mdl.LABEL_COL)
@@ -161,7 +149,7 @@ def stopping_curve(curve: list[tuple[int, float]], patience: int) -> list[tuple[
 def single_model_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the 'shallow' preset on every labelled applicant and score the test applicants."""
     fr = build_frames(spark, folder)
-    model = mdl.fit_gbt(fr.train, fr.features, _quick("shallow", SCORE_TREES), seed=SEED)
+    model = mdl.fit_gbt(fr.train, fr.features, mdl.PRESETS["shallow"], seed=SEED)
     scores = materialize(mdl.predict_proba(model, fr.test, fr.features, [KEY]).select(KEY, F.col("score").alias(LABEL)))
     sinks.write_scores(scores, f"{_run_folder(spark, 'submissions')}/submission.csv")
     return scores
@@ -187,7 +175,7 @@ def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold and fold-averaged test scores for the three presets; writes
     score files per model and reports pooled out-of-fold AUC."""
     fr = build_frames(spark, folder)
-    presets = {name: _quick(name, CV_TREES) for name in ("deep", "shallow", "medium")}
+    presets = {name: mdl.PRESETS[name] for name in ("deep", "shallow", "medium")}
     scores = oof_scores(fr, presets)
     run = _run_folder(spark, "scores")
     for name in presets:
@@ -242,7 +230,7 @@ def stacked_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted (500 depth-3 trees) and linear meta-models over the three base
     models' out-of-fold scores; one submission file per meta-model."""
     fr = build_frames(spark, folder)
-    scores = oof_scores(fr, {name: _quick(name, CV_TREES) for name in ("deep", "shallow", "medium")})
+    scores = oof_scores(fr, {name: mdl.PRESETS[name] for name in ("deep", "shallow", "medium")})
     train, test = meta_frames(scores)
     train, test = materialize(train), materialize(test)
     run = _run_folder(spark, "stacking")
@@ -260,7 +248,6 @@ def stacked_submission(spark: SparkSession, folder: str) -> DataFrame:
 # -- search ------------------------------------------------------------------------
 
 SEARCH_SPACE = (
-    Param("maxIter", "int", 10, 20),
     Param("maxDepth", "int", 3, 5),
     Param("stepSize", "log", 0.01, 0.3),
     Param("subsamplingRate", "uniform", 0.8, 1.0),
@@ -268,17 +255,19 @@ SEARCH_SPACE = (
 SEARCH_TRIALS = 4
 
 
-def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Random search over the 'shallow' preset with fold-level abandonment.
+def hyperparameter_search(spark: SparkSession, folder: str, preset: str = "shallow", trials: int = SEARCH_TRIALS) -> DataFrame:
+    """Random search around a preset with fold-level abandonment.
 
-    Trials are recorded under a folder named after the inputs, so a rerun
-    after a stop resumes from the recorded trials.
+    Trials are recorded under a folder named after the inputs, their sizes and their
+    times of change, so a rerun after a stop resumes from the recorded trials and changed
+    tables start a new search. The best settings are written beside the trials.
     """
     fr = build_frames(spark, folder)
-    tag = hashlib.md5(f"{folder}|shallow|{SEED}|{SEARCH_SPACE}|{__version__}".encode()).hexdigest()[:16]
+    inputs = [table_stamp(spark, folder, name) for name in CREDIT_TABLES]
+    tag = hashlib.md5(f"{inputs}|{mdl.PRESETS[preset]}|{SEED}|{SEARCH_SPACE}|{__version__}".encode()).hexdigest()[:16]
     store = f"{checkpoint_root(spark)}/search/{tag}"
-    table, best = tune(fr.train, fr.features, mdl.PRESETS["shallow"], SEARCH_SPACE, SEARCH_TRIALS, KEY, store=store, seed=SEED)
-    log.info("best settings: %s", best)
+    table, best = tune(fr.train, fr.features, mdl.PRESETS[preset], SEARCH_SPACE, trials, KEY, store=store, seed=SEED)
+    spark.createDataFrame([(json.dumps(best),)], "settings string").coalesce(1).write.text(f"{store}-best/{uuid.uuid4().hex}")
     return table
 
 
@@ -307,17 +296,17 @@ def ext_source_imputation(spark: SparkSession, folder: str) -> DataFrame:
 # -- attribution and selection -----------------------------------------------------
 
 
-def _holdout_model(fr: Frames, trees: int = SELECTION_TREES):
+def _holdout_model(fr: Frames, preset: mdl.Preset = mdl.PRESETS["shallow"]):
     part = split.holdout_split(fr.train.select(KEY, mdl.LABEL_COL), KEY, mdl.LABEL_COL, 0.2, SEED).select(KEY, "is_holdout")
     data = fr.train.join(part, KEY)
-    model = mdl.fit_gbt(data.where(F.col("is_holdout") == 0), fr.features, _quick("shallow", trees), seed=SEED)
+    model = mdl.fit_gbt(data.where(F.col("is_holdout") == 0), fr.features, preset, seed=SEED)
     return model, data.where(F.col("is_holdout") == 1)
 
 
-def shap_table(fr: Frames, trees: int = SELECTION_TREES) -> DataFrame:
+def shap_table(fr: Frames, preset: mdl.Preset = mdl.PRESETS["shallow"]) -> DataFrame:
     """TreeSHAP contributions on the 20% holdout of a model fitted on the other 80%."""
     spark = fr.train.sparkSession
-    model, holdout = _holdout_model(fr, trees)
+    model, holdout = _holdout_model(fr, preset)
     ens = tr.model_ensemble(model, spark)
     contrib = tr.shap_frame(holdout, ens, KEY, fr.features)
     names = F.create_map(*[x for f in fr.features for x in (F.lit(f), F.lit(_original_name(f)))])
@@ -384,7 +373,7 @@ def elimination_curve(spark: SparkSession, folder: str) -> DataFrame:
         gone = set(weakest[:n])
         sets.append([f for f in fr.features if f not in gone])
         dropped.append(_original_name(weakest[n - 1]))
-    results = _cv_many(fr, sets, _quick("shallow", SELECTION_TREES))
+    results = _cv_many(fr, sets, mdl.PRESETS["shallow"])
     rows = [(n, len(fr.features) - n, dropped[n - 1], m, s) for n, (m, s) in zip(range(1, 21), results)]
     return spark.createDataFrame(rows, "n_dropped int, n_features int, dropped string, mean_auc double, std_auc double")
 
@@ -397,7 +386,7 @@ def auc_drop_importance(spark: SparkSession, folder: str) -> DataFrame:
     chosen = [r["feature"] for r in ranked.orderBy("rank").select("feature").collect()]
     fr = build_frames(spark, folder, chosen)
     sets = [fr.features] + [[f for f in fr.features if f != g] for g in fr.features]
-    results = _cv_many(fr, sets, _quick("shallow", SELECTION_TREES))
+    results = _cv_many(fr, sets, mdl.PRESETS["shallow"])
     base = results[0][0]
     rows = [
         (_original_name(g), base, m, None if base is None or m is None else base - m)
@@ -421,7 +410,7 @@ def feature_selection_run(spark: SparkSession, folder: str) -> DataFrame:
     survivors = sel.kept_features(basic, numeric)
 
     fr = build_frames(spark, folder, survivors)
-    importance = importance_table(fr, fr.features, trees=SELECTION_TREES * 3)
+    importance = importance_table(fr, fr.features)
     imp = importance.select("feature", F.col("splits").cast("double").alias("importance"))
     elbow = sel.select_by_elbow(imp)
     after_elbow = sel.kept_features(elbow, survivors)

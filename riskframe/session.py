@@ -31,8 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     A cluster names it in ``spark.checkpoint.dir`` (or through
     ``SparkContext.setCheckpointDir``); that setting is used as it is. Only
-    when neither is set -- a local run or a test -- a fresh folder is made
-    and registered, so later calls in the same session share it.
+    when neither is set and everything runs on one machine, a fresh folder is
+    made and registered, so later calls in the same session share it.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="riskframe-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -181,12 +181,12 @@ def read_csv(spark: SparkSession, path: str, schema: list[tuple[str, str]] | Non
     """
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True, escape='"')
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"')
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     declared = dict(schema)
     cols = []
     for name in raw.columns:
         c = F.col(f"`{name}`")
-        cleaned = F.when(F.trim(c).isin("", "NaN", "nan"), F.lit(None)).otherwise(c)
+        cleaned = F.when(c.isin("", "NaN"), F.lit(None)).otherwise(c)
         if name in declared and declared[name] != "string":
             cols.append(cleaned.cast(declared[name]).alias(name))
         else:
@@ -214,6 +214,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def table_stamp(spark: SparkSession, folder: str, name: str) -> tuple[str, int, int]:
+    """(path, bytes, time of the last change) of a table's files."""
+    fs, p = hadoop_path(spark, table_path(folder, name))
+    return fs.makeQualified(p).toString(), fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
+
+
 def load_tables(
     spark: SparkSession,
     folder: str,
@@ -222,7 +228,7 @@ def load_tables(
 ) -> dict[str, DataFrame]:
     """Load tables, preferring columnar copies and making them when missing.
 
-    Per table: an existing ``NAME.parquet`` (in ``copy_folder`` or ``folder``)
+    Per table: an existing ``NAME.parquet`` (in ``folder`` or ``copy_folder``)
     is used as it is. Otherwise ``NAME.csv`` is read with the declared types
     and written once as Parquet to ``copy_folder`` (default ``folder``); the
     copy is staged under a fresh name and renamed into place, so a run that
@@ -233,12 +239,12 @@ def load_tables(
     out: dict[str, DataFrame] = {}
     for name in names:
         schema = SCHEMAS.get(name)
-        copies = [table_path(copy_folder, name), table_path(folder, name)]
+        copies = [table_path(folder, name), table_path(copy_folder, name)]
         existing = next((p for p in copies if path_exists(spark, p)), None)
         if existing is None:
             csv = table_path(folder, name, "csv")
             if not path_exists(spark, csv):
-                raise FileNotFoundError(f"table {name}: neither {copies[0]} nor {csv} exists")
+                raise FileNotFoundError(f"table {name}: neither {copies[-1]} nor {csv} exists")
             df = read_csv(spark, csv, schema)
             if schema is not None:
                 check_columns(name, df, schema)

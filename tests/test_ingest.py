@@ -37,3 +37,18 @@ def test_missing_table_and_column(spark):
     write_csv(folder, "bureau_balance", ["SK_ID_BUREAU", "STATUS"], [["1", "C"]])
     with pytest.raises(ValueError, match="bureau_balance.*MONTHS_BALANCE"):
         T.load_tables(spark, folder, ["bureau_balance"])
+
+
+def test_two_folders_keep_their_own_rows_and_texts(spark, monkeypatch):
+    from riskframe.plans import jobs
+
+    monkeypatch.setattr(jobs, "CREDIT_TABLES", ["bureau_balance"])
+    counts = []
+    for n in (2, 3):
+        folder = tempfile.mkdtemp(prefix="riskframe-ingest-test-")
+        # Made-up rows: a text that reads "nan" and one that is a single space are values.
+        write_csv(folder, "bureau_balance", ["SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS"], [["1", "0", "nan"], ["2", "0", " "], ["3", "0", "C"]][:n])
+        counts.append(jobs.ingest_credit_tables(spark, folder).first()["n_rows"])
+        loaded = T.read_csv(spark, os.path.join(folder, "bureau_balance.csv"), T.SCHEMAS["bureau_balance"])
+        assert {r["STATUS"] for r in loaded.collect()} >= {"nan", " "}
+    assert counts == [2, 3]
