@@ -26,6 +26,7 @@ from riskframe.llm.textscan import SYMBOL, U64, WHITE_SPACE, hand_over_texts, ha
 HASHES = 3
 SALTS = mix(np.arange(1, HASHES + 1, dtype=U64))
 CELLS = 24  # of a stored fingerprint; a multiple of HASHES
+RANGES_PER_TASK = 8
 SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 LINE_END = np.arange(256) == 10
 
@@ -162,14 +163,15 @@ def fingerprint_versions(documents: DataFrame, doc_id: str = "doc_id", text: str
     NULL texts count as empty. Rows with the same doc_id follow each other by text. A
     single row is its own next document; an empty table gives an empty result.
 
-    Texts are shuffled once: ids are cut into as many ranges as there are shuffle
-    partitions, each range is read in order, and the first document of a range is sent to
+    Texts are shuffled once: ids are cut into several ranges per shuffle partition, so that
+    partitions even out, each range is read in order, and the first document of a range is sent to
     the range before it as a guest.
     """
     spark = documents.sparkSession
     hand_over_texts(spark)
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = RANGES_PER_TASK * tasks
     borders = sorted({int(b) for b in rows.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.2 / parts)}) if parts > 1 else []
     part = F.size(F.filter(F.array(*map(F.lit, borders)).cast("array<long>"), lambda b: b <= F.coalesce("doc_id", F.lit(-(1 << 63)))))
     placed = rows.withColumn("part", part)
@@ -182,4 +184,4 @@ def fingerprint_versions(documents: DataFrame, doc_id: str = "doc_id", text: str
     visits = [F.struct(F.col("host").alias("part"), F.lit(True).alias("guest"))]
     everywhere = F.when(F.col("host").isNull(), F.array(*stays)).otherwise(F.array(*stays, *visits))
     seats = placed.join(guests, "doc_id", "left").withColumn("seat", F.explode(everywhere)).select("seat.part", "seat.guest", "doc_id", "text")
-    return seats.repartition(parts, "part").sortWithinPartitions("part", "guest", "doc_id", "text").mapInPandas(_compare, RESULT)
+    return seats.repartition(tasks, "part").sortWithinPartitions("part", "guest", "doc_id", "text").mapInPandas(_compare, RESULT)
