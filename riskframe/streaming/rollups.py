@@ -1,8 +1,8 @@
 """Streaming versions of the instalment and bureau-balance roll-ups.
 
 Both read their history table as a stream of files, keep mergeable partial
-aggregates in Spark's state store and publish them through a keyed snapshot
-table (see :mod:`riskframe.streaming.snapshots`). The features are computed
+aggregates in Spark's state store and publish every change of them (see
+:mod:`riskframe.streaming.snapshots`). The features are computed
 from the partials when read, and equal the batch roll-ups over the rows that
 have arrived, whatever the batch boundaries or arrival order: every
 aggregate is a sum, count, minimum or maximum.
@@ -21,10 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions.expressions import clean_nan, clip0, flag, map_levels, ratio
 from riskframe.plans.features import STATUS_SEVERITY, bureau_bridge, finish_bureau_balance
+from riskframe.session import materialize
 from riskframe.sources.tables import hadoop_path
 from riskframe.streaming import snapshots
 
 KEY = "SK_ID_CURR"
+INSTALMENT_KEYS = [KEY, "SK_ID_PREV"]
+FILES_PER_BATCH = 1000
 
 INSTALMENT_PARTIALS = (
     "SK_ID_CURR bigint, SK_ID_PREV bigint, delay_max double, late_sum double, late_n bigint, "
@@ -91,7 +94,8 @@ def finish_instalments(pairs: DataFrame) -> DataFrame:
 
 def bureau_balance_partials(stream: DataFrame, bureau: DataFrame) -> DataFrame:
     """Running partial aggregates per applicant of the monthly statuses."""
-    linked = stream.join(bureau_bridge(bureau), "SK_ID_BUREAU", "inner")
+    # Every micro-batch joins the credits' applicants, which are therefore worked out once.
+    linked = stream.join(materialize(bureau_bridge(bureau)), "SK_ID_BUREAU", "inner")
     sev = map_levels("STATUS", STATUS_SEVERITY, 0)
     delinq = flag(F.col("STATUS").isin(*STATUS_SEVERITY))
     return linked.groupBy(KEY).agg(
@@ -107,16 +111,15 @@ def bureau_balance_partials(stream: DataFrame, bureau: DataFrame) -> DataFrame:
 
 def start(
     partials: DataFrame,
-    keys: list[str],
     output: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run ``partials`` in update mode, upserting changed keys into ``output``."""
+    """Run ``partials`` in update mode, appending the changed rows to ``output``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert(batch, batch_id, output, keys)
+        snapshots.append_changes(batch, batch_id, output)
 
     writer = partials.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if processing_time:
@@ -127,14 +130,14 @@ def start(
 
 
 def read_instalment_features(spark: SparkSession, output: str) -> DataFrame:
-    return finish_instalments(snapshots.read_snapshot(spark, output, INSTALMENT_PARTIALS))
+    return finish_instalments(snapshots.read_latest(spark, output, INSTALMENT_PARTIALS, INSTALMENT_KEYS))
 
 
 def read_bureau_balance_features(spark: SparkSession, output: str) -> DataFrame:
-    return finish_bureau_balance(snapshots.read_snapshot(spark, output, BUREAU_BALANCE_PARTIALS))
+    return finish_bureau_balance(snapshots.read_latest(spark, output, BUREAU_BALANCE_PARTIALS, [KEY]))
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of a table: a folder of files, or one file."""
     fs, p = hadoop_path(spark, path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", "true")

@@ -1,15 +1,10 @@
-"""Keyed snapshot tables updated from streaming micro-batches.
-
-A snapshot table lives in a folder: ``v=<batch_id>/`` holds the whole table
-as of that batch and ``_commits/<batch_id>`` marks it complete. An upsert
-takes the latest committed version, drops the rows whose keys the batch
-updates, adds the batch's rows and writes the next version; the commit
-marker is written last. Re-running a batch id (after a failure, the engine
-replays it with the same rows) finds its marker and does nothing, so each
-row counts exactly once. Readers only ever see committed versions.
-
-Spark's own state store (in the query's checkpoint folder) keeps the running
-aggregates; this table is the query's output, the place other jobs read.
+"""Output of streaming aggregations as a folder of changes, read as the newest row per key.
+
+In update mode every micro-batch delivers the running totals of the keys that it touched.
+They are appended under ``batch=<id>/``; nothing written before is read or rewritten, so a
+batch costs as much as its changes, however large the output has become. Readers take each
+key's row from the latest batch. A batch that is repeated after a failure adds the same
+rows again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -17,42 +12,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.sources.tables import hadoop_path, path_exists
-
-
-def _committed(spark: SparkSession, folder: str) -> list[int]:
-    commits = f"{folder}/_commits"
-    if not path_exists(spark, commits):
-        return []
-    fs, root = hadoop_path(spark, commits)
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(root) if s.getPath().getName().isdigit())
+from riskframe.sources.tables import path_exists
 
 
-def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
-    versions = [v for v in _committed(spark, folder) if before is None or v < before]
-    return versions[-1] if versions else None
+def append_changes(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Add the rows that a micro-batch changed."""
+    batch.write.mode("append").parquet(f"{folder}/batch={batch_id}")
 
 
-def read_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The latest committed version, or an empty table of ``schema``."""
-    v = latest_version(spark, folder)
-    if v is None:
+def read_latest(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key (NULL is a key like any other); without a folder an empty table."""
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/v={v}")
-
-
-def upsert(batch: DataFrame, batch_id: int, folder: str, keys: Sequence[str]) -> None:
-    """Replace the rows of ``batch``'s keys in the snapshot and commit version ``batch_id``."""
-    spark = batch.sparkSession
-    if batch_id in _committed(spark, folder):
-        return
-    prev = latest_version(spark, folder, before=batch_id)
-    if prev is None:
-        table = batch
-    else:
-        old = spark.read.schema(batch.schema).parquet(f"{folder}/v={prev}")
-        table = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    table.write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
-    fs, marker = hadoop_path(spark, f"{folder}/_commits/{batch_id}")
-    fs.create(marker, True).close()
+    changes = spark.read.schema(f"{schema}, batch bigint").parquet(folder)
+    row = F.struct(*[c for c in changes.columns if c != "batch"])
+    return changes.groupBy(*keys).agg(F.max_by(row, "batch").alias("newest")).select("newest.*")
