@@ -6,9 +6,11 @@ The remaining words are read in three fields, and a template leaves one of them
 that differ in one field only, say a name or a date, thus share a template.
 
 A template that recurs across documents is boilerplate, and its lines are dropped. Copies
-of a document repeat all of its lines without making them boilerplate: a template has to
-recur between different surroundings, which are told apart by the first and last line of
-the document. Copies are left whole for a near-duplicate join to find.
+of a document repeat all of its lines without making them boilerplate, so a group of near
+copies counts as one document. Each text has a sketch, a sample of its word sequences. In
+a near copy almost the whole sketch recurs; in a text that shares a header, a footer or a
+licence with others, enough of it is found nowhere else. Copies are left whole for a
+near-duplicate join to find.
 """
 
 from __future__ import annotations
@@ -27,13 +29,18 @@ LEADING_WORDS = 3
 FIELDS = 3
 LEAST_WORDS = 3  # shorter lines are left alone
 LEAST_DOCUMENTS = 10
+SKETCH = 16  # sampled word sequences of a text
+SEQUENCE = 5  # words in each
+OWN = 5  # a text with so many samples of its own is no copy; near copies differ in about one of them
+LEAST_SHARE = 0.05  # of the texts with a template; fewer may be copies whose sketches differ by chance
+SALTS = mix(np.arange(1, SKETCH + 1, dtype=U64))
 VARIABLE = U64(1)
 DIGIT = np.isin(np.arange(256), range(ord("0"), ord("9") + 1))
-LINE = "doc_id long, text_hash long, surroundings long, line int, templates array<long>"
+LINE = "doc_id long, text_hash long, line int, templates array<long>, sketch array<long>"
 
 
 def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, number in its text, templates, surroundings) of every line with enough words.
+    """(row, number in its text, templates, number of words) of every line with enough words.
 
     There is one column per field that a template leaves open; lines without words beyond
     the leading ones and one per field have one template, which is repeated.
@@ -62,41 +69,71 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     rows = row_of(line_starts, offsets)
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     number = breaks[line_starts] - breaks[offsets[rows]]
-    exact = mix(whole + salt)
-    begins, closes = np.searchsorted(rows, rows, "left"), np.searchsorted(rows, rows, "right") - 1
-    surroundings = mix(exact[begins] * MULTIPLIER + exact[closes])
     enough = size >= LEAST_WORDS
-    return rows[enough], number[enough], templates[enough].view(np.int64), surroundings[enough].view(np.int64)
+    return rows[enough], number[enough], templates[enough].view(np.int64), size[enough]
+
+
+def text_sketches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, sketch) of every text with words: the least of its word sequences in each of SKETCH random orders."""
+    starts, ends, hashes = words(data, offsets)
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros((0, SKETCH), np.int64)
+    digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
+    hashes[digits[ends] > digits[starts]] = VARIABLE
+    rows = row_of(starts, offsets)
+    sequences = hashes.copy()
+    for k in range(1, SEQUENCE):  # sequences end with their text
+        following = np.zeros(len(hashes), U64)
+        following[:-k] = np.where(rows[k:] == rows[:-k], hashes[k:], U64(0))
+        sequences = mix(sequences * MULTIPLIER + following)
+    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    return rows[first], np.stack([np.minimum.reduceat(sequences ^ salt, first) for salt in SALTS], axis=1).view(np.int64)
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of every text, and one row with its sketch."""
+    names = [f.split()[0] for f in LINE.split(", ")]
+
+    def lists(values: np.ndarray) -> pa.Array:
+        return pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.int64()))
+
     for batch in batches:
         doc_ids, text_hashes = batch.column(0), batch.column(1)
         for start, _, data, offsets in slices(batch.column(2)):
-            rows, number, templates, surroundings = line_templates(data, offsets)
+            rows, number, templates, _ = line_templates(data, offsets)
             at = pa.array(rows + start)
-            listed = pa.FixedSizeListArray.from_arrays(pa.array(templates.ravel()), FIELDS).cast(pa.list_(pa.int64()))
-            yield pa.record_batch(
-                [doc_ids.take(at), text_hashes.take(at), pa.array(surroundings), pa.array(number, pa.int32()), listed], [f.split()[0] for f in LINE.split(", ")]
-            )
+            yield pa.record_batch([doc_ids.take(at), text_hashes.take(at), pa.array(number, pa.int32()), lists(templates), pa.nulls(len(at), pa.list_(pa.int64()))], names)
+            rows, sketches = text_sketches(data, offsets)
+            at, n = pa.array(rows + start), len(rows)
+            yield pa.record_batch([doc_ids.take(at), text_hashes.take(at), pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.int64())), lists(sketches)], names)
+
+
+def _copied_texts(sketches: DataFrame) -> DataFrame:
+    """(text_hash, copies) of the texts that have near copies: about how many texts their group holds."""
+    samples = sketches.dropDuplicates(["text_hash"]).select("text_hash", F.explode("sketch").alias("sample"))
+    shared = samples.groupBy("sample").agg(F.count("*").alias("texts")).where("texts > 1")
+    counts = samples.join(shared, "sample").groupBy("text_hash").agg(F.sort_array(F.collect_list("texts")).alias("counts"))
+    own = SKETCH - F.size("counts")
+    return counts.where(own < OWN).select("text_hash", F.expr("counts[size(counts) div 2]").alias("copies"))
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace ``text`` by its lines without boilerplate and add ``n_dropped``, the number of dropped lines.
 
-    A line is dropped if one of its templates occurs between at least
-    ``least_documents`` different surroundings, and these are at least half as many as
-    the different texts that hold it. All rows and other columns stay; a text may become
-    empty. NULL stays NULL, and texts without such lines stay as they are.
+    A line is dropped if one of its templates occurs in at least ``least_documents``
+    documents, where near copies count as one. All rows and other columns stay; a text may
+    become empty. NULL stays NULL, and texts without such lines stay as they are.
     """
     hand_over_texts(documents.sparkSession)
     marked = documents.withColumn("_text_hash", F.xxhash64(text))
-    lines = materialize(marked.select(F.col(doc_id).cast("long"), "_text_hash", text).mapInArrow(_line_rows, LINE))
+    rows = materialize(marked.select(F.col(doc_id).cast("long"), "_text_hash", text).mapInArrow(_line_rows, LINE))
+    copied = materialize(_copied_texts(rows.where("sketch IS NOT NULL").select("text_hash", "sketch")))
+    lines = rows.where("line IS NOT NULL").drop("sketch")
     templates = lines.select("*", F.explode(F.array_distinct("templates")).alias("template"))
-    held = templates.groupBy("template", "surroundings", "text_hash").agg(F.lit(1).alias("one"))
-    around = held.groupBy("template", "surroundings").agg(F.count("*").alias("texts"))
-    spread = around.groupBy("template").agg(F.count("*").alias("places"), F.sum("texts").alias("texts"))
-    recurring = materialize(spread.where((F.col("places") >= least_documents) & (2 * F.col("places") >= F.col("texts"))).select("template"))
+    weighed = lines.join(copied, "text_hash", "left").select("text_hash", "copies", F.explode(F.array_distinct("templates")).alias("template"))
+    held = weighed.groupBy("template", "text_hash").agg((1 / F.coalesce(F.first("copies"), F.lit(1))).alias("part"))
+    spread = held.groupBy("template").agg(F.count("*").alias("texts"), F.sum("part").alias("documents"))
+    recurring = materialize(spread.where((F.round("documents", 1) >= least_documents) & (F.col("documents") >= LEAST_SHARE * F.col("texts"))).select("template"))
     dropped = templates.join(recurring, "template").groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("_dropped"))
     dropped = materialize(dropped.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "_dropped"))
     joined = marked.withColumn("_doc_id", F.col(doc_id).cast("long")).join(dropped, ["_doc_id", "_text_hash"], "left")

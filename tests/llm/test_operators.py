@@ -87,6 +87,20 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert {r.doc_id: r.text for r in found if r.doc_id >= 50} == {50: None, 51: ""}
 
 
+def test_shared_header_and_footer_go_and_near_copies_stay(spark):
+    rng = random.Random(8)
+    header, footer = "Welcome to the pages of our club", "Printed with kind permission of the club"
+    bodies = {k: f"{sentence(rng, 12)}\n{sentence(rng, 14)}" for k in range(60)}
+    rows = [(k, f"{header}\n{body}\n{footer}") for k, body in bodies.items()]
+    lines = [sentence(rng, 20) for _ in range(8)]
+    for k in range(100, 160):  # near copies: each has one word of its own
+        changed = list(lines)
+        changed[k % 8] += f" {chr(97 + k % 26)}{chr(97 + k // 26)}x"
+        rows.append((k, "\n".join(changed)))
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == bodies | {k: text for k, text in rows if k >= 100}
+
+
 def test_nearest_vectors(spark):
     vectors = [(k, v) for k, v in enumerate(np.random.default_rng(8).normal(size=(300, 8)).round(3).tolist())]
     vectors += [(1000 + k, vectors[0][1]) for k in range(10)] + [(2000, [0.0] * 8), (2001, None), (2002, [float("nan")] * 8), (2003, [None] * 8)]
