@@ -27,8 +27,9 @@ from riskframe.session import materialize
 
 LEADING_WORDS = 3
 FIELDS = 3
-LEAST_WORDS = 3  # shorter lines are left alone
-LEAST_DOCUMENTS = 10
+LEAST_DOCUMENTS = 3
+# Short lines recur by chance: one of n words has to recur in SHORT_LINE / n documents.
+SHORT_LINE = 18
 SKETCH = 16  # sampled word sequences of a text
 SEQUENCE = 5  # words in each
 OWN = 5  # a text with so many samples of its own is no copy; near copies differ in about one of them
@@ -36,11 +37,11 @@ LEAST_SHARE = 0.05  # of the texts with a template; fewer may be copies whose sk
 SALTS = mix(np.arange(1, SKETCH + 1, dtype=U64))
 VARIABLE = U64(1)
 DIGIT = np.isin(np.arange(256), range(ord("0"), ord("9") + 1))
-LINE = "doc_id long, text_hash long, line int, templates array<long>, sketch array<long>"
+LINE = "doc_id long, text_hash long, line int, words int, templates array<long>, sketch array<long>"
 
 
 def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, number in its text, templates, number of words) of every line with enough words.
+    """(row, number in its text, templates, number of words) of every line with words.
 
     There is one column per field that a template leaves open; lines without words beyond
     the leading ones and one per field have one template, which is repeated.
@@ -69,8 +70,7 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     rows = row_of(line_starts, offsets)
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     number = breaks[line_starts] - breaks[offsets[rows]]
-    enough = size >= LEAST_WORDS
-    return rows[enough], number[enough], templates[enough].view(np.int64), size[enough]
+    return rows, number, templates.view(np.int64), size
 
 
 def text_sketches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,12 +100,14 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids, text_hashes = batch.column(0), batch.column(1)
         for start, _, data, offsets in slices(batch.column(2)):
-            rows, number, templates, _ = line_templates(data, offsets)
+            rows, number, templates, size = line_templates(data, offsets)
             at = pa.array(rows + start)
-            yield pa.record_batch([doc_ids.take(at), text_hashes.take(at), pa.array(number, pa.int32()), lists(templates), pa.nulls(len(at), pa.list_(pa.int64()))], names)
+            yield pa.record_batch(
+                [doc_ids.take(at), text_hashes.take(at), pa.array(number, pa.int32()), pa.array(size, pa.int32()), lists(templates), pa.nulls(len(at), pa.list_(pa.int64()))], names
+            )
             rows, sketches = text_sketches(data, offsets)
             at, n = pa.array(rows + start), len(rows)
-            yield pa.record_batch([doc_ids.take(at), text_hashes.take(at), pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.int64())), lists(sketches)], names)
+            yield pa.record_batch([doc_ids.take(at), text_hashes.take(at), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.int64())), lists(sketches)], names)
 
 
 def _copied_texts(sketches: DataFrame) -> DataFrame:
@@ -121,8 +123,9 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
     """Replace ``text`` by its lines without boilerplate and add ``n_dropped``, the number of dropped lines.
 
     A line is dropped if one of its templates occurs in at least ``least_documents``
-    documents, where near copies count as one. All rows and other columns stay; a text may
-    become empty. NULL stays NULL, and texts without such lines stay as they are.
+    documents, where near copies count as one; lines of fewer than six words need more. All
+    rows and other columns stay; a text may become empty. NULL stays NULL, and texts without
+    such lines stay as they are.
     """
     hand_over_texts(documents.sparkSession)
     marked = documents.withColumn("_text_hash", F.xxhash64(text))
@@ -130,10 +133,11 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
     copied = materialize(_copied_texts(rows.where("sketch IS NOT NULL").select("text_hash", "sketch")))
     lines = rows.where("line IS NOT NULL").drop("sketch")
     templates = lines.select("*", F.explode(F.array_distinct("templates")).alias("template"))
-    weighed = lines.join(copied, "text_hash", "left").select("text_hash", "copies", F.explode(F.array_distinct("templates")).alias("template"))
-    held = weighed.groupBy("template", "text_hash").agg((1 / F.coalesce(F.first("copies"), F.lit(1))).alias("part"))
-    spread = held.groupBy("template").agg(F.count("*").alias("texts"), F.sum("part").alias("documents"))
-    recurring = materialize(spread.where((F.round("documents", 1) >= least_documents) & (F.col("documents") >= LEAST_SHARE * F.col("texts"))).select("template"))
+    weighed = lines.join(copied, "text_hash", "left").select("text_hash", "copies", "words", F.explode(F.array_distinct("templates")).alias("template"))
+    held = weighed.groupBy("template", "text_hash").agg((1 / F.coalesce(F.first("copies"), F.lit(1))).alias("part"), F.first("words").alias("words"))
+    spread = held.groupBy("template").agg(F.count("*").alias("texts"), F.sum("part").alias("documents"), F.first("words").alias("words"))
+    enough = F.round("documents", 1) >= F.greatest(F.lit(least_documents), SHORT_LINE / F.col("words"))
+    recurring = materialize(spread.where(enough & (F.col("documents") >= LEAST_SHARE * F.col("texts"))).select("template"))
     dropped = templates.join(recurring, "template").groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("_dropped"))
     dropped = materialize(dropped.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "_dropped"))
     joined = marked.withColumn("_doc_id", F.col(doc_id).cast("long")).join(dropped, ["_doc_id", "_text_hash"], "left")

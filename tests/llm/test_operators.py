@@ -101,6 +101,18 @@ def test_shared_header_and_footer_go_and_near_copies_stay(spark):
     assert found == bodies | {k: text for k, text in rows if k >= 100}
 
 
+def test_few_documents_suffice_for_long_lines_and_many_for_short_ones(spark):
+    rng = random.Random(9)
+    passage, short, rare = sentence(rng, 55), "Read on.", "Thank you."
+    rows, kept = [], {}
+    for k in range(40):
+        lines = [sentence(rng, 15), *[passage] * (k < 3), *[short] * (k >= 10), *[rare] * (k < 4), sentence(rng, 15)]
+        rows.append((k, "\n".join(lines)))
+        kept[k] = "\n".join(line for line in lines if line not in (passage, short))
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == kept
+
+
 def test_nearest_vectors(spark):
     vectors = [(k, v) for k, v in enumerate(np.random.default_rng(8).normal(size=(300, 8)).round(3).tolist())]
     vectors += [(1000 + k, vectors[0][1]) for k in range(10)] + [(2000, [0.0] * 8), (2001, None), (2002, [float("nan")] * 8), (2003, [None] * 8)]
