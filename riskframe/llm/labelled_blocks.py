@@ -62,4 +62,11 @@ LABELLED_PAGES: list[list[tuple[str, int | None]]] = [
         ("<div class='share'>Tell your friends</div></article>", 0),
         ("<footer>Example Town Notice Board</footer>", 0),
     ],
+    [
+        ("<body class='no-sidebar has-banner'><div class='content with-sidebar' style='overflow: hidden'>", None),
+        ("<div class='article-header'><h1>How bees find their way home</h1></div>", 1),
+        ("<p title='hidden paths'>Bees learn the landmarks around their hive on short flights, and later steer by the sun even when clouds hide most of the sky.</p>", 1),
+        ("<p>They also count.</p></div>", 1),
+        ("<div class='site-footer'>Printed for the members of the Example Bee Club</div></body>", 0),
+    ],
 ]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from html import unescape
 
 import numpy as np
@@ -32,7 +32,7 @@ RAW = "script|style|template|noscript|iframe|textarea|title|svg|math|select|obje
 # Elements around the page rather than in its article.
 FRAME = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
 ARTICLE = {"article", "main"}
-# Parts of class names, ids and roles that stand for menus, adverts, notices and comments.
+# Class names, ids and roles that stand for menus, adverts, notices and comments.
 FRAME_NAMES = (
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs "
     "header masthead footer sidebar aside widget related recommended cookie cookies consent notice alert dialog modal popup overlay newsletter subscribe "
@@ -42,8 +42,10 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/a-zA-Z!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-WORD = re.compile(r"[a-z]+")
+# Words that may stand beside them in a longer name, as in site-header or nav-bar.
+PLACE_NAMES = "site top bottom main global primary secondary left right bar box block container wrapper wrap inner list links item items unit slot buttons form text message".split()
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"']++)))?+")
+WORD = re.compile(r"[A-Z]?[a-z]+|[^\W\d_]+")
 FEATURES = ("words", "link share", "words before", "link share before", "words after", "link share after", "in frame", "in article")
 
 
@@ -51,15 +53,23 @@ def _in_frame(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element holds text around the article. A header within the article belongs to it."""
     if tag in FRAME and not (tag == "header" and in_article):
         return True
-    if not attributes:
+    if not attributes or tag in ("body", "html"):
         return False
-    if re.search(r"\shidden\b", attributes, re.IGNORECASE):
+    values = {name.lower(): a or b or c for name, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
+    if values.get("hidden", "until-found").lower() != "until-found":  # such text is shown when searched for
         return True
-    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower()
-    return tag not in ("body", "html", *ARTICLE) and not FRAME_WORDS.isdisjoint(WORD.findall(names))
+    return tag not in ARTICLE and any(_names_frame(name) for key in ("class", "id", "role") for name in values.get(key, "").split())
+
+
+@lru_cache(1 << 14)
+def _names_frame(name: str) -> bool:
+    """Whether a whole name stands for a frame: cookie-banner does, has-banner and article-header do not."""
+    parts = {part.lower() for part in WORD.findall(name)}
+    return not FRAME_WORDS.isdisjoint(parts) and parts <= FRAME_WORDS | PLACE_WORDS
 
 
 FRAME_WORDS = frozenset(FRAME_NAMES)
+PLACE_WORDS = frozenset(PLACE_NAMES)
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
