@@ -69,4 +69,97 @@ LABELLED_PAGES: list[list[tuple[str, int | None]]] = [
         ("<p>They also count.</p></div>", 1),
         ("<div class='site-footer'>Printed for the members of the Example Bee Club</div></body>", 0),
     ],
+    # Pages without telling names: the blocks' words and links have to decide.
+    [
+        ("<div><a href='/'>Home</a> <a href='/garden'>Garden</a> <a href='/kitchen'>Kitchen</a></div>", 0),
+        ("<div>This site uses cookies. By using it you agree to our terms.</div>", 0),
+        ("<div><a href='/terms'>Read the terms</a></div>", 0),
+        ("<div><h1>When to plant tomatoes</h1>", 1),
+        ("<p>Tomatoes do not stand frost, so the young plants stay inside until the middle of May. Put them near a bright window and water them a little every day.</p>", 1),
+        ("<p>Once the nights are warm, dig holes as deep as your hand and half a metre apart, and set one plant into each of them.</p>", 1),
+        ("<p>Water them well.</p>", 1),
+        ("<p>After a week the plants have taken root, and you can bind them to sticks so that the wind does not break them when they carry fruit.</p></div>", 1),
+        ("<div><a href='/beans'>When to plant beans</a></div>", 0),
+        ("<div>Copyright 2020 Example Garden Club. All rights reserved.</div>", 0),
+    ],
+    [
+        ("<div>Home</div>", 0),
+        ("<div>News</div>", 0),
+        ("<div>Weather</div>", 0),
+        ("<div>Contact us</div>", 0),
+        ("<div>Buy two pairs of shoes and pay for one!</div>", 0),
+        ("<div>Only today</div>", 0),
+        ("<h2>Ferry stops for repairs</h2>", 1),
+        ("<p>The ferry between the two islands will not run for the next three weeks, as its engine has to be taken out and repaired on the mainland.</p>", 1),
+        ("<p>A smaller boat takes passengers without cars twice a day. Tickets that were bought before stay valid until the end of the year, the company said.</p>", 1),
+        ("<p>Dogs travel free.</p>", 1),
+        ("<div><a href='/more'>More from the islands</a></div>", 0),
+        ("<div>Example Island Paper, Harbour Street 1</div>", 0),
+        ("<div>All rights reserved</div>", 0),
+    ],
+    [
+        ("<table><tr><td>Start</td>", 0),
+        ("<td>Pictures</td>", 0),
+        ("<td>Guest book</td></tr></table>", 0),
+        ("<p>We use cookies to count our visitors.</p>", 0),
+        ("<p><a href='/ok'>That is fine</a></p>", 0),
+        ("<h1>Our walk along the old railway</h1>", 1),
+        ("<p>We started at the station at eight in the morning, when fog still lay over the fields, and followed the rails to the first of the four tunnels.</p>", 1),
+        ("<p>It was dark.</p>", 1),
+        ("<p>Behind the last tunnel the path leaves the forest, and from the <a href='/bridge'>stone bridge</a> one sees the whole valley with its three villages and the lake.</p>", 1),
+        ("<p><a href='/walks'>Other walks</a></p>", 0),
+        ("<p><a href='/maps'>Maps</a></p>", 0),
+        ("<p>New boots at half price in our shop</p>", 0),
+        ("<p>Made by the Example Walkers</p>", 0),
+    ],
+    [
+        ("<div><a href='/'>Start</a></div>", 0),
+        ("<article><h1>Lost: blue scarf</h1>", 1),
+        ("<p>On the bus.</p>", 1),
+        ("<p>Last Friday.</p>", 1),
+        ("<p>Please call.</p></article>", 1),
+        ("<div>Example Town Notice Board</div>", 0),
+        ("<div>All rights reserved</div>", 0),
+    ],
+    [
+        ("<div><a href='/'>Front page</a></div>", 0),
+        ("<div><a href='/letters'>Letters</a></div>", 0),
+        ("<div>We and our partners store cookies on your device to show you adverts that suit you and to count our readers. You can change this at any time.</div>", 0),
+        ("<div><a href='/yes'>Accept all</a></div>", 0),
+        ("<div><a href='/no'>Settings</a></div>", 0),
+        ("<h1>A letter from the lighthouse</h1>", 1),
+        ("<p>The storm came at night and took the old boat with it.</p>", 1),
+        ("<p>In the morning we found the oars on the beach, but nothing else.</p>", 1),
+        ("<p>My brother says that he will build a new one before summer.</p>", 1),
+        ("<p>I do not believe him, as he said the same about the roof.</p>", 1),
+        ("<p>Still, the lamp burns, and the ships find their way past the rocks.</p>", 1),
+        ("<div><a href='/2'>Second letter</a></div>", 0),
+        ("<div><a href='/3'>Third letter</a></div>", 0),
+        ("<div>Order the book with all letters now and get a map of the coast for free, as long as we have any left in our shop.</div>", 0),
+        ("<div><a href='/shop'>To the shop</a></div>", 0),
+        ("<div>Copyright Example Press</div>", 0),
+    ],
+    [
+        ("<p>Search</p>", 0),
+        ("<p>Log in</p>", 0),
+        ("<p>Basket</p>", 0),
+        ("<h2>How to sharpen a knife</h2>", 1),
+        ("<p>Lay the stone in water for ten minutes until no more bubbles rise.</p>", 1),
+        ("<p>Hold the blade at a flat angle and draw it over the stone from heel to tip, ten times on each side, without pressing hard.</p>", 1),
+        ("<p>Then turn the stone and do the same on its fine side.</p>", 1),
+        ("<p>Wipe the blade dry and try it on a sheet of paper.</p>", 1),
+        ("<p>Free delivery from two knives</p>", 0),
+        ("<p>Imprint</p>", 0),
+        ("<p>Privacy</p>", 0),
+        ("<p>Example Knives, all prices with tax</p>", 0),
+    ],
+    [
+        ("<main><h1>Opening hours</h1>", 1),
+        ("<p>Monday to Friday</p>", 1),
+        ("<p>Eight to six</p>", 1),
+        ("<p>Closed on Sundays</p>", 1),
+        ("<p>On holidays the library opens at ten, and the reading room on the first floor stays closed.</p></main>", 1),
+        ("<div>Example Library</div>", 0),
+        ("<div>Mill Lane 4</div>", 0),
+    ],
 ]

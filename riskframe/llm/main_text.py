@@ -1,9 +1,10 @@
 """Main text of web pages: flat text blocks classified by a decision tree.
 
-A page is cut into text blocks at its block elements. What tells article text from the
-rest is how many words a block and its neighbours have, how much of them is link text,
-and what the elements around it are called. The tree is trained on the small labelled
-table of blocks in ``labelled_blocks``.
+A page is cut into text blocks at its block elements. Blocks in elements that are named as
+menus, notices and the like are left out. What tells article text from the rest of the page
+is how many words a block and its neighbours have, how much of them is link text, and
+whether an article element holds them. The tree is trained on the small labelled table of
+blocks in ``labelled_blocks``.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ TOKEN = re.compile(
 PLACE_NAMES = "site top bottom main global primary secondary left right bar box block container wrapper wrap inner list links item items unit slot buttons form text message".split()
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"']++)))?+")
 WORD = re.compile(r"[A-Z]?[a-z]+|[^\W\d_]+")
-FEATURES = ("words", "link share", "words before", "link share before", "words after", "link share after", "in frame", "in article")
+FEATURES = ("words", "link share", "words before", "link share before", "words after", "link share after", "in article")
 
 
 def _in_frame(tag: str, attributes: str, in_article: bool) -> bool:
@@ -128,10 +129,10 @@ def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
 
 
 def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
-    """One row per block of a page, in the order of FEATURES; beyond the page's ends there are no words."""
+    """One row per block, in the order of FEATURES; before the first and after the last one there are no words."""
     own = np.array([(w, k / w) for _, w, k, _, _ in blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    around = np.array([b[3:] for b in blocks], float).reshape(-1, 2)
+    around = np.array([b[4] for b in blocks], float).reshape(-1, 1)
     return np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], around])
 
 
@@ -153,7 +154,7 @@ class Tree:
         return out
 
 
-def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 4) -> Tree:
+def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6) -> Tree:
     """Split by the feature and threshold that leave the least Gini impurity, ties to the earlier feature."""
     share = float(main.mean())
     best = (2 * share * (1 - share) * len(main) - 1e-9, None)
@@ -180,14 +181,15 @@ def main_text_tree() -> Tree:
         own = [label for _, label in page if label is not None]
         if len(blocks) != len(own):
             raise ValueError(f"{len(own)} labels for {len(blocks)} blocks")
-        rows.append(block_features(blocks))
-        labels += own
+        outside = [k for k, block in enumerate(blocks) if not block[3]]
+        rows.append(block_features([blocks[k] for k in outside]))
+        labels += [own[k] for k in outside]
     return grow_tree(np.vstack(rows), np.array(labels, float))
 
 
 def main_text(html: str | None, tree: Tree) -> str:
-    """The blocks that the tree takes for main text, one per line."""
-    blocks = text_blocks(html or "")
+    """The blocks outside frames that the tree takes for main text, one per line."""
+    blocks = [block for block in text_blocks(html or "") if not block[3]]
     if not blocks:
         return ""
     return "\n".join(b[0] for b, share in zip(blocks, tree.predict(block_features(blocks)), strict=True) if share >= 0.5)
