@@ -10,12 +10,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.llm.jaccard_join import link_documents
 from riskframe.llm.language import identify_language, train_language_model
 from riskframe.llm.line_templates import drop_recurring_lines
 from riskframe.llm.packing import pack_documents
-from riskframe.session import checkpoint_root
+from riskframe.session import checkpoint_root, materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,9 +33,16 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of every group that shares 80% of its five-word shingles."""
-    first = link_documents(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document, the one with the smallest id, of every group that shares 80% of its five-word shingles.
+
+    Only texts decide what is a duplicate: different texts with the same id all stay, and so
+    do documents without an id. In a group, a document with an id goes before one without.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = link_documents(rows, doc_id="_row", width=5, percent=80).withColumnRenamed("doc_id", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -128,8 +128,9 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
     such lines stay as they are.
     """
     hand_over_texts(documents.sparkSession)
-    marked = documents.withColumn("_text_hash", F.xxhash64(text))
-    rows = materialize(marked.select(F.col(doc_id).cast("long"), "_text_hash", text).mapInArrow(_line_rows, LINE))
+    # The id only spreads the copies of a text over several tasks, so documents without one may share it.
+    marked = documents.withColumn("_text_hash", F.xxhash64(text)).withColumn("_doc_id", F.coalesce(F.col(doc_id).cast("long"), F.lit(0)))
+    rows = materialize(marked.select("_doc_id", "_text_hash", text).mapInArrow(_line_rows, LINE))
     copied = materialize(_copied_texts(rows.where("sketch IS NOT NULL").select("text_hash", "sketch")))
     lines = rows.where("line IS NOT NULL").drop("sketch")
     templates = lines.select("*", F.explode(F.array_distinct("templates")).alias("template"))
@@ -140,7 +141,7 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
     recurring = materialize(spread.where(enough & (F.col("documents") >= LEAST_SHARE * F.col("texts"))).select("template"))
     dropped = templates.join(recurring, "template").groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("_dropped"))
     dropped = materialize(dropped.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "_dropped"))
-    joined = marked.withColumn("_doc_id", F.col(doc_id).cast("long")).join(dropped, ["_doc_id", "_text_hash"], "left")
+    joined = marked.join(dropped, ["_doc_id", "_text_hash"], "left")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("_dropped", k)), "\n")
     columns = [F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(c) for c in documents.columns if c != "n_dropped"]
     return joined.select(*columns, F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
