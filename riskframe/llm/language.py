@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.textscan import LOWER_CASE, MULTIPLIER, U64, hand_over_texts, slices
@@ -137,17 +137,19 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 3, rate: float =
 def labelled_sample(labelled: DataFrame, per_language: int) -> tuple[list[bytes], list[str]]:
     """Whole texts with their language: about ``per_language`` of each, chosen by a hash of the text.
 
-    The chance to be taken follows from the number of texts of each language, so rare
-    languages are taken in full. Never more than twice the intended number is collected.
+    Copies of a text count once. The chance to be taken follows from the number of different
+    texts of each language, so rare languages are taken in full. Never more than twice the
+    intended number is collected of any language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r.lang: r.texts for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return [], []
     chance = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 20)) / float(1 << 20)
     rows = labelled.select("text", "lang", draw.alias("draw")).where(F.col("draw") < chance[F.col("lang")])
-    rows = rows.orderBy("draw", "text").limit(2 * per_language * len(counts)).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    rows = rows.distinct().withColumn("place", place).where(F.col("place") <= 2 * per_language).orderBy("draw", "text", "lang").collect()
     return [r.text.encode() for r in rows], [r.lang for r in rows]
 
 

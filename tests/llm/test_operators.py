@@ -74,6 +74,13 @@ def test_language_is_learned_and_letterless_texts_are_rejected(spark):
     assert language.train_language_model(spark.createDataFrame([], "text string, lang string")) is None
 
 
+def test_copies_do_not_crowd_out_the_language_sample(spark):
+    rows = [(f"text {k}", "aa") for k in range(40)] + [(f"text {k} copied", "bb") for k in range(8) for _ in range(200)]
+    texts, labels = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), 10)
+    assert len(set(zip(texts, labels, strict=True))) == len(texts)
+    assert labels.count("bb") == 8 and 3 <= labels.count("aa") <= 20
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rng = random.Random(7)
     notice = "All rights reserved by the owners of site"
