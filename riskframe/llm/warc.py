@@ -2,7 +2,8 @@
 
 Archives are gzip files with one member per record. The reader checks every record; when
 a check fails it looks for the next gzip member or version line that starts a valid
-record, goes on from there, and reports the bytes in between as a quarantined gap.
+record, goes on from there, and reports the bytes in between as a quarantined gap. In a
+member with several records, those around a bad one are kept.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from riskframe.session import checkpoint_root, materialize
 VERSION = b"WARC/1.1"
 MEMBER = b"\x1f\x8b\x08"
 STEP = 1 << 16  # bytes of a gzip member that are handed over at a time
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 #: A gzip member without content. It may stand between records, where readers pass over it.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -75,48 +77,82 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return fields, payload, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``at``. Raises ValueError if it is damaged or cut off."""
-    reader, parts = zlib.decompressobj(31), []
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The gzip member at ``at``: its content as far as it can be read, where that ends, and what is wrong with it."""
+    start, reader, parts = at, zlib.decompressobj(31), []
     try:
         while at < len(data) and not reader.eof:
             parts.append(reader.decompress(data[at : at + STEP]))
             at += STEP
-    except zlib.error as error:
-        raise ValueError("damaged gzip member") from error
+    except zlib.error:
+        return *_before_damage(data, start, at), "damaged gzip member"
     if not reader.eof:
-        raise ValueError("gzip member without end")
-    return b"".join(parts), min(at, len(data)) - len(reader.unused_data)
+        return b"".join(parts), len(data), "gzip member without end"
+    return b"".join(parts), min(at, len(data)) - len(reader.unused_data), None
+
+
+def _before_damage(data: bytes, start: int, step: int) -> tuple[bytes, int]:
+    """Content of a member up to the byte that cannot be read, which lies in the step that starts at ``step``."""
+    reader = zlib.decompressobj(31)
+    parts = [reader.decompress(data[at : at + STEP]) for at in range(start, step, STEP)]
+    at = step
+    try:
+        while at < len(data):
+            parts.append(reader.decompress(data[at : at + 1]))
+            at += 1
+    except zlib.error:
+        pass
+    return b"".join(parts), at
+
+
+def _member_records(content: bytes, start: int, end: int) -> tuple[list[Record], str | None]:
+    """The valid records in a member's content, and what is wrong with the first bad one."""
+    found, problem, at = [], None, 0
+    while at < len(content):
+        try:
+            fields, payload, at = _parse(content, at)
+            found.append(Record(start, end, fields, payload))
+        except ValueError as error:
+            problem = problem or str(error)
+            following = VERSION_LINE.search(content, at + 1)
+            at = following.start() if following else len(content)
+    return found, problem
 
 
 def read_records(data: bytes) -> Iterator[Record]:
     """All valid records of an archive, and one record with a ``problem`` for every gap between them.
 
-    Gzip members and plain records may alternate. An empty archive has no records.
+    Gzip members and plain records may alternate. A member of which only some records are
+    valid gives these and then a gap. Where a member's own check fails, its records count
+    as valid only if there are several and their payload digest fits. An empty archive has
+    no records.
     """
     at, gap, reason = 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(MEMBER, at):
-                content, end = _member(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    fields, payload, inner = _parse(content, inner)
-                    found.append(Record(at, end, fields, payload))
-            else:
+        found, problem, end = [], None, at + 1
+        if data.startswith(MEMBER, at):
+            content, end, damage = _member(data, at)
+            found, problem = _member_records(content, at, end)
+            if damage == "damaged gzip member":
+                found = [r for r in found if "warc-payload-digest" in r.fields and r.fields.get("warc-type") != "revisit"] if len(found) > 1 else []
+            problem = damage or problem
+        else:
+            try:
                 fields, payload, end = _parse(data, at)
                 found = [Record(at, end, fields, payload)]
-        except ValueError as error:
-            if gap is None:
-                gap, reason = at, str(error)
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+            except ValueError as error:
+                problem = str(error)
+        if gap is not None and (found or not problem):
             yield Record(gap, at, problem=reason)
             gap = None
         yield from found
-        at = end
+        if problem:
+            if gap is None:
+                gap, reason = at, problem
+            following = START.search(data, end if found else at + 1)
+            at = following.start() if following else len(data)
+        else:
+            at = end
     if gap is not None:
         yield Record(gap, len(data), problem=reason)
 
