@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.exact_search import highest_products
 from riskframe.llm.fingerprint import fingerprint_versions
 from riskframe.llm.jaccard_join import link_documents
 from riskframe.llm.language import identify_language, train_language_model
@@ -16,7 +17,9 @@ from riskframe.llm.line_templates import drop_recurring_lines
 from riskframe.llm.main_text import extract_main_text
 from riskframe.llm.neighbours import nearest_neighbours
 from riskframe.llm.packing import pack_documents
+from riskframe.llm.phrases import mine_phrases
 from riskframe.llm.pieces import segment_documents
+from riskframe.llm.token_alignment import align_documents
 from riskframe.llm.url_filter import ALLOW, BLOCK, filter_urls, labelled_urls, train_url_model
 from riskframe.llm.warc import archive_round_trip
 
@@ -81,3 +84,19 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     return fingerprint_versions(_table(spark, folder, "documents"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most: lang, rank, phrase, a, l, r, n, score."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokens of every document correspond, with counts over all documents."""
+    return align_documents(_table(spark, folder, "documents"))
+
+
+def embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, in steps of 1/256: query_id, rank, vec_id, score."""
+    vectors = _table(spark, folder, "embeddings")
+    return highest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, steps=256)
