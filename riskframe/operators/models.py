@@ -1,10 +1,11 @@
 """Boosted-tree learners on MLlib: presets, fitting, scoring and cross validation.
 
 Three presets stand in for the three boosting libraries the workflow tunes:
-``deep`` (many shallow-rate deep trees, column sampling), ``shallow``
-(depth 3, positives up-weighted by the class ratio) and ``medium`` (depth 5,
-balanced class weights). Their full sizes are kept as given; ``sized``
-returns a copy with fewer trees for quick runs.
+``deep`` (deep trees, column sampling), ``shallow`` (depth 3, positives
+up-weighted by the class ratio) and ``medium`` (depth 5, balanced class
+weights). Their number of trees is found with patience: a first fit keeps some
+rows out and scores them after every tree; the final fit has as many trees as
+scored best and sees every row.
 
 Input preparation needs no fitting on the rows it is applied to: text
 columns are coded by a vocabulary learned on the training rows, and missing
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.expressions import finite_or_null, is_numeric
+from riskframe.operators import trees as tr
 from riskframe.operators.metrics import fold_summary, roc_auc
-from riskframe.operators.split import class_weights
 
 MISSING = -1.0e30
 LABEL_COL = "_label"
@@ -38,23 +39,25 @@ WEIGHT_COL = "_weight"
 VECTOR_COL = "_features"
 
 
-# Rows are dealt to this many partitions by a hash of their values before a fit, so that the
-# learner draws the same samples however the rows arrived. Large tables need more.
-FIT_PARTITIONS = 8
+# Rows are dealt to partitions of this size by a hash of their values before a fit, so that
+# the learner draws the same samples however the rows arrived.
+PARTITION_ROWS = 50_000
+# Share of the rows that an inner holdout gets, and the most rows: enough to tell tree counts apart.
+HOLDOUT_SHARE, HOLDOUT_ROWS = 0.1, 100_000
 
 
 @dataclass
 class Preset:
     """Settings of a boosted-tree learner.
 
-    With ``validation``, that share of the rows is kept out of the fit, which stops once a
-    further tree no longer lowers the loss there; ``maxIter`` is then the most trees.
+    With ``patience``, ``maxIter`` is the most trees: the number is the one with the best
+    AUC on an inner holdout, where so many further trees have brought no gain.
     """
 
     name: str
     params: dict
     class_weight: str | None = None  # None, 'ratio' or 'balanced'
-    validation: float | None = None
+    patience: int | None = None
 
     def sized(self, trees: int | None = None, **overrides) -> Preset:
         p = copy.deepcopy(self)
@@ -68,15 +71,15 @@ PRESETS: dict[str, Preset] = {
     "deep": Preset(
         "deep",
         dict(maxIter=100, stepSize=0.1, maxDepth=7, minInstancesPerNode=20, subsamplingRate=0.848, featureSubsetStrategy="0.444"),
-        validation=0.1,
+        patience=25,
     ),
     "shallow": Preset(
         "shallow",
         dict(maxIter=100, stepSize=0.1, maxDepth=3, subsamplingRate=0.879, featureSubsetStrategy="0.911"),
         class_weight="ratio",
-        validation=0.1,
+        patience=25,
     ),
-    "medium": Preset("medium", dict(maxIter=100, stepSize=0.1, maxDepth=5, maxBins=72), class_weight="balanced", validation=0.1),
+    "medium": Preset("medium", dict(maxIter=100, stepSize=0.1, maxDepth=5, maxBins=72), class_weight="balanced", patience=25),
 }
 
 
@@ -123,29 +126,90 @@ def model_input(train: DataFrame, features: Sequence[str]) -> ModelInput:
     return ModelInput(numeric=numeric, text=text, indexer=indexer)
 
 
-def _with_weights(df: DataFrame, mode: str | None) -> DataFrame:
-    if mode is None:
-        return df.withColumn(WEIGHT_COL, F.lit(1.0))
-    w = class_weights(df, LABEL_COL).select(LABEL_COL, F.col(f"weight_{mode}").alias(WEIGHT_COL))
-    # One row per class.
-    return df.join(F.broadcast(w), LABEL_COL, "left")
-
-
 def assemble(prepared: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR_COL).transform(prepared)
 
 
-def fit_gbt(prepared: DataFrame, features: Sequence[str], preset: Preset, seed: int = 42, partitions: int = FIT_PARTITIONS):
-    """Fit boosted trees on prepared rows (with ``_label``); the same rows, seed and partitions give the same model."""
-    data = assemble(_with_weights(prepared, preset.class_weight), features)
+def _class_weight(counts: dict[float, int], mode: str | None) -> F.Column:
+    """The weight of a row by its class: 'ratio' gives positives the ratio of negatives to them, 'balanced' each class the same total."""
+    total = sum(counts.values())
+    weights = {None: {}, "ratio": {1.0: counts.get(0.0, 0) / counts.get(1.0, 1) or 1.0}, "balanced": {c: total / (2.0 * n) for c, n in counts.items()}}[mode]
+    weight = F.lit(1.0)
+    for label, value in weights.items():
+        weight = F.when(F.col(LABEL_COL) == label, value).otherwise(weight)
+    return weight
+
+
+@dataclass
+class FitRows:
+    """Rows ready for a learner: label, weight, feature vector and whether the inner holdout has them."""
+
+    rows: DataFrame
+    partitions: int
+
+    def dealt(self, held_out: bool | None = None) -> DataFrame:
+        rows = self.rows if held_out is None else self.rows.where(F.col("_held_out") == held_out)
+        return rows.repartition(self.partitions, "_place").sortWithinPartitions("_place")
+
+
+def fit_rows(prepared: DataFrame, features: Sequence[str], class_weight: str | None, seed: int) -> FitRows:
+    """Weigh the rows and choose the inner holdout: a hashed share of them, with at least one row of every class that has two."""
     place = F.xxhash64(LABEL_COL, *[F.col(f"`{c}`") for c in features])
-    data = data.select(LABEL_COL, WEIGHT_COL, VECTOR_COL, place.alias("_place"))
-    gbt = GBTClassifier(featuresCol=VECTOR_COL, labelCol=LABEL_COL, weightCol=WEIGHT_COL, seed=seed, **preset.params)
-    if preset.validation:
-        kept_out = F.pmod(F.xxhash64("_place", F.lit(seed)), F.lit(1000)) < int(1000 * preset.validation)
-        data = data.withColumn("_validation", kept_out)
-        gbt = gbt.setValidationIndicatorCol("_validation")
-    return gbt.fit(data.repartition(partitions, "_place").sortWithinPartitions("_place"))
+    placed = prepared.withColumn("_place", place)
+    classes = placed.groupBy(LABEL_COL).agg(F.count(F.lit(1)).alias("n"), F.min("_place").alias("low"), F.max("_place").alias("high")).collect()
+    counts = {r[LABEL_COL]: r["n"] for r in classes}
+    total = sum(counts.values())
+    share = min(HOLDOUT_SHARE, HOLDOUT_ROWS / max(1, total))
+    drawn = F.pmod(F.xxhash64("_place", F.lit(seed)), F.lit(1_000_000)) < int(1_000_000 * share)
+    held_out = (drawn | F.col("_place").isin([r["low"] for r in classes])) & ~F.col("_place").isin([r["high"] for r in classes])
+    rows = assemble(placed.withColumn(WEIGHT_COL, _class_weight(counts, class_weight)), features)
+    return FitRows(rows.select(LABEL_COL, WEIGHT_COL, VECTOR_COL, "_place", held_out.alias("_held_out")), max(1, -(-total // PARTITION_ROWS)))
+
+
+def best_count(curve: Sequence[float | None], patience: int) -> tuple[int, bool]:
+    """The first tree count with the best AUC, looking until ``patience`` further trees bring no gain; and whether that happened."""
+    best = 0
+    for t, auc in enumerate(curve):
+        if auc is not None and (curve[best] is None or auc > curve[best]):
+            best = t
+        elif t - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def patient_count(rows: FitRows, fit: Callable[[DataFrame, int], object], most: int, patience: int) -> int:
+    """How many trees score best on the inner holdout.
+
+    The first trees of a fit do not depend on how many follow, so the fit starts small and is
+    repeated with twice the trees until the patience runs out or ``most`` is reached. Without
+    both classes in the holdout all trees stay.
+    """
+    size = min(most, 2 * patience)
+    while True:
+        curve = tr.holdout_curve(fit(rows.dealt(False), size), rows.dealt(True), VECTOR_COL, LABEL_COL)
+        best, ended = best_count(curve, patience)
+        if not any(auc is not None for auc in curve):
+            return most
+        if ended or size >= most:
+            return best
+        size = min(most, 2 * size)
+
+
+def fit_gbt(prepared: DataFrame, features: Sequence[str], preset: Preset, seed: int = 42, keep_holdout: bool = False):
+    """Fit boosted trees on prepared rows (with ``_label``); the same rows and seed give the same model.
+
+    With ``keep_holdout`` the rows that chose the number of trees stay out of the final model too.
+    """
+    rows = fit_rows(prepared, features, preset.class_weight, seed)
+
+    def fit(data: DataFrame, trees: int):
+        params = preset.params | {"maxIter": trees}
+        return GBTClassifier(featuresCol=VECTOR_COL, labelCol=LABEL_COL, weightCol=WEIGHT_COL, seed=seed, **params).fit(data)
+
+    most = preset.params.get("maxIter", 20)
+    if preset.patience is None:
+        return fit(rows.dealt(), most)
+    return fit(rows.dealt(False if keep_holdout else None), patient_count(rows, fit, most, preset.patience))
 
 
 def fit_logistic(prepared: DataFrame, features: Sequence[str], seed: int = 42):

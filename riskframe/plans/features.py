@@ -159,6 +159,13 @@ def applicant_base(train: DataFrame, test: DataFrame, medians: DataFrame | dict
     return app.select(*app.columns, *applicant_derived_columns(app))
 
 
+def applicant_rows(applicants: DataFrame, medians: dict) -> DataFrame:
+    """Applicants of one table or stream, cleaned and with the 18 derived columns, filled with known medians."""
+    app = null_sentinel(clean_nan(applicants), "DAYS_EMPLOYED", DAYS_SENTINEL)
+    app = fill_median(app, ["FLOORSMAX_MEDI"], medians=medians)
+    return app.select(*app.columns, *applicant_derived_columns(app))
+
+
 def application_features(train: DataFrame, test: DataFrame) -> DataFrame:
     app = applicant_base(train, test)
     return app.select(

@@ -5,7 +5,7 @@ imputation, attribution and the selection run.
 Every job starts from the applicant feature matrix, materialised once in the
 shared checkpoint folder; folds come from the hashed stratified split, so
 all jobs and reruns see the same folds. The learners are the presets in
-:mod:`riskframe.operators.models`, which stop early on rows kept out of each fit.
+:mod:`riskframe.operators.models`, whose number of trees is found with patience.
 """
 
 from __future__ import annotations
@@ -158,8 +158,8 @@ def single_model_submission(spark: SparkSession, folder: str) -> DataFrame:
 def oof_scores(fr: Frames, presets: dict[str, mdl.Preset]) -> DataFrame:
     """``(model, key, TARGET, fold, score)`` for train (out of fold) and test (fold mean)."""
     out = None
-    for name, preset in presets.items():
-        held, test_parts = mdl.fold_scores(fr.train, fr.features, preset, KEY, extra=fr.test)
+    scored = mdl._parallel([lambda p=p: mdl.fold_scores(fr.train, fr.features, p, KEY, extra=fr.test) for p in presets.values()], len(presets))
+    for name, (held, test_parts) in zip(presets, scored):
         train_rows = held.select(
             F.lit(name).alias("model"), KEY, F.col(mdl.LABEL_COL).cast("int").alias(LABEL), "fold", "score"
         )
@@ -318,6 +318,13 @@ def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     return shap_table(build_frames(spark, folder))
 
 
+def explain_applicant_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The five columns that moved each test applicant's default score most, by the model of :func:`single_model_submission`."""
+    fr = build_frames(spark, folder)
+    model = mdl.fit_gbt(fr.train, fr.features, mdl.PRESETS["shallow"], seed=SEED)
+    return tr.strongest_contributions(fr.test, tr.model_ensemble(model, spark), KEY, fr.features, [_original_name(f) for f in fr.features])
+
+
 def mean_abs_attribution(contrib: DataFrame) -> DataFrame:
     """Mean absolute contribution per feature, ranked (ties by name)."""
     imp = contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs"))
