@@ -18,12 +18,15 @@ from riskframe.operators import coverage as cov
 from riskframe.operators import encode as enc
 from riskframe.operators import metrics
 from riskframe.operators import profile as prof
+from riskframe.operators import quarantine
 from riskframe.operators import selection as sel
 from riskframe.operators import split
 from riskframe.operators import synthesis as synth
+from riskframe.operators import target_codes
 from riskframe.plans import features as feat
 from riskframe.session import checkpoint_root, materialize
 from riskframe.sources import sinks
+from riskframe.sources.exports import current_export
 from riskframe.sources.tables import CREDIT_TABLES, hadoop_path, load_tables, read_table, read_tables
 
 
@@ -416,6 +419,47 @@ def selected_feature_export(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_selected(spark, out_dir, features, key=APPLICANT_KEY, label=LABEL)
 
 
+def feature_matrix_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the whole feature matrix and count each feature's present values in the written sets.
+
+    The export replaces an earlier one of the same tables in one step; ``target`` names its
+    folder, by default one under the checkpoint folder.
+    """
+    name = hashlib.md5(folder.encode()).hexdigest()[:16]
+    target = target or f"{checkpoint_root(spark)}/exports/feature_matrix/{name}"
+    sinks.export_feature_matrix(materialize(feat.feature_matrix(read_tables(spark, folder))), target)
+    return sinks.exported_features(spark, current_export(spark, target))
+
+
+# -- checks of the history tables ---------------------------------------------
+
+
+def quarantine_history_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Split the monthly and payment tables into clean and quarantined rows and count both.
+
+    Writes ``clean/TABLE.parquet`` and ``quarantined/TABLE.parquet`` below ``output``, by default a new
+    folder under the checkpoint folder. The clean tables can take the place of the raw ones.
+    """
+    output = output or f"{checkpoint_root(spark)}/quarantine/{uuid.uuid4().hex}"
+    credits = quarantine.Parent(_t(spark, folder, "bureau"), "SK_ID_BUREAU")
+    loans = quarantine.Parent(_t(spark, folder, "previous_application"), "SK_ID_PREV", APPLICANT_KEY)
+    parents = {"bureau_balance": credits, "pos_cash_balance": loans, "credit_card_balance": loans, "installments_payments": loans}
+    counts = None
+    for name, parent in parents.items():
+        judged = materialize(quarantine.judge_rows(_t(spark, folder, name), parent))
+        quarantine.clean_rows(judged).write.parquet(f"{output}/clean/{name}.parquet")
+        quarantine.quarantined_rows(judged).write.parquet(f"{output}/quarantined/{name}.parquet")
+        own = quarantine.count_outcomes(judged, name)
+        counts = own if counts is None else counts.unionByName(own)
+    return counts
+
+
+def ordered_target_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text column of the applicants as a default rate that never includes the applicant's own outcome."""
+    train, test = _t(spark, folder, "application_train"), _t(spark, folder, "application_test")
+    return target_codes.ordered_target_codes(train, test, string_columns(train))
+
+
 # -- synthesis and ingest -----------------------------------------------------
 
 

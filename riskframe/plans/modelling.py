@@ -26,6 +26,7 @@ from riskframe.operators import selection as sel
 from riskframe.operators import split
 from riskframe.operators import trees as tr
 from riskframe.operators.impute import impute_with_model
+from riskframe.operators.metrics import decision_thresholds as thresholds_of
 from riskframe.operators.metrics import fold_average, fold_summary, roc_auc
 from riskframe.operators.tuning import Param, tune
 from riskframe.plans import features as feat
@@ -189,6 +190,12 @@ def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores
 
 
+def decision_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts, rates and F1 at every cut-off of the three presets' out-of-fold scores."""
+    scores = out_of_fold_scores(spark, folder).where(F.col("fold").isNotNull())
+    return thresholds_of(scores, "model", "score", LABEL)
+
+
 def meta_frames(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Base scores side by side per applicant (joined on the key): train rows
     with label and fold, and test rows."""
