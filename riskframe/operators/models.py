@@ -20,7 +20,7 @@ from __future__ import annotations
 import copy
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -67,19 +67,22 @@ class Preset:
         return p
 
 
+# At this learning rate ten further trees move the scores as far as a hundred at a tenth of it.
+PATIENCE = 10
+
 PRESETS: dict[str, Preset] = {
     "deep": Preset(
         "deep",
         dict(maxIter=100, stepSize=0.1, maxDepth=7, minInstancesPerNode=20, subsamplingRate=0.848, featureSubsetStrategy="0.444"),
-        patience=25,
+        patience=PATIENCE,
     ),
     "shallow": Preset(
         "shallow",
         dict(maxIter=100, stepSize=0.1, maxDepth=3, subsamplingRate=0.879, featureSubsetStrategy="0.911"),
         class_weight="ratio",
-        patience=25,
+        patience=PATIENCE,
     ),
-    "medium": Preset("medium", dict(maxIter=100, stepSize=0.1, maxDepth=5, maxBins=72), class_weight="balanced", patience=25),
+    "medium": Preset("medium", dict(maxIter=100, stepSize=0.1, maxDepth=5, maxBins=72), class_weight="balanced", patience=PATIENCE),
 }
 
 
@@ -212,6 +215,12 @@ def fit_gbt(prepared: DataFrame, features: Sequence[str], preset: Preset, seed:
     return fit(rows.dealt(False if keep_holdout else None), patient_count(rows, fit, most, preset.patience))
 
 
+def settled(prepared: DataFrame, features: Sequence[str], preset: Preset, seed: int = 42) -> Preset:
+    """The preset with its number of trees found once, for jobs that compare many fits under the same settings."""
+    trees = fit_gbt(prepared, features, preset, seed, keep_holdout=True).getNumTrees
+    return replace(preset.sized(trees=trees), patience=None)
+
+
 def fit_logistic(prepared: DataFrame, features: Sequence[str], seed: int = 42):
     data = assemble(prepared, features)
     return LogisticRegression(featuresCol=VECTOR_COL, labelCol=LABEL_COL, maxIter=100, regParam=0.0).fit(data)

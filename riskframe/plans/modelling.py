@@ -68,11 +68,12 @@ def matrix_features(matrix: DataFrame) -> list[str]:
 
 
 def build_frames(
-    spark: SparkSession, folder: str, features: list[str] | None = None, numeric_only: bool = False
+    spark: SparkSession, folder: str, features: list[str] | None = None, numeric_only: bool = False, matrix: DataFrame | None = None
 ) -> Frames:
-    """Materialise the matrix, attach the stratified folds to its training rows and
-    prepare training and test rows for the learners (text coded, gaps filled)."""
-    matrix = materialize(feat.feature_matrix(read_tables(spark, folder)))
+    """Materialise the matrix (unless a saved one is given), attach the stratified folds to its
+    training rows and prepare training and test rows for the learners (text coded, gaps filled)."""
+    if matrix is None:
+        matrix = materialize(feat.feature_matrix(read_tables(spark, folder)))
     train = matrix.where(F.col("IS_TRAIN") == 1)
     folds = split.stratified_folds(train.select(KEY, LABEL), KEY, LABEL, FOLDS, SEED).select(KEY, "fold")
     if features is None:
@@ -387,7 +388,7 @@ def elimination_curve(spark: SparkSession, folder: str) -> DataFrame:
         gone = set(weakest[:n])
         sets.append([f for f in fr.features if f not in gone])
         dropped.append(_original_name(weakest[n - 1]))
-    results = _cv_many(fr, sets, mdl.PRESETS["shallow"])
+    results = _cv_many(fr, sets, mdl.settled(fr.train, fr.features, mdl.PRESETS["shallow"], SEED))
     rows = [(n, len(fr.features) - n, dropped[n - 1], m, s) for n, (m, s) in zip(range(1, 21), results)]
     return spark.createDataFrame(rows, "n_dropped int, n_features int, dropped string, mean_auc double, std_auc double")
 
@@ -398,9 +399,9 @@ def auc_drop_importance(spark: SparkSession, folder: str) -> DataFrame:
     train = matrix.where(F.col("IS_TRAIN") == 1)
     ranked = sel.top_correlated(train, numeric_columns(train, exclude=(KEY, LABEL, "IS_TRAIN")), LABEL, 15)
     chosen = [r["feature"] for r in ranked.orderBy("rank").select("feature").collect()]
-    fr = build_frames(spark, folder, chosen)
+    fr = build_frames(spark, folder, chosen, matrix=matrix)
     sets = [fr.features] + [[f for f in fr.features if f != g] for g in fr.features]
-    results = _cv_many(fr, sets, mdl.PRESETS["shallow"])
+    results = _cv_many(fr, sets, mdl.settled(fr.train, fr.features, mdl.PRESETS["shallow"], SEED))
     base = results[0][0]
     rows = [
         (_original_name(g), base, m, None if base is None or m is None else base - m)
@@ -423,7 +424,7 @@ def feature_selection_run(spark: SparkSession, folder: str) -> DataFrame:
     basic = sel.basic_filters(train, numeric)
     survivors = sel.kept_features(basic, numeric)
 
-    fr = build_frames(spark, folder, survivors)
+    fr = build_frames(spark, folder, survivors, matrix=matrix)
     importance = importance_table(fr, fr.features)
     imp = importance.select("feature", F.col("splits").cast("double").alias("importance"))
     elbow = sel.select_by_elbow(imp)
@@ -432,7 +433,7 @@ def feature_selection_run(spark: SparkSession, folder: str) -> DataFrame:
     corr = sel.filter_correlated(imp.where(F.col("feature").isin(after_elbow)), pairs, after_elbow, 0.9)
     after_corr = sel.kept_features(corr, after_elbow)
 
-    fr2 = build_frames(spark, folder, after_corr)
+    fr2 = build_frames(spark, folder, after_corr, matrix=matrix)
     attributions = mean_abs_attribution(materialize(shap_table(fr2)))
     weakest = sel.drop_weakest(attributions.select("feature", F.col("mean_abs").alias("importance")), 12)
     final = sel.kept_features(weakest, after_corr)
