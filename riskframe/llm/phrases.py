@@ -34,6 +34,7 @@ COUNTED_HASHES, BLOCK_HASHES = 1 << 23, 1 << 14
 #: The survivors travel as one bit each at the place that their hash gives, a bit for every 16 bytes of text up to 64 MB in all.
 #: With more text the bits only tell rare sequences apart less well; the exact counts stay the same.
 BYTES_PER_BIT, MOST_FILTER_BITS = 16, 29
+RANKED_PARTS = 64
 
 # Bytes that end a piece: . , ; : ! ? and the control characters line feed to carriage return.
 PIECE_END = np.zeros(256, bool)
@@ -284,6 +285,9 @@ def mine_phrases(documents: DataFrame, least: int = 30, longest: int = 4, covere
     frequent, totals = frequent_sequences(documents, least, longest, lang, text)
     scored = _weakest_cuts(frequent).join(_covers(frequent), ["lang", "phrase"], "left")
     scored = scored.where(F.col("cover").isNull() | (100 * F.col("cover") < covered_percent * F.col("a")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    # The best of every part of a language first, so that no task ranks a whole language.
+    scored = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return scored.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
