@@ -44,7 +44,14 @@ HOT_LIST = 1 << 14
 HOT_PARTS = 64
 # Up to so many document ids (8 MB) are broadcast to pick texts; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
-PARITY_WORDS = 8
+# Sets are first compared by an eighth of their elements.
+SAMPLE_BITS = 3
+# A set is compared with so many others in one task.
+PAIRS_PER_PART = 256
+PARITY_WORDS = 4
+# Keys are searched for repeats in at least 2 ** 6 parts, one more for every GB of text; a task hands over so many at a time.
+LEAST_PART_BITS, PART_BYTES, KEYS_TOGETHER = 6, 1 << 30, 1 << 22
+MOST_FILTER_BITS = 29
 
 SET_ROW = "doc_id long, n int, node long, parity array<long>, block int, counters binary"
 ENTRY = "key long, salt int, node long, n int, place int"
@@ -87,7 +94,7 @@ def _digests(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _parities(sets: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """For every set, which of 512 classes hold an odd number of its elements.
+    """For every set, which of 256 classes hold an odd number of its elements.
 
     Where these bits differ between two sets, so do the sets: the number of different
     bits never exceeds the number of elements that only one of them has.
@@ -211,28 +218,103 @@ def _light_links(texts: DataFrame, width: int, percent: int, boundary: int) -> D
     return rows.join(least.where("least_0 IS NOT NULL OR (least_1 IS NOT NULL AND least_2 IS NOT NULL)"), "key").select(F.col("node").alias("a"), other.alias("b")).where("a <> b").distinct()
 
 
-def _heavy_rows(width: int, percent: int, least_size: int, frequency):
-    """The list entries of every heavy set: its rarest shingles, each with its place among them."""
+def _list_keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, least_size: int, counters: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For every heavy set its rarest shingles: (keys, node, set size and place of each key), the sets of a slice behind each other."""
+    level = np.log2(np.maximum(counters, 1)).astype(U64) << U64(58)
+    seen: set = set()
+    for batch in batches:
+        for _, sets, offsets in shingle_sets(batch.column(0), width):
+            ids, n = _digests(sets, offsets), np.diff(offsets)
+            fresh = n >= max(1, least_size)
+            fresh[fresh] = _first_seen(ids[fresh], seen)
+            take = np.where(fresh, n - -(-percent * n // 100) + 1, 0)
+            ordered = level[_cells(sets)] | (mix(sets) >> U64(6))
+            keys = np.concatenate([np.zeros(0, U64), *(np.sort(ordered[a : a + size])[:k] for a, size, k in zip(offsets[:-1], n, take, strict=True) if k)])
+            yield keys, np.repeat(ids, take), np.repeat(n, take), np.arange(len(keys)) - np.repeat(np.cumsum(take) - take, take)
+
+
+def _key_blocks(width: int, percent: int, least_size: int, frequency, part_bits: int):
+    """The keys of a task's sets, 32 bits of each, dealt to parts by the bits before them."""
+
+    def blocks(held: list[np.ndarray]) -> pa.RecordBatch:
+        spread = np.sort(mix(np.concatenate(held)))
+        borders = np.searchsorted(spread, np.arange(1, 1 << part_bits, dtype=U64) << U64(64 - part_bits))
+        items = [part.astype("<u4").tobytes() for part in np.split(spread >> U64(32 - part_bits), borders)]
+        return pa.record_batch([pa.array(range(1 << part_bits), pa.int32()), pa.array(items, pa.binary())], ["part", "items"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = np.log2(np.maximum(frequency.value, 1)).astype(U64) << U64(58)
-        seen: set = set()
+        held, n = [], 0
+        for keys, *_ in _list_keys(batches, width, percent, least_size, frequency.value):
+            held.append(keys)
+            n += len(keys)
+            if n >= KEYS_TOGETHER:
+                yield blocks(held)
+                held, n = [], 0
+        if n:
+            yield blocks(held)
+
+    return rows
+
+
+def _repeated_keys(part_bits: int, filter_bits: int):
+    """For every part its stretch of the filter: one bit for each key that more than one set has. Rows come sorted by part."""
+    stretch_bits = filter_bits - part_bits
+
+    def bits(part: int, held: list[bytes]) -> pa.RecordBatch:
+        items = np.sort(np.frombuffer(b"".join(held), "<u4"))
+        stretch = np.zeros(1 << stretch_bits, bool)
+        stretch[items[1:][items[1:] == items[:-1]] >> np.uint32(32 - stretch_bits)] = True
+        return pa.record_batch([pa.array([part], pa.int32()), pa.array([np.packbits(stretch).tobytes()], pa.binary())], ["part", "bits"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
         for batch in batches:
-            for _, sets, offsets in shingle_sets(batch.column(0), width):
-                ids, n = _digests(sets, offsets), np.diff(offsets)
-                fresh = n >= max(1, least_size)
-                fresh[fresh] = _first_seen(ids[fresh], seen)
-                take = np.where(fresh, n - -(-percent * n // 100) + 1, 0)
-                ordered = level[_cells(sets)] | (mix(sets) >> U64(6))
-                keys = np.concatenate([np.zeros(0, U64), *(np.sort(ordered[a : a + size])[:k] for a, size, k in zip(offsets[:-1], n, take, strict=True) if k)])
-                nodes = np.repeat(ids, take)
-                place = np.arange(len(nodes)) - np.repeat(np.cumsum(take) - take, take)
-                hot = (keys >> U64(58)) >= U64(int(math.log2(HOT_LIST)))
-                salt = np.where(hot, (nodes.view(U64) % U64(HOT_PARTS)).astype(np.int32), -1)
-                yield pa.record_batch(
-                    [pa.array(keys.view(np.int64)), pa.array(salt, pa.int32()), pa.array(nodes), pa.array(np.repeat(n, take), pa.int32()), pa.array(place, pa.int32())],
-                    ["key", "salt", "node", "n", "place"],
-                )
+            for own, items in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if own != part and held:
+                    yield bits(part, held)
+                    held = []
+                part = own
+                held.append(items)
+        if held:
+            yield bits(part, held)
+
+    return rows
+
+
+def _shared_keys(texts: DataFrame, width: int, percent: int, least_size: int, frequency) -> tuple[object, int]:
+    """A filter that passes every key of more than one set and few others, and its number of bits (a power of two).
+
+    It has a bit for every 16 bytes of text, up to 64 MB in all: with more text it lets more
+    single keys through, which meet nobody in their list and leave there.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    part_bits = max(LEAST_PART_BITS, math.ceil(math.log2(size / PART_BYTES)))
+    filter_bits = max(part_bits + 3, min(MOST_FILTER_BITS, math.ceil(math.log2(size / 16))))
+    keys = texts.mapInArrow(_key_blocks(width, percent, least_size, frequency, part_bits), "part int, items binary")
+    found = keys.repartition("part").sortWithinPartitions("part").mapInArrow(_repeated_keys(part_bits, filter_bits), "part int, bits binary")
+    shared = np.zeros((1 << part_bits, 1 << filter_bits - part_bits - 3), np.uint8)
+    for row in found.toLocalIterator():
+        shared[row.part] = np.frombuffer(row.bits, np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(shared.tobytes()), filter_bits
+
+
+def _heavy_rows(width: int, percent: int, least_size: int, frequency, shared, filter_bits: int):
+    """The list entries of every heavy set that can meet another: its rarest shingles, each with its place among them."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = np.frombuffer(shared.value, np.uint8)
+        # A counter holds many shingles: a frequent one stands out from the average.
+        hot_level = U64(int(math.log2(HOT_LIST + 4 * frequency.value.mean())))
+        for entries in _list_keys(batches, width, percent, least_size, frequency.value):
+            bit = mix(entries[0]) >> U64(64 - filter_bits)
+            chosen = (passes[bit >> U64(3)] << (bit & U64(7)).astype(np.uint8) & 128).astype(bool)
+            keys, nodes, n, place = (column[chosen] for column in entries)
+            hot = (keys >> U64(58)) >= hot_level
+            salt = np.where(hot, (nodes.view(U64) % U64(HOT_PARTS)).astype(np.int32), -1)
+            yield pa.record_batch(
+                [pa.array(keys.view(np.int64)), pa.array(salt, pa.int32()), pa.array(nodes), pa.array(n, pa.int32()), pa.array(place, pa.int32())],
+                ["key", "salt", "node", "n", "place"],
+            )
 
     return rows
 
@@ -280,33 +362,94 @@ def _possible(a: str, b: str, percent: int):
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (rest >= overlap) & (differ <= n + m - 2 * overlap)
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, holders: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that link, compared in full. holders: one document for every set."""
+def _sets_for_pairs(width: int, sample_bits: int):
+    """The set of every text that a comparison needs, or the one part in ``2 ** sample_bits`` of it with the lowest hashes.
+
+    Texts whose digest is not the one asked for share only their id with it.
+    """
+    names = ["a", "part", "node", "n", "members"]
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set = set()
         for batch in batches:
-            for _, sets, offsets in shingle_sets(batch.column(0), width):
-                members = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sets.view(np.int64)))
-                yield pa.record_batch([pa.array(_digests(sets, offsets)), members], ["node", "members"])
-
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = materialize(holders.join(nodes, "node").select("doc_id"))
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    sets = materialize(documents.join(ids, "doc_id", "left_semi").select("text").mapInArrow(sets_of, "node long, members array<long>").dropDuplicates(["node"]))
-    common = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("x")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("members").alias("y")), "b")
-        .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
-        .select("a", "b")
-    )
+            asked = list(zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True))
+            for first, sets, offsets in shingle_sets(batch.column(3), width):
+                chosen = []
+                for k, digest in enumerate(_digests(sets, offsets).tolist()):
+                    place = asked[first + k]
+                    if place[2] == digest and place not in seen:  # repeated rows need one comparison
+                        seen.add(place)
+                        chosen.append(k)
+                columns = list(zip(*(asked[first + k] for k in chosen), strict=True)) or [[], [], []]
+                whole = [sets[offsets[k] : offsets[k + 1]] for k in chosen]
+                columns += [[len(s) for s in whole], [s[: np.searchsorted(s, U64(2 ** (64 - sample_bits) - 1), "right")].tobytes() for s in whole]]
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
+
+    return rows
+
+
+def _links_to_first(percent: int):
+    """The sets that can link with the one that comes first in their part of a comparison group. Rows come sorted, the first set before the others.
+
+    Two sets link if they differ in few enough elements. If already the samples differ in
+    more, so do the sets; with whole sets the answer is final.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, size, first = None, 0, None
+        for batch in batches:
+            linked = []
+            for a, part, node, n, members in zip(*(batch.column(k) for k in range(5)), strict=True):
+                a, node, n = a.as_py(), node.as_py(), n.as_py()
+                own = np.frombuffer(members.as_buffer(), U64)
+                if node == a:
+                    group, size, first = (a, part.as_py()), n, own
+                elif group == (a, part.as_py()):
+                    both = np.concatenate([first, own])
+                    both.sort(kind="stable")
+                    differ = len(both) - 2 * int((both[1:] == both[:-1]).sum())
+                    if differ <= n + size - 2 * least_overlap(n, size, percent):
+                        linked.append((a, node))
+            yield pa.record_batch([pa.array([x[k] for x in linked], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return rows
+
+
+def _compared(pairs: DataFrame, documents: DataFrame, holders: DataFrame, width: int, percent: int, sample_bits: int) -> DataFrame:
+    """The pairs (a, b) that can link by what ``sample_bits`` leaves of their sets.
+
+    Every set travels to the sets that it is compared with: ``a`` once for up to PAIRS_PER_PART
+    pairs, ``b`` once for each pair. A set in very many pairs is compared in several tasks.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_PART).alias("parts"))
+    dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), "b")
+    asked = dealt.select("a", "part", F.explode(F.array("a", "b")).alias("node")).distinct()
+    asked = materialize(asked.join(holders, "node").select("doc_id", "a", "part", "node"))
+    if asked.count() <= BROADCAST_IDS:
+        asked = F.broadcast(asked)
+    texts = documents.join(asked, "doc_id").select("a", "part", "node", "text")
+    sets = texts.mapInArrow(_sets_for_pairs(width, sample_bits), "a long, part int, node long, n int, members binary")
+    together = sets.repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
+    return materialize(together.mapInArrow(_links_to_first(percent), "a long, b long").distinct())
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, holders: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that link. holders: one document for every set.
+
+    Unlike sets give themselves away by a small part, so that only likely links are compared in full.
+    """
+    for sample_bits in (SAMPLE_BITS, 0):
+        pairs = _compared(pairs, documents, holders, width, percent, sample_bits)
+    return pairs
 
 
 def _heavy_links(documents: DataFrame, sets: DataFrame, holders: DataFrame, light: DataFrame, frequency, width: int, percent: int, boundary: int) -> DataFrame:
     """Enough verified links to connect all that inverted lists can connect, given the light links."""
     least_size = -(-percent * (boundary + 1) // 100)
-    entries = documents.select("text").mapInArrow(_heavy_rows(width, percent, least_size, frequency), ENTRY)
+    texts = documents.select("text")
+    shared, filter_bits = _shared_keys(texts, width, percent, least_size, frequency)
+    entries = texts.mapInArrow(_heavy_rows(width, percent, least_size, frequency, shared, filter_bits), ENTRY)
     lists = entries.repartition("key", "salt").sortWithinPartitions("key", "node").mapInArrow(_in_company, ENTRY).drop("salt")
     parities = sets.groupBy("node").agg(F.first("parity").alias("parity"))
     lists = materialize(lists.join(parities, "node"))
@@ -316,7 +459,7 @@ def _heavy_links(documents: DataFrame, sets: DataFrame, holders: DataFrame, ligh
     first = lists.groupBy("key").agg(F.min(member).alias("x"))
     near = lists.select("key", member.alias("y")).join(first, "key").where("x.node <> y.node").where(_possible("x", "y", percent))
     tried = materialize(near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = materialize(_verified(tried, documents, holders, width, percent).unionByName(light))
+    links = _verified(tried, documents, holders, width, percent).unionByName(light)
 
     # Sets in different components may still link: compare them wherever they share a list.
     roots = connected_components(links)
