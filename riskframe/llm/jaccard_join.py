@@ -48,7 +48,7 @@ BROADCAST_IDS = 1_000_000
 SAMPLE_BITS = 3
 # A set is compared with so many others in one task.
 PAIRS_PER_PART = 256
-PARITY_WORDS = 4
+PARITY_WORDS = 8
 # Keys are searched for repeats in at least 2 ** 6 parts, one more for every GB of text; a task hands over so many at a time.
 LEAST_PART_BITS, PART_BYTES, KEYS_TOGETHER = 6, 1 << 30, 1 << 22
 MOST_FILTER_BITS = 29
@@ -94,7 +94,7 @@ def _digests(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _parities(sets: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """For every set, which of 256 classes hold an odd number of its elements.
+    """For every set, which of 512 classes hold an odd number of its elements.
 
     Where these bits differ between two sets, so do the sets: the number of different
     bits never exceeds the number of elements that only one of them has.
