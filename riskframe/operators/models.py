@@ -184,15 +184,13 @@ def patient_count(rows: FitRows, fit: Callable[[DataFrame, int], object], most:
     """How many trees score best on the inner holdout.
 
     The first trees of a fit do not depend on how many follow, so the fit starts small and is
-    repeated with twice the trees until the patience runs out or ``most`` is reached. Without
-    both classes in the holdout all trees stay.
+    repeated with twice the trees until the patience runs out or ``most`` is reached. A
+    holdout without both classes shows no gain from a second tree, so one is kept.
     """
     size = min(most, 2 * patience)
     while True:
         curve = tr.holdout_curve(fit(rows.dealt(False), size), rows.dealt(True), VECTOR_COL, LABEL_COL)
         best, ended = best_count(curve, patience)
-        if not any(auc is not None for auc in curve):
-            return most
         if ended or size >= most:
             return best
         size = min(most, 2 * size)
