@@ -4,8 +4,9 @@ A vocabulary is a DataFrame ``(column_name, level, code)`` with codes 0..k-1
 in code-point order of the level; it is fitted once (on the labelled rows, or
 on train and test together) and then reapplied unchanged to any other rows,
 so training and scoring always agree. Coding is a join on
-``(column_name, level)``; adaptive execution broadcasts the vocabulary when
-its measured size is small and shuffles otherwise.
+``(column_name, level)``: a vocabulary measured to be small is broadcast; with
+a larger one the rows are shuffled, and those of frequent levels are dealt over
+several tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import materialize
+
+BROADCAST_BYTES = 16 << 20
+ENTRY_BYTES = 64  # of a vocabulary row in memory, besides its text
+# A level on more than one in HOT_SHARE rows is dealt over HOT_PARTS tasks; there are fewer than HOT_SHARE such levels.
+HOT_SHARE, HOT_PARTS = 1_000, 64
+
 
 def long_levels(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot text columns to ``(keep..., column_name, level)``; NULL levels kept."""
@@ -31,11 +39,34 @@ def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return levels.select("column_name", "level", (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-def apply_vocabulary(df: DataFrame, cols: Sequence[str], vocab: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``(keep..., column_name, level, code)``; NULL and unseen levels get code NULL."""
-    return long_levels(df, cols, keep).join(vocab, ["column_name", "level"], "left").select(
-        *keep, "column_name", "level", "code"
-    )
+def _frequent_levels(levels: DataFrame) -> list[int]:
+    """Hashes of the (column, level) pairs, missing levels included, that hold more than their share of the rows."""
+    counts = materialize(levels.groupBy(F.xxhash64("column_name", "level").alias("pair")).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r["pair"] for r in counts.where(F.col("count") * HOT_SHARE > total).select("pair").collect()]
+
+
+def _spread_join(levels: DataFrame, vocab: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Left join by shuffle in which no task gets all rows of a frequent level."""
+    frequent = F.xxhash64("column_name", "level").isin(_frequent_levels(levels))
+    part = F.when(frequent, F.pmod(F.xxhash64(*keep), F.lit(HOT_PARTS))).otherwise(F.lit(0)).cast("int")
+    parts = F.when(frequent, F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return levels.withColumn("_part", part).join(vocab.withColumn("_part", F.explode(parts)), ["column_name", "level", "_part"], "left")
+
+
+def apply_vocabulary(df: DataFrame, cols: Sequence[str], vocab: DataFrame, keep: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``(keep..., column_name, level, code)``; NULL and unseen levels get code NULL.
+
+    A vocabulary of at most ``broadcast_bytes`` is sent to every executor.
+    """
+    vocab = materialize(vocab)
+    size = vocab.agg(F.sum(F.octet_length("level") + F.octet_length("column_name") + ENTRY_BYTES)).first()[0] or 0
+    levels = long_levels(df, cols, keep)
+    if size <= broadcast_bytes:
+        joined = levels.join(F.broadcast(vocab), ["column_name", "level"], "left")
+    else:
+        joined = _spread_join(levels, vocab, keep)
+    return joined.select(*keep, "column_name", "level", "code")
 
 
 def encode_categories(train: DataFrame, test: DataFrame, cols: Sequence[str], key: str = "SK_ID_CURR") -> DataFrame:

@@ -1,8 +1,10 @@
 """Deep feature synthesis: stack aggregates along the keys between tables.
 
-Tables form a tree of one-to-many relationships (applicant <- bureau credit
+Tables form a graph of one-to-many relationships (applicant <- bureau credit
 <- bureau month; applicant <- earlier application <- its balances and
-payments). At depth 1 every numeric column of a child table is aggregated per
+payments). A table may have several parents: a payment reaches its applicant
+through its loan and directly, so that payments of loans without an earlier
+application count too. At depth 1 every numeric column of a child table is aggregated per
 parent key with each primitive; at depth 2 the child's own depth-1 features
 are aggregated again, e.g. the mean over an applicant's credits of each
 credit's maximum month. This is the Deep Feature Synthesis scheme of Kanter
@@ -54,6 +56,9 @@ CREDIT_RELATIONSHIPS = (
     Relationship("pos_cash_balance", "SK_ID_PREV", "previous_application"),
     Relationship("credit_card_balance", "SK_ID_PREV", "previous_application"),
     Relationship("installments_payments", "SK_ID_PREV", "previous_application"),
+    Relationship("pos_cash_balance", "SK_ID_CURR", "application"),
+    Relationship("credit_card_balance", "SK_ID_CURR", "application"),
+    Relationship("installments_payments", "SK_ID_CURR", "application"),
 )
 PRIMITIVES = ("mean", "max", "min")
 STACKED_PRIMITIVES = ("mean", "max")

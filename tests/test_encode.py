@@ -39,3 +39,20 @@ def test_one_hot_example(spark):
     assert rows[101] == {"c_b": 0, "c_c": 1, "c_nan": 0}
     assert rows[102] == {"c_b": 0, "c_c": 0, "c_nan": 0}
     assert rows[103] == {"c_b": 0, "c_c": 0, "c_nan": 1}
+
+
+def test_large_vocabulary_with_a_frequent_level(spark):
+    """One level on most rows and many missing ones, coded without broadcasting anything."""
+    values = ["common"] * 900 + [None] * 50 + [f"rare {i}" for i in range(50)]
+    train, _ = frames(spark, values, [])
+    vocab = encode.fit_vocabulary(train, ["c"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = encode.apply_vocabulary(train, ["c"], vocab, ["SK_ID_CURR"], broadcast_bytes=0)
+        found = codes(shuffled)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    order = sorted({v for v in values if v is not None})
+    assert found == [None if v is None else order.index(v) for v in values]
+    assert codes(encode.apply_vocabulary(train, ["c"], vocab, ["SK_ID_CURR"])) == found

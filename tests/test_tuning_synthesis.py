@@ -8,7 +8,7 @@ import pytest
 
 from riskframe.operators import models as mdl
 from riskframe.operators import split
-from riskframe.operators.synthesis import Entity, Relationship, synthesize_features
+from riskframe.operators.synthesis import CREDIT_RELATIONSHIPS, Entity, Relationship, synthesize_features
 from riskframe.operators.tuning import Param, draw_settings, tune
 
 
@@ -64,3 +64,17 @@ def test_synthesis_depth_two(spark):
     assert out[1]["bureau__mean__bureau_balance__min__MONTHS_BALANCE"] == pytest.approx(-1.5)
     assert out[1]["bureau__max__bureau_balance__count"] == 2
     assert out[2]["bureau__count"] is None
+
+
+def test_synthesis_counts_payments_of_unknown_loans(spark):
+    """A payment whose loan has no earlier application still reaches its applicant."""
+    tables = {
+        "application": spark.createDataFrame([(1,), (2,)], "SK_ID_CURR long"),
+        "previous_application": spark.createDataFrame([(1, 10, 5.0)], "SK_ID_CURR long, SK_ID_PREV long, AMT double"),
+        "installments_payments": spark.createDataFrame([(1, 10, 2.0), (1, 99, 4.0), (2, 98, 8.0)], "SK_ID_CURR long, SK_ID_PREV long, PAID double"),
+    }
+    rels = [r for r in CREDIT_RELATIONSHIPS if {r.child, r.parent} <= set(tables)]
+    out = {r["SK_ID_CURR"]: r for r in synthesize_features(tables, relationships=rels).collect()}
+    assert out[1]["installments_payments__count"] == 2 and out[1]["installments_payments__mean__PAID"] == 3.0
+    assert out[1]["previous_application__mean__installments_payments__mean__PAID"] == 2.0
+    assert out[2]["installments_payments__max__PAID"] == 8.0 and out[2]["previous_application__count"] is None
