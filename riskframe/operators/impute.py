@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from riskframe.functions.expressions import finite_or_null, is_numeric
 from riskframe.operators.encode import one_hot_wide
 from riskframe.operators.metrics import r2_score
-from riskframe.operators.models import MISSING, VECTOR_COL, _parallel, assemble
+from riskframe.operators.models import MISSING, VECTOR_COL, assemble, in_parallel
 from riskframe.operators.split import holdout_split
 
 
@@ -75,7 +75,7 @@ def impute_with_model(
         filled = rf.transform(missing).select(key, F.col("prediction").alias(f"_pred_{target}"))
         return filled, r2
 
-    results = _parallel([lambda t=t: one(t) for t in targets], len(targets))
+    results = in_parallel([lambda t=t: one(t) for t in targets], len(targets))
     out = prepared.select(key, *targets)
     report = None
     names = {t: (flags or {}).get(t, f"imputed_{t}") for t in targets}

@@ -230,7 +230,7 @@ def predict_proba(model, prepared: DataFrame, features: Sequence[str], keep: Seq
     return scored.select(*keep, vector_to_array("probability").getItem(1).alias("score"))
 
 
-def _parallel(tasks: list[Callable[[], object]], workers: int) -> list:
+def in_parallel(tasks: list[Callable[[], object]], workers: int) -> list:
     if workers <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -263,7 +263,7 @@ def fold_scores(
             other = predict_proba(model, extra, features, [key]).withColumn(fold_col, F.lit(f))
         return held, other
 
-    results = _parallel([lambda f=f: one(f) for f in folds], min(workers, len(folds)))
+    results = in_parallel([lambda f=f: one(f) for f in folds], min(workers, len(folds)))
     held = results[0][0]
     for h, _ in results[1:]:
         held = held.unionByName(h)

@@ -160,7 +160,7 @@ def single_model_submission(spark: SparkSession, folder: str) -> DataFrame:
 def oof_scores(fr: Frames, presets: dict[str, mdl.Preset]) -> DataFrame:
     """``(model, key, TARGET, fold, score)`` for train (out of fold) and test (fold mean)."""
     out = None
-    scored = mdl._parallel([lambda p=p: mdl.fold_scores(fr.train, fr.features, p, KEY, extra=fr.test) for p in presets.values()], len(presets))
+    scored = mdl.in_parallel([lambda p=p: mdl.fold_scores(fr.train, fr.features, p, KEY, extra=fr.test) for p in presets.values()], len(presets))
     for name, (held, test_parts) in zip(presets, scored):
         train_rows = held.select(
             F.lit(name).alias("model"), KEY, F.col(mdl.LABEL_COL).cast("int").alias(LABEL), "fold", "score"
@@ -225,7 +225,7 @@ def stack(train: DataFrame, test: DataFrame, meta: str) -> tuple[DataFrame, Data
     folds = sorted(r[0] for r in train.select("fold").distinct().collect())
     tasks = [lambda f=f: ("fold", mdl.predict_proba(fit(train.where(F.col("fold") != f)), train.where(F.col("fold") == f), feats, [KEY, "fold", mdl.LABEL_COL])) for f in folds]
     tasks.append(lambda: ("all", mdl.predict_proba(fit(train), test, feats, [KEY])))
-    results = mdl._parallel(tasks, len(tasks))
+    results = mdl.in_parallel(tasks, len(tasks))
     held = None
     for kind, df in results:
         if kind == "fold":
@@ -260,11 +260,11 @@ SEARCH_SPACE = (
     Param("stepSize", "log", 0.01, 0.3),
     Param("subsamplingRate", "uniform", 0.8, 1.0),
 )
-SEARCH_TRIALS = 4
+SEARCH_TRIALS = 8
 
 
 def hyperparameter_search(spark: SparkSession, folder: str, preset: str = "shallow", trials: int = SEARCH_TRIALS) -> DataFrame:
-    """Random search around a preset with fold-level abandonment.
+    """Guided search around a preset with fold-level abandonment.
 
     Trials are recorded under a folder named after the inputs, their sizes and their
     times of change, so a rerun after a stop resumes from the recorded trials and changed
@@ -363,7 +363,7 @@ def _cv_many(fr: Frames, feature_sets: list[list[str]], preset: mdl.Preset, work
                     mdl.LABEL_COL,
                 ).first()["auc"]
             )
-    aucs = mdl._parallel(tasks, workers)
+    aucs = mdl.in_parallel(tasks, workers)
     out = []
     for i in range(len(feature_sets)):
         # Folds without both classes have no AUC and are left out of the mean.

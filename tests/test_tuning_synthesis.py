@@ -9,7 +9,7 @@ import pytest
 from riskframe.operators import models as mdl
 from riskframe.operators import split
 from riskframe.operators.synthesis import CREDIT_RELATIONSHIPS, Entity, Relationship, synthesize_features
-from riskframe.operators.tuning import Param, draw_settings, tune
+from riskframe.operators.tuning import Param, draw_settings, guided_settings, ranked_settings, tune
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,37 @@ def test_settings_stay_in_range_and_repeat():
     assert a == b and 2 <= a["maxIter"] <= 4 and 0.01 <= a["stepSize"] <= 0.3
 
 
+def test_guided_search_beats_random_draws():
+    """On a known function, with the same number of trials and averaged over many searches."""
+    space = [Param("depth", "int", 1, 12), Param("rate", "log", 0.001, 1.0), Param("share", "uniform", 0.0, 1.0)]
+
+    def loss(s):
+        return abs(s["depth"] - 9) / 12 + abs(np.log10(s["rate"]) + 1.7) / 3 + abs(s["share"] - 0.3)
+
+    guided, drawn = [], []
+    for seed in range(30):
+        seen = []
+        for trial in range(40):
+            seen.append(guided_settings(space, sorted(seen, key=loss), seed, trial))
+            assert all(p.low <= seen[-1][p.name] <= p.high for p in space)
+        guided.append(min(map(loss, seen)))
+        drawn.append(min(loss(draw_settings(space, seed, trial)) for trial in range(40)))
+    assert np.mean(guided) < 0.7 * np.mean(drawn)
+
+
+def test_places_and_values_agree():
+    for p in (Param("a", "int", 3, 5), Param("b", "log", 0.01, 0.3), Param("c", "uniform", 0.8, 1.0)):
+        assert all(p.value(p.place(p.value(x))) == pytest.approx(p.value(x)) for x in (0.0, 0.2, 0.5, 0.99, 1.0))
+
+
+def test_abandoned_trials_rank_behind_complete_ones():
+    def row(trial, fold, auc, state):
+        return dict(trial=trial, fold=fold, running_auc=auc, state=state, params=f'{{"trial": {trial}}}')
+
+    records = [row(0, 1, 0.9, "pruned"), row(1, 1, 0.5, "complete"), row(1, 2, 0.6, "complete"), row(2, 1, None, "failed"), row(3, 2, 0.7, "complete")]
+    assert [s["trial"] for s in ranked_settings(records)] == [3, 1, 0]
+
+
 def test_search_records_failures_and_resumes(spark, prepared):
     df, feats = prepared
     store = tempfile.mkdtemp(prefix="riskframe-search-test-") + "/store"
