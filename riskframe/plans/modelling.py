@@ -27,7 +27,8 @@ from riskframe.operators import split
 from riskframe.operators import trees as tr
 from riskframe.operators.impute import impute_with_model
 from riskframe.operators.metrics import decision_thresholds as thresholds_of
-from riskframe.operators.metrics import fold_average, fold_summary, roc_auc
+from riskframe.operators.metrics import fold_average, roc_auc
+from riskframe.operators.stacking import MetaModel, compare_models, stack_boosted, stack_linear
 from riskframe.operators.tuning import Param, tune
 from riskframe.plans import features as feat
 from riskframe.session import checkpoint_root, materialize
@@ -45,8 +46,8 @@ IMPORTANCE_TREES = 100
 IMPORTANCE_DEPTH = 5
 MOST_TREES = 200  # of the curve that the best tree count is chosen from
 PATIENCE = 75
-META_TREES = 500
-BASE_MODELS = {"lgb": "deep", "cat": "medium", "xgb": "shallow"}
+BASE_MODELS = ["deep", "medium", "shallow"]
+META_MODELS = {"meta_deep": MetaModel(rate=0.008), "meta_medium": MetaModel(), "meta_shallow": MetaModel(sampled=0.9)}
 
 
 @dataclass
@@ -197,60 +198,42 @@ def decision_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return thresholds_of(scores, "model", "score", LABEL)
 
 
-def meta_frames(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Base scores side by side per applicant (joined on the key): train rows
-    with label and fold, and test rows."""
-    wide = scores.groupBy(KEY, LABEL, "fold").pivot("model", list(BASE_MODELS.values())).agg(F.first("score"))
-    wide = wide.select(KEY, LABEL, "fold", *[F.col(preset).alias(alias) for alias, preset in BASE_MODELS.items()])
-    train = wide.where(F.col("fold").isNotNull()).select(KEY, "fold", F.col(LABEL).cast("double").alias(mdl.LABEL_COL), *BASE_MODELS)
-    test = wide.where(F.col("fold").isNull()).select(KEY, *BASE_MODELS)
-    return train, test
+def meta_rows(scores: DataFrame) -> DataFrame:
+    """Each applicant's base scores side by side, joined on the key, with label and fold (NULL for test applicants)."""
+    wide = scores.groupBy(KEY, LABEL, "fold").pivot("model", BASE_MODELS).agg(F.first("score"))
+    return materialize(wide.select(KEY, "fold", F.col(LABEL).cast("double").alias(mdl.LABEL_COL), *BASE_MODELS))
 
 
-def stack(train: DataFrame, test: DataFrame, meta: str) -> tuple[DataFrame, DataFrame]:
-    """Cross-validate the meta-model on the base scores, refit on all rows and
-    score the test rows. Returns ``(cv_summary, test_scores)``."""
-    feats = list(BASE_MODELS)
-    if meta == "linear":
-
-        def fit(d):
-            return mdl.fit_logistic(d, feats)
-
-    else:
-        preset = mdl.Preset("meta", dict(maxIter=META_TREES, maxDepth=3, stepSize=0.01))
-
-        def fit(d):
-            return mdl.fit_gbt(d, feats, preset, seed=SEED)
-
-    folds = sorted(r[0] for r in train.select("fold").distinct().collect())
-    tasks = [lambda f=f: ("fold", mdl.predict_proba(fit(train.where(F.col("fold") != f)), train.where(F.col("fold") == f), feats, [KEY, "fold", mdl.LABEL_COL])) for f in folds]
-    tasks.append(lambda: ("all", mdl.predict_proba(fit(train), test, feats, [KEY])))
-    results = mdl.in_parallel(tasks, len(tasks))
-    held = None
-    for kind, df in results:
-        if kind == "fold":
-            held = df if held is None else held.unionByName(df)
-    test_scores = next(df for kind, df in results if kind == "all")
-    return fold_summary(held, "fold", "score", mdl.LABEL_COL), test_scores
+def write_submissions(stacked: DataFrame, run: str) -> None:
+    """One score file per meta-model with every test applicant."""
+    for name in sorted(r[0] for r in stacked.select("model").distinct().collect()):
+        rows = stacked.where((F.col("model") == name) & F.col("fold").isNull())
+        sinks.write_scores(rows.select(KEY, F.col("score").alias(LABEL)), f"{run}/submission_{name}.csv")
 
 
 def stacked_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted (500 depth-3 trees) and linear meta-models over the three base
     models' out-of-fold scores; one submission file per meta-model."""
     fr = build_frames(spark, folder)
-    scores = oof_scores(fr, {name: mdl.PRESETS[name] for name in ("deep", "shallow", "medium")})
-    train, test = meta_frames(scores)
-    train, test = materialize(train), materialize(test)
+    rows = meta_rows(oof_scores(fr, {name: mdl.PRESETS[name] for name in BASE_MODELS}))
+    stacked = materialize(stack_boosted(rows, BASE_MODELS, {"boosted": MetaModel()}, KEY, seed=SEED).unionByName(stack_linear(rows, BASE_MODELS, "linear", KEY)))
     run = _run_folder(spark, "stacking")
-    out = None
-    for meta in ("boosted", "linear"):
-        summary, test_scores = stack(train, test, meta)
-        summary.write.parquet(f"{run}/cv_{meta}.parquet")
-        log.info("meta-model %s cross-validated AUC %s", meta, summary.select("mean_auc").first()[0])
-        sub = test_scores.select(F.lit(meta).alias("meta"), KEY, F.col("score").alias(LABEL))
-        sinks.write_scores(sub.select(KEY, LABEL), f"{run}/submission_{meta}.csv")
-        out = sub if out is None else out.unionByName(sub)
-    return out
+    compare_models(stacked).write.parquet(f"{run}/cv.parquet")
+    write_submissions(stacked, run)
+    return stacked.where(F.col("fold").isNull()).select(F.col("model").alias("meta"), KEY, F.col("score").alias(LABEL))
+
+
+def ensemble_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the three base models and four stacked ensembles by their AUC on the same folds;
+    one submission file per ensemble."""
+    scores = out_of_fold_scores(spark, folder)
+    rows = meta_rows(scores)
+    stacked = materialize(stack_boosted(rows, BASE_MODELS, META_MODELS, KEY, seed=SEED).unionByName(stack_linear(rows, BASE_MODELS, "meta_linear", KEY)))
+    write_submissions(stacked, _run_folder(spark, "ensembles"))
+    base = scores.select("model", F.lit("base").alias("kind"), "fold", F.col(LABEL).alias(mdl.LABEL_COL), "score")
+    meta = stacked.select("model", F.lit("meta").alias("kind"), "fold", mdl.LABEL_COL, "score")
+    ranked = compare_models(base.unionByName(meta), ["model", "kind"])
+    return ranked.select("model", "kind", "n_rows", "mean_auc", "std_auc", "rank")
 
 
 # -- search ------------------------------------------------------------------------

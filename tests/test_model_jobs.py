@@ -71,6 +71,13 @@ def test_out_of_fold_and_stacking(spark, folder):
     assert set(stacked["meta"]) == {"boosted", "linear"}
 
 
+def test_ensemble_comparison(spark, folder):
+    found = modelling.ensemble_comparison(spark, folder).toPandas().set_index("model")
+    assert found["kind"].to_dict() == {m: "base" for m in modelling.BASE_MODELS} | {m: "meta" for m in ("meta_linear", *modelling.META_MODELS)}
+    assert set(found["n_rows"]) == {len(keys(folder, "application_train"))}
+    assert sorted(found["rank"]) == list(range(1, 8))
+
+
 def test_hyperparameter_search(spark, folder):
     trials = modelling.hyperparameter_search(spark, folder).toPandas()
     for _, g in trials.groupby("trial"):
