@@ -16,7 +16,8 @@ from riskframe.llm.jaccard_join import link_documents
 from riskframe.llm.language import identify_language, train_language_model
 from riskframe.llm.line_templates import drop_recurring_lines
 from riskframe.llm.packing import pack_documents
-from riskframe.session import checkpoint_root, materialize
+from riskframe.llm.row_marks import keep_marked
+from riskframe.session import checkpoint_root, materialize, temporary_tables
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +43,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     groups = link_documents(rows, doc_id="_row", width=5, percent=80).withColumnRenamed("doc_id", "_row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
     kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return keep_marked(rows, kept, F.col("_row")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,6 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = f"{checkpoint_root(spark)}/corpus/{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
+from riskframe.llm.row_marks import keep_marked
 from riskframe.llm.textscan import MULTIPLIER, U64, hand_over_texts, mix, row_of, slices, words
-from riskframe.session import materialize
+from riskframe.session import materialize, temporary_tables
 
 COUNTER_BITS = 18
 COUNTER_BLOCK = 1 << 12
@@ -42,8 +43,10 @@ LIST_ENTRY_COST = 4.0
 # Shingles counted more often than this may have long lists, which are dealt to several parts.
 HOT_LIST = 1 << 14
 HOT_PARTS = 64
-# Up to so many document ids (8 MB) are broadcast to pick texts; more are joined by shuffle.
+# Up to so many document ids (8 MB) are broadcast to pick texts. With more, a filter of so many bits for
+# each of them, 64 MB at most, picks the texts that are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+BITS_PER_ID, MOST_ID_BITS = 16, 1 << 29
 # Sets are first compared by an eighth of their elements.
 SAMPLE_BITS = 3
 # A set is compared with so many others in one task.
@@ -416,6 +419,14 @@ def _links_to_first(percent: int):
     return rows
 
 
+def _asked_texts(documents: DataFrame, asked: DataFrame) -> DataFrame:
+    """The documents joined with the rows of ``asked`` that have their id. Texts that nobody asks for are never shuffled."""
+    n = asked.count()
+    if n <= BROADCAST_IDS:
+        return documents.join(F.broadcast(asked), "doc_id")
+    return keep_marked(documents, asked, F.pmod(F.xxhash64("doc_id"), F.lit(min(MOST_ID_BITS, BITS_PER_ID * n)))).join(asked, "doc_id")
+
+
 def _compared(pairs: DataFrame, documents: DataFrame, holders: DataFrame, width: int, percent: int, sample_bits: int) -> DataFrame:
     """The pairs (a, b) that can link by what ``sample_bits`` leaves of their sets.
 
@@ -426,9 +437,7 @@ def _compared(pairs: DataFrame, documents: DataFrame, holders: DataFrame, width:
     dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), "b")
     asked = dealt.select("a", "part", F.explode(F.array("a", "b")).alias("node")).distinct()
     asked = materialize(asked.join(holders, "node").select("doc_id", "a", "part", "node"))
-    if asked.count() <= BROADCAST_IDS:
-        asked = F.broadcast(asked)
-    texts = documents.join(asked, "doc_id").select("a", "part", "node", "text")
+    texts = _asked_texts(documents, asked).select("a", "part", "node", "text")
     sets = texts.mapInArrow(_sets_for_pairs(width, sample_bits), "a long, part int, node long, n int, members binary")
     together = sets.repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
     return materialize(together.mapInArrow(_links_to_first(percent), "a long, b long").distinct())
@@ -483,7 +492,13 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     spark = documents.sparkSession
     hand_over_texts(spark)
-    documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    with temporary_tables(spark):
+        return materialize(_linked(documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), width, percent), keep=True)
+
+
+def _linked(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """What :func:`link_documents` returns, read from tables that the caller removes."""
+    spark = documents.sparkSession
     rows = materialize(documents.mapInArrow(_set_rows(width), SET_ROW))
     sets = rows.where("node IS NOT NULL").drop("block", "counters")
     frequency = spark.sparkContext.broadcast(_frequencies(rows.where("block IS NOT NULL")))
