@@ -41,7 +41,7 @@ KNOWN_WORDS = 500_000
 # A word with the spaces before it; spaces at the end of a text belong to its last word.
 SPACED_WORD = re.compile(r" +[^ ]+(?: +\Z)?| +\Z")
 COUNTED_BYTES = 1 << 25  # of text, whose different words are held at a time to be encoded once
-SEGMENTATION = "doc_id long, rank int, n_pieces long, score double, ids_crc32 long, round_trip boolean"
+SEGMENTATION = "doc_id long, rank int, n_pieces long, score double, ids_crc32 long, round_trip boolean, ids array<int>, decoded string"
 
 
 class PieceModel:
@@ -296,9 +296,9 @@ def segment_documents(
     """Encode every whole text in its ``n`` best ways and decode each again.
 
     One row per segmentation: doc_id, rank (from 1), n_pieces, score (sum over the
-    pieces), ids_crc32 (of the little-endian 32-bit ids) and round_trip (whether the
+    pieces), ids_crc32 (of the little-endian 32-bit ids), round_trip (whether the
     decoded text equals the original; it does unless the text holds the character that
-    stands for spaces). NULL and empty texts have one segmentation without pieces; short
+    stands for spaces), ids (the pieces in order) and decoded (the text made of them). NULL and empty texts have one segmentation without pieces; short
     texts may have fewer than ``n``. Every row is segmented on its own, repeated ones too; an
     empty table gives an empty result, and further columns are ignored. ``scores`` has the
     log-probability of every piece id; without it they are those of :func:`piece_log_probabilities`
@@ -316,12 +316,16 @@ def segment_documents(
             for first, _, data, offsets in slices(batch.column(1)):
                 raw = data.tobytes()
                 texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                found = [
-                    (doc_ids[first + k], rank, len(ids), score, zlib.crc32(ids.astype("<u4")), model.decode(ids) == texts[k])
-                    for k, best in enumerate(segmenter.segment(texts))
-                    for rank, (score, ids) in enumerate(best, 1)
-                ]
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.int64(), pa.bool_())
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)], [f.split()[0] for f in SEGMENTATION.split(", ")])
+                found, pieces = [], []
+                for k, best in enumerate(segmenter.segment(texts)):
+                    for rank, (score, ids) in enumerate(best, 1):
+                        pieces.append(ids.astype("<i4"))
+                        decoded = model.decode(ids)
+                        found.append((doc_ids[first + k], rank, len(ids), score, zlib.crc32(pieces[-1]), decoded == texts[k], decoded))
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.int64(), pa.bool_(), pa.string())
+                *columns, decoded = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)]
+                ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+                columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces))), decoded]
+                yield pa.record_batch(columns, [f.split()[0] for f in SEGMENTATION.split(", ")])
 
     return documents.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(rows, SEGMENTATION)

@@ -85,3 +85,16 @@ def test_best_segmentations_equal_all_paths(documents, path):
 
     for word in ("▁weather", "▁evening", "xqz", "▁é漢\U0001f600"):
         assert [s for s, _ in model.n_best(word, 4)] == pytest.approx(sorted(every(model.edges(word), len(word), 0.0), reverse=True)[:4])
+
+
+def test_segmentations_hold_their_pieces_and_decoded_text(documents, path):
+    encoder, scores = SentencePieceProcessor(model_file=path), piece_log_probabilities(documents, path)
+    model, texts = PieceModel(path, scores), dict(enumerate(TEXTS))
+    rows = segment_documents(documents.where("doc_id <> 8"), path, scores=scores).collect()
+    for r in rows:
+        assert r["n_pieces"] == len(r["ids"]) and r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4"))
+        assert r["decoded"] == encoder.decode(r["ids"]) == (texts[r["doc_id"]] or "").replace("▁", " ")
+    for k in (0, 1, 2, 3, 4):  # the whole text searched at once
+        own = sorted((r for r in rows if r["doc_id"] == k), key=lambda r: r["rank"])
+        assert len({tuple(r["ids"]) for r in own}) == len(own)
+        assert [r["score"] for r in own] == pytest.approx([s for s, _ in model.n_best("▁" + TEXTS[k].replace(" ", "▁"), 3)])
