@@ -5,10 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe import session
 from riskframe.llm import jaccard_join
 from riskframe.llm.jaccard_join import link_documents
 from riskframe.llm.row_marks import keep_marked
-from riskframe.session import SHUFFLE_CLEANUP, checkpoint_root, local_session, materialize, temporary_tables
+from riskframe.session import SHUFFLE_CLEANUP, local_session, materialize, temporary_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,14 +26,13 @@ def test_marks_pick_exactly_the_chosen_rows(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.where("n % 7 = 0 OR n % 32768 IN (0, 1, 32767)").collect()))
 
 
-def test_links_do_not_depend_on_how_texts_are_picked(spark, monkeypatch):
+def test_links_do_not_depend_on_how_texts_are_picked(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: str(tmp_path))  # other sessions may write to the shared folder
     words = [f"w{k}" for k in range(60)]
     texts = [" ".join([*words[:k], f"x{k}", *words[k:]]) for k in range(12)] + [" ".join(f"{k}y{j}" for j in range(40)) for k in range(30)]
     documents = spark.createDataFrame([(k * 10**12, t) for k, t in enumerate(texts)], "doc_id long, text string")
-    folder = f"{checkpoint_root(spark)}/tables"
-    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     expected = sorted(map(tuple, link_documents(documents).collect()))
-    assert len(set(os.listdir(folder)) - before) == 1  # only the result stays
+    assert len(os.listdir(tmp_path / "tables")) == 1  # only the result stays
     assert [c for _, _, c in expected[:12]] == [0] * 12
     monkeypatch.setattr(jaccard_join, "BROADCAST_IDS", 0)
     assert sorted(map(tuple, link_documents(documents).collect())) == expected
