@@ -12,7 +12,6 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +32,13 @@ class ScoringBundle:
 
     medians: dict[str, float]
     inputs: mdl.ModelInput
-    model: GBTClassificationModel
+    model: mdl.BoostedTrees
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the bundle to a new folder."""
         if self.inputs.indexer is not None:
             self.inputs.indexer.write().save(f"{folder}/vocabularies")
-        self.model.write().save(f"{folder}/model")
+        self.model.save(spark, f"{folder}/model")
         settings = {"medians": self.medians, "numeric": self.inputs.numeric, "text": self.inputs.text}
         spark.createDataFrame([(json.dumps(settings),)], "settings string").coalesce(1).write.text(f"{folder}/settings")
 
@@ -48,7 +47,7 @@ class ScoringBundle:
         settings = json.loads(spark.read.text(f"{folder}/settings").first()[0])
         indexer = StringIndexerModel.load(f"{folder}/vocabularies") if settings["text"] else None
         inputs = mdl.ModelInput(settings["numeric"], settings["text"], indexer)
-        return cls(settings["medians"], inputs, GBTClassificationModel.load(f"{folder}/model"))
+        return cls(settings["medians"], inputs, mdl.BoostedTrees.load(spark, f"{folder}/model"))
 
     def history(self, tables: dict[str, DataFrame]) -> DataFrame:
         """The history features of every applicant that has any, one row each."""
