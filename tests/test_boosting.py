@@ -56,3 +56,8 @@ def test_saved_model_scores_alike(spark, rows):
     model.save(spark, folder)
     before, after = (mdl.predict_proba(m, rows, FEATURES, ["id"]).orderBy("id").toPandas() for m in (model, mdl.BoostedTrees.load(spark, folder)))
     assert before.equals(after) and before["score"].between(0, 1).all()
+
+
+def test_rows_without_a_label_are_refused(rows):
+    with pytest.raises(ValueError, match="labels must be 0 or 1"):
+        mdl.fit_gbt(rows.withColumn(mdl.LABEL_COL, F.when(F.col("id") > 5, F.col(mdl.LABEL_COL))), FEATURES, mdl.Preset("t", dict(maxIter=1)))
