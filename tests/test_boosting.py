@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import boosting
 from riskframe.operators import models as mdl
 from riskframe.session import materialize
 
@@ -61,3 +62,29 @@ def test_saved_model_scores_alike(spark, rows):
 def test_rows_without_a_label_are_refused(rows):
     with pytest.raises(ValueError, match="labels must be 0 or 1"):
         mdl.fit_gbt(rows.withColumn(mdl.LABEL_COL, F.when(F.col("id") > 5, F.col(mdl.LABEL_COL))), FEATURES, mdl.Preset("t", dict(maxIter=1)))
+
+
+def test_only_the_smaller_of_two_nodes_is_summed(spark):
+    """Rows are made up for the test. Without the rows of the larger node the splits stay the same, as its sums follow from the parent's."""
+
+    def block(seed):
+        x = np.random.default_rng(seed)
+        bins = np.stack([x.integers(0, 10, 500), x.integers(0, 5, 500)]).astype(np.uint8)
+        label = np.where(bins[0] + bins[1] + x.integers(0, 4, 500) > 11, 1.0, -1.0)
+        return {"bins": bins, "label": label, "fold": np.zeros(500, int), "place": x.integers(0, 2**62, 500), "draw": np.zeros(500, int), "margin": np.zeros((0, 0))}
+
+    cuts, fits, line = [np.arange(9) + 0.5, np.arange(4) + 0.5], [boosting.Fit((0, 1), depth=2, least=5, weights=(1.0, 3.5))], boosting.Line([0])
+    rows = boosting.aimed(spark.sparkContext.parallelize([block(1), block(2)], 2), [line], fits, cuts)
+    found, sums = boosting.best_splits(rows, None, [line], fits, cuts)
+    line.split(found)
+    feature, cut, left_is_larger = line.tree.feature[0], line.tree.cut[0], line.tree.weight[1] > line.tree.weight[2]
+    smaller = rows.map(lambda b: b | {"value": np.where((b["bins"][feature] <= cut) == left_is_larger, 0.0, b["value"])})
+    expected, _ = boosting.best_splits(rows, None, [line], fits, cuts)
+    assert len(line.tree.open) == 2 and (expected[0][:, 0] > 0).any()
+    assert np.array_equal(boosting.best_splits(smaller, sums, [line], fits, cuts)[0][0], expected[0])
+
+
+def test_partitions_do_not_change_the_trees(rows):
+    preset = mdl.Preset("t", dict(maxIter=6, maxDepth=4, stepSize=0.3, minInstancesPerNode=9, subsamplingRate=0.8, featureSubsetStrategy="0.7"), class_weight="ratio")
+    one, more = (mdl.fit_gbt(rows.repartition(n, "id"), FEATURES, preset).ensemble.trees for n in (1, 5))
+    assert [[x.tolist() for x in vars(t).values()] for t in one] == [[x.tolist() for x in vars(t).values()] for t in more]
