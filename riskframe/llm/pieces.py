@@ -72,14 +72,20 @@ class PieceModel:
         self.letter = np.zeros(0x110000, np.int32)
         self.letter[[ord(c) for c in letters]] = range(1, len(letters) + 1)
         self.together = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        # Every task loads the model, so pieces of one length are hashed together.
+        by_length: dict[int, list[str]] = {}
         for piece in self.pieces:
-            known = self.letter[[ord(c) for c in piece]]
-            self.together[known[:-1], known[1:]] = True
-
-        rows = sorted((int(_table_hash(np.array([[ord(c) for c in p]], U64))[-1][0, 0]), i, s) for p, (i, s) in self.pieces.items())
-        self.hashes = np.array([h for h, _, _ in rows], U64)
-        self.hash_ids = np.array([i for _, i, _ in rows], np.int32)
-        self.hash_scores = np.array([s for _, _, s in rows])
+            by_length.setdefault(len(piece), []).append(piece)
+        hashes = []
+        for own in by_length.values():
+            points = np.array([[ord(c) for c in piece] for piece in own])
+            known = self.letter[points]
+            self.together[known[:, :-1], known[:, 1:]] = True
+            hashes.append(_table_hash(points.astype(U64))[-1][:, 0])
+        found = np.concatenate(hashes)
+        order = np.argsort(found)
+        ids, scores = zip(*(self.pieces[piece] for own in by_length.values() for piece in own), strict=True)
+        self.hashes, self.hash_ids, self.hash_scores = found[order], np.array(ids, np.int32)[order], np.array(scores)[order]
 
     def edges(self, word: str) -> list[list[tuple[int, int, float]]]:
         """For every end position, the (start, id, score) of the pieces that end there; id -1 stands for raw bytes."""
@@ -291,14 +297,15 @@ def piece_log_probabilities(documents: DataFrame, model_path: str, text: str = "
 
 
 def segment_documents(
-    documents: DataFrame, model_path: str | None = None, n: int = 3, doc_id: str = "doc_id", text: str = "text", scores: Sequence[float] | None = None
+    documents: DataFrame, model_path: str | None = None, n: int = 3, doc_id: str = "doc_id", text: str = "text", scores: Sequence[float] | None = None, with_text: bool = True
 ) -> DataFrame:
     """Encode every whole text in its ``n`` best ways and decode each again.
 
     One row per segmentation: doc_id, rank (from 1), n_pieces, score (sum over the
     pieces), ids_crc32 (of the little-endian 32-bit ids), round_trip (whether the
     decoded text equals the original; it does unless the text holds the character that
-    stands for spaces), ids (the pieces in order) and decoded (the text made of them). NULL and empty texts have one segmentation without pieces; short
+    stands for spaces), ids (the pieces in order) and decoded (the text made of them; left out
+    without ``with_text``). NULL and empty texts have one segmentation without pieces; short
     texts may have fewer than ``n``. Every row is segmented on its own, repeated ones too; an
     empty table gives an empty result, and further columns are ignored. ``scores`` has the
     log-probability of every piece id; without it they are those of :func:`piece_log_probabilities`
@@ -307,6 +314,7 @@ def segment_documents(
     hand_over_texts(documents.sparkSession)
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     known = piece_log_probabilities(documents, path, text) if scores is None else np.asarray(scores, float)
+    schema = SEGMENTATION if with_text else SEGMENTATION.removesuffix(", decoded string")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(path, known)
@@ -316,16 +324,20 @@ def segment_documents(
             for first, _, data, offsets in slices(batch.column(1)):
                 raw = data.tobytes()
                 texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                found, pieces = [], []
+                found, pieces, made = [], [], []
                 for k, best in enumerate(segmenter.segment(texts)):
                     for rank, (score, ids) in enumerate(best, 1):
                         pieces.append(ids.astype("<i4"))
                         decoded = model.decode(ids)
-                        found.append((doc_ids[first + k], rank, len(ids), score, zlib.crc32(pieces[-1]), decoded == texts[k], decoded))
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.int64(), pa.bool_(), pa.string())
-                *columns, decoded = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)]
+                        found.append((doc_ids[first + k], rank, len(ids), score, zlib.crc32(pieces[-1]), decoded == texts[k]))
+                        if with_text:
+                            made.append(decoded)
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.int64(), pa.bool_())
+                columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)]
                 ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
-                columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces))), decoded]
-                yield pa.record_batch(columns, [f.split()[0] for f in SEGMENTATION.split(", ")])
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces))))
+                if with_text:
+                    columns.append(pa.array(made, pa.string()))
+                yield pa.record_batch(columns, [f.split()[0] for f in schema.split(", ")])
 
-    return documents.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(rows, SEGMENTATION)
+    return documents.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(rows, schema)

@@ -78,7 +78,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The three best piece segmentations of every document with their piece ids, encoded and decoded again."""
-    return segment_documents(_table(spark, folder, "documents"), n=3).drop("decoded")
+    return segment_documents(_table(spark, folder, "documents"), n=3, with_text=False)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

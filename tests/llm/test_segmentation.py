@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from riskframe.llm import pieces
 from riskframe.llm.pieces import PieceModel, piece_log_probabilities, segment_documents
 from riskframe.session import local_session
 
@@ -98,3 +99,18 @@ def test_segmentations_hold_their_pieces_and_decoded_text(documents, path):
         own = sorted((r for r in rows if r["doc_id"] == k), key=lambda r: r["rank"])
         assert len({tuple(r["ids"]) for r in own}) == len(own)
         assert [r["score"] for r in own] == pytest.approx([s for s, _ in model.n_best("▁" + TEXTS[k].replace(" ", "▁"), 3)])
+
+
+def test_loading_a_model_hashes_pieces_of_one_length_together(path, monkeypatch):
+    calls, table_hash = [], pieces._table_hash
+    monkeypatch.setattr(pieces, "_table_hash", lambda words: calls.append(words.shape[0]) or table_hash(words))
+    model = PieceModel(path)
+    assert len(calls) <= model.longest and sum(calls) == len(model.pieces) == len(model.hashes)
+    hashes = [int(table_hash(np.array([[ord(c) for c in piece]], np.uint64))[-1][0, 0]) for piece in list(model.pieces)[::500]]
+    assert model.hash_ids[np.searchsorted(model.hashes, np.array(hashes, np.uint64))].tolist() == [i for i, _ in list(model.pieces.values())[::500]]
+
+
+def test_text_can_be_left_out(documents, path):
+    full, without = (segment_documents(documents, path, 2, with_text=with_text) for with_text in (True, False))
+    assert without.columns == [c for c in full.columns if c != "decoded"]
+    assert sorted(without.collect()) == sorted(full.drop("decoded").collect())
