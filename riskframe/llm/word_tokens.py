@@ -19,7 +19,7 @@ import pyarrow as pa
 
 from riskframe.llm.textscan import U64, hash_spans, slices
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 KNOWN_WORDS = 1_000_000  # pre-tokens a worker remembers; beyond that it starts afresh
 LETTER, NUMBER, SPACE = 1, 2, 3
 
@@ -77,14 +77,17 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Sorted hashes and places in ``ends``, which take a fraction of the memory of a dict.
+        self.hashes, self.entries = np.zeros(0, U64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)  # of all known pre-tokens, behind each other
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         encoded = [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes)), strict=True))
+        at, known = np.searchsorted(self.hashes, hashes), len(self.hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.entries = np.insert(self.entries, at, np.arange(known, known + len(hashes)))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
@@ -99,14 +102,16 @@ class WordTokenizer:
         ends = np.append(starts[1:], len(points))
         hashes = hash_spans(points.astype(U64) + U64(1), starts, ends)
         different, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.hashes) > KNOWN_WORDS:
             self.forget()
-        keys = different.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.known]
-        if new:
+        at = np.searchsorted(self.hashes, different)
+        inside = at < len(self.hashes)
+        inside[inside] = self.hashes[at[inside]] == different[inside]
+        new = np.flatnonzero(~inside)
+        if len(new):
             at = where[new]
-            self._learn([keys[k] for k in new], [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
+            self._learn(different[new], [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+        entry = self.entries[np.searchsorted(self.hashes, different)][which]
         begin = self.ends[entry]
         length = self.ends[entry + 1] - begin
         bounds = np.concatenate([[0], np.cumsum(length)])

@@ -4,6 +4,7 @@ import gzip
 import os
 import random
 import re
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
@@ -181,3 +182,15 @@ def test_words_and_links_decide_without_telling_names():
     for tag in ("div", "p"):
         page = "".join(f"<{tag}>{block}</{tag}>" for block in [*before, *article, *after])
         assert main_text.main_text(page, tree) == "\n".join(article)
+
+
+def test_known_words_take_little_memory():
+    own = WordTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    texts = pa.array([" ".join(f"w{k:x}" for k in range(start, start + 5000)) for start in range(0, 100_000, 5000)])
+    own.encode_slice(*next(textscan.slices(texts.slice(0, 1)))[2:])  # tables that do not depend on the words
+    tracemalloc.start()
+    for _ in own.encode(texts):
+        pass
+    taken, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert taken < 64 * 100_000
