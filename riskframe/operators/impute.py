@@ -57,7 +57,8 @@ def impute_with_model(
     def one(target: str):
         known = data.where(F.col(target).isNotNull())
         split = holdout_split(known, key, None, holdout, seed)
-        fit_rows = split.where(F.col("is_holdout") == 0)
+        # Every partition shuffles sums for every node of the forest, so there are no more of them than tasks that run at once.
+        fit_rows = split.where(F.col("is_holdout") == 0).coalesce(df.sparkSession.sparkContext.defaultParallelism)
         hold_rows = split.where(F.col("is_holdout") == 1)
         rf = RandomForestRegressor(
             featuresCol=VECTOR_COL,
