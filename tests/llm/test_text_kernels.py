@@ -186,7 +186,8 @@ def test_words_and_links_decide_without_telling_names():
 
 def test_known_words_take_little_memory():
     own = WordTokenizer(tokenizer_file("byte_bpe_50k.json"))
-    texts = pa.array([" ".join(f"w{k:x}" for k in range(start, start + 5000)) for start in range(0, 100_000, 5000)])
+    letters = str.maketrans("0123456789", "ghijklmnop")  # digits would part the words
+    texts = pa.array([" ".join(f"{k:x}".translate(letters) for k in range(start, start + 5000)) for start in range(0, 100_000, 5000)])
     own.encode_slice(*next(textscan.slices(texts.slice(0, 1)))[2:])  # tables that do not depend on the words
     tracemalloc.start()
     for _ in own.encode(texts):
